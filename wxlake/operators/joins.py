@@ -1,0 +1,35 @@
+"""Joining facts to the city dimension.
+
+The dimension is broadcast only after a bounded count proves it small (the count reads at most
+``max_rows + 1`` rows).  Beyond the bound no hint is given and Spark picks a shuffle join; AQE
+then splits the partitions of hot keys (one test site holds a tenth of all readings).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest dimension (rows) that is broadcast to every task.  City rows are about 60 bytes, so
+#: this keeps a broadcast under roughly 120 MB.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads no more than ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when its size is proven under the bound, else ``df`` unchanged."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def city_columns(cities: DataFrame) -> DataFrame:
+    """The dimension's columns renamed as they appear on enriched rows."""
+    return cities.select(
+        F.col("city_id"),
+        F.col("name").alias("city_name"),
+        F.col("latitude").alias("city_latitude"),
+        F.col("longitude").alias("city_longitude"),
+    )
