@@ -19,7 +19,7 @@ def _c(col: Column | str) -> Column:
 
 def epoch_to_timestamp(col: Column | str) -> Column:
     """Epoch seconds to a zone-less UTC wall-clock timestamp."""
-    return F.timestampadd("SECOND", _c(col).cast("long"), F.expr(_EPOCH))
+    return F.timestamp_add("SECOND", _c(col).cast("long"), F.expr(_EPOCH))
 
 
 def utc_date(col: Column | str) -> Column:
@@ -50,3 +50,23 @@ def day_epoch_bounds(day: Column | str) -> tuple[Column, Column]:
 def format_timestamp(col: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss``, the text form used in keys and hashes."""
     return F.date_format(_c(col), "yyyy-MM-dd HH:mm:ss")
+
+
+def epoch_seconds(col: Column | str) -> Column:
+    """Whole epoch seconds of a zone-less timestamp, independent of the session zone."""
+    return F.timestamp_diff("SECOND", F.expr(_EPOCH), _c(col))
+
+
+def epoch_micros(col: Column | str) -> Column:
+    """Epoch microseconds of a zone-less timestamp, independent of the session zone."""
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), _c(col))
+
+
+def from_epoch_seconds(col: Column | str) -> Column:
+    """Inverse of :func:`epoch_seconds`."""
+    return F.timestamp_add("SECOND", _c(col).cast("long"), F.expr(_EPOCH))
+
+
+def is_on_the_hour(col: Column | str) -> Column:
+    """Minute, second and fraction all zero."""
+    return (epoch_micros(col) % F.lit(3_600_000_000)) == 0
