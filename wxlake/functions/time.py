@@ -70,3 +70,9 @@ def from_epoch_seconds(col: Column | str) -> Column:
 def is_on_the_hour(col: Column | str) -> Column:
     """Minute, second and fraction all zero."""
     return (epoch_micros(col) % F.lit(3_600_000_000)) == 0
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a ``datetime`` or ``'yyyy-MM-dd HH:mm:ss'`` text."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.expr(f"TIMESTAMP_NTZ '{text}'")
