@@ -76,3 +76,8 @@ def ntz_literal(value) -> Column:
     """A zone-less timestamp literal from a ``datetime`` or ``'yyyy-MM-dd HH:mm:ss'`` text."""
     text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
     return F.expr(f"TIMESTAMP_NTZ '{text}'")
+
+
+def truncate_to_hour(col: Column | str) -> Column:
+    """Start of the clock hour of a zone-less timestamp, independent of the session zone."""
+    return from_epoch_seconds(F.floor(epoch_seconds(col) / F.lit(3600)) * F.lit(3600))
