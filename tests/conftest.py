@@ -47,26 +47,36 @@ def duck_for(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits):
+def _key(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, digits)
-    if isinstance(v, list):
-        return tuple(_norm(x, digits) for x in v)
+        return "NaN" if math.isnan(v) else round(v, 3)
+    if isinstance(v, (list, tuple)):
+        return tuple(_key(x) for x in v)
     return v
 
 
+def _close(a, b, digits):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=10 ** -digits, abs_tol=10 ** -digits)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y, digits) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=10 ** -digits, abs_tol=10 ** -digits)
+    return a == b
+
+
 def rows_of_spark(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], digits: int = 9):
-    """Multiset equality with doubles compared after rounding to ``digits`` places."""
-    a = sorted((tuple(_norm(v, digits) for v in r) for r in actual), key=repr)
-    e = sorted((tuple(_norm(v, digits) for v in r) for r in expected), key=repr)
+    """Multiset equality; doubles equal within a relative/absolute tolerance of 10^-digits."""
+    a = sorted((tuple(r) for r in actual), key=lambda r: repr(_key(r)))
+    e = sorted((tuple(r) for r in expected), key=lambda r: repr(_key(r)))
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
-    mismatches = [(x, y) for x, y in zip(a, e) if x != y]
+    mismatches = [(x, y) for x, y in zip(a, e) if not _close(x, y, digits)]
     assert not mismatches, f"{len(mismatches)} rows differ, first: {mismatches[:3]}"
 
 

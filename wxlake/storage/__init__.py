@@ -22,10 +22,20 @@ def with_day_partition(df: DataFrame, ts_col: str = "date_time") -> DataFrame:
     return df.withColumn(DAY_PARTITION, F.col(ts_col).cast("date"))
 
 
+def clustered_by_day(df: DataFrame, partition_by: str, within: list[str] | None = None) -> DataFrame:
+    """Range-partition rows on the day (then ``within``) before a partitioned write: each
+    task covers a contiguous run of days, so it writes few files, and a large day is still
+    split over several tasks instead of landing in one."""
+    keys = [partition_by] + list(within or [])
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 def append(df: DataFrame, target: str, partition_by: str | None = DAY_PARTITION,
            sort_within: list[str] | None = None) -> None:
     """Append ``df`` to the Parquet table at ``target`` in one job (all or nothing)."""
-    if sort_within:
+    if partition_by:
+        df = clustered_by_day(df, partition_by, sort_within)
+    elif sort_within:
         df = df.sortWithinPartitions(*sort_within)
     writer = df.write.mode("append")
     if partition_by:
@@ -85,6 +95,8 @@ class VersionedTable:
         existing = [n for n in list_dir(self.spark, self.path) if n.startswith("v") and n[1:].isdigit()]
         nxt = max([int(n[1:]) for n in existing] + vs + [0]) + 1
         target = f"{self.path}/v{nxt:06d}"
+        if partition_by:
+            df = clustered_by_day(df, partition_by, [c for c in ("city_id", "date_time") if c in df.columns])
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
