@@ -269,23 +269,32 @@ def duplicate_readings_report(observations: DataFrame) -> DataFrame:
     return per_time.filter(F.col("copies") >= 2)
 
 
-def label_disagreement(hourly: DataFrame, extreme: DataFrame) -> DataFrame:
+def label_disagreement(enriched: DataFrame) -> DataFrame:
     """City-days whose label from daily means differs from the label most hours carry (ties
-    resolved Hot, Cold, Breezy, Normal)."""
+    resolved Hot, Cold, Breezy, Normal).
+
+    One aggregation per ``(city_name, day)`` yields both the count of each hourly label and the
+    exact sums behind the daily label, so the facts are scanned and shuffled once.
+    """
+    from wxlake.functions import classify_alert, truncate_to_day
     from wxlake.functions.alerts import ALERT_LABELS
-    priority = F.array_position(F.array(*[F.lit(x) for x in ALERT_LABELS]), F.col("hourly_alert"))
-    per_label = (hourly.withColumn("day", F.col("date_time").cast("date").cast("timestamp_ntz"))
-                 .groupBy("city_name", "day", "hourly_alert")
-                 .agg(F.count(F.lit(1)).alias("n"))
-                 .withColumn("prio", priority))
-    best = per_label.groupBy("city_name", "day").agg(
-        F.max_by("hourly_alert", F.struct(F.col("n"), -F.col("prio"))).alias("majority_hourly_label"),
-        F.max("n").alias("top_n"), F.sum("n").alias("rows"))
-    joined = best.join(extreme.select("city_name", "day", F.col("weather_alert").alias("daily_label")),
-                       ["city_name", "day"], "inner")
-    return (joined.filter(F.col("daily_label") != F.col("majority_hourly_label"))
-            .select("city_name", "day", "daily_label", "majority_hourly_label",
-                    (F.col("top_n") / F.col("rows")).alias("majority_share")))
+    hourly = classify_alert("temp_fahrenheit", "wind_speed")
+    per_day = (enriched.withColumn("day", truncate_to_day("date_time")).withColumn("hourly_alert", hourly)
+               .groupBy("city_name", "day")
+               .agg(*[F.count_if(F.col("hourly_alert") == lab).alias(f"n{i}") for i, lab in enumerate(ALERT_LABELS)],
+                    F.count(F.lit(1)).alias("rows"),
+                    F.count("temp_fahrenheit").alias("nt"), exact_sum("temp_fahrenheit").alias("st"),
+                    F.count("wind_speed").alias("nw"), exact_sum("wind_speed").alias("sw")))
+    mean_t = F.when(F.col("nt") > 0, F.col("st").cast("double") / F.col("nt"))
+    mean_w = F.when(F.col("nw") > 0, F.col("sw").cast("double") / F.col("nw"))
+    top = F.greatest(*[F.col(f"n{i}") for i in range(len(ALERT_LABELS))])
+    majority = None
+    for i, lab in reversed(list(enumerate(ALERT_LABELS))):
+        hit = F.col(f"n{i}") == top
+        majority = F.when(hit, F.lit(lab)) if majority is None else F.when(hit, F.lit(lab)).otherwise(majority)
+    out = per_day.select("city_name", "day", classify_alert(mean_t, mean_w).alias("daily_label"),
+                         majority.alias("majority_hourly_label"), (top / F.col("rows")).alias("majority_share"))
+    return out.filter(F.col("daily_label") != F.col("majority_hourly_label"))
 
 
 def alert_day_counts_monthly(extreme: DataFrame) -> DataFrame:

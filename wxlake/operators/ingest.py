@@ -39,11 +39,20 @@ def skip_existing(batch: DataFrame, facts: DataFrame) -> DataFrame:
     return batch.join(existing_keys(facts, batch), ["city_id", "date_time"], "left_anti")
 
 
-def prepare_history_batch(payloads: DataFrame, facts: DataFrame, skip_loaded: bool = True) -> HistoryBatch:
+def prepare_history_batch(payloads: DataFrame, facts: DataFrame, skip_loaded: bool = True,
+                          materialize: bool = True) -> HistoryBatch:
     """Each request once; unusable responses and records rejected with a reason; readings
-    already loaded skipped."""
+    already loaded skipped.
+
+    With ``materialize`` the flattened records are checkpointed once (to the cluster's
+    checkpoint folder), so the appended rows, both reject tables and the writer's range
+    sampling all read parsed records instead of parsing every body again.
+    """
     usable, rejected_responses = split_history_responses(payloads)
-    rows, rejected_records = flatten_history(history_records(usable))
+    records = history_records(usable)
+    if materialize:
+        records = records.checkpoint()
+    rows, rejected_records = flatten_history(records)
     if skip_loaded:
         rows = skip_existing(rows, facts)
     return HistoryBatch(rows, rejected_responses, rejected_records)

@@ -38,7 +38,7 @@ def city_climate_features(observations: DataFrame, cities: DataFrame, min_rows:
                          & F.col("wind_speed").isNotNull() & F.col("cloud_coverage").isNotNull())
     per_city = complete.groupBy("city_id").agg(
         F.count(F.lit(1)).alias("n_rows"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(CLIMATE_FEATURES)])
-    per_city = per_city.filter(F.col("n_rows") >= min_rows)
+    per_city = per_city.filter(F.col("n_rows") >= min_rows).checkpoint()
     stats = per_city.agg(*[F.avg(f"m{i}").alias(f"mu{i}") for i in range(4)],
                          *[F.stddev_pop(f"m{i}").alias(f"sd{i}") for i in range(4)]).first()
     cols = []
@@ -65,11 +65,12 @@ def _nearest(centers: list[list[float]]) -> Column:
 def city_climate_clusters(features: DataFrame, k: int = 5, seed: int = 7, max_polish: int = 100) -> DataFrame:
     """``(city_id, n_rows, cluster, distance)``: k-means clusters with the Lloyd fixed point
     (assignment to the nearest member-mean centroid) reached exactly."""
+    features = features.checkpoint()
     n = features.count()
     if n < k:
         raise ValueError(f"need at least {k} cities to form {k} clusters, got {n}")
     vec = VectorAssembler(inputCols=[f"z{i}" for i in range(4)], outputCol="features").transform(features)
-    model = KMeans(k=k, seed=seed, maxIter=200, tol=0.0, featuresCol="features").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-6, featuresCol="features").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = features.withColumn("cluster", _nearest(centers)).checkpoint()
     for _ in range(max_polish):

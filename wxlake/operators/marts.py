@@ -52,8 +52,29 @@ def daily_city_stats(enriched: DataFrame) -> DataFrame:
     )
 
 
+class _Mean:
+    """A mean column of a mart: the exact sum over the count, NULL exactly when the count is 0."""
+
+    def __init__(self, sum_col: str, count_col: str):
+        self.sum_col, self.count_col = sum_col, count_col
+
+    def expr(self) -> Column:
+        return F.when(F.col(self.count_col) > 0, F.col(self.sum_col).cast("double") / F.col(self.count_col))
+
+    def is_null(self) -> Column:
+        return F.col(self.count_col) == 0
+
+
 def _mean(sum_col: str, count_col: str) -> Column:
-    return F.when(F.col(count_col) > 0, F.col(sum_col).cast("double") / F.col(count_col))
+    return _Mean(sum_col, count_col).expr()
+
+
+def _expr(c) -> Column:
+    return c.expr() if isinstance(c, _Mean) else c
+
+
+def _is_null(c) -> Column:
+    return c.is_null() if isinstance(c, _Mean) else c.isNull()
 
 
 def _label(hot_above: float = 85.0, cold_below: float = 59.0, breezy_above: float = 4.0) -> Column:
@@ -61,31 +82,31 @@ def _label(hot_above: float = 85.0, cold_below: float = 59.0, breezy_above: floa
                           hot_above, cold_below, breezy_above)
 
 
-def mart_spec(name: str) -> tuple[Column | None, list[tuple[str, Column]], tuple[str, ...]]:
+def mart_spec(name: str) -> tuple[Column | None, list[tuple[str, "Column | _Mean"]], tuple[str, ...]]:
     """How a mart derives from the daily aggregate: ``(row filter, output columns, sort keys)``."""
     key = [("city_name", F.col("city_name")), ("day", F.col("day"))]
     if name == "temp_trends_by_city":
-        return None, key + [("avg_temp_fahrenheit", _mean("sum_temp", "n_temp"))], ("city_name", "day")
+        return None, key + [("avg_temp_fahrenheit", _Mean("sum_temp", "n_temp"))], ("city_name", "day")
     if name == "humidity_vs_temp":
         return (F.col("n_pair") > 0,
-                key + [("avg_temp_fahrenheit", _mean("sum_temp_pair", "n_pair")),
-                       ("avg_humidity", _mean("sum_humidity_pair", "n_pair"))],
+                key + [("avg_temp_fahrenheit", _Mean("sum_temp_pair", "n_pair")),
+                       ("avg_humidity", _Mean("sum_humidity_pair", "n_pair"))],
                 ("city_name", "day"))
     if name == "wind_speed_analysis":
-        return F.col("n_wind") > 0, key + [("avg_wind_speed", _mean("sum_wind", "n_wind"))], ("city_name", "day")
+        return F.col("n_wind") > 0, key + [("avg_wind_speed", _Mean("sum_wind", "n_wind"))], ("city_name", "day")
     if name == "cloud_coverage_over_time":
-        return None, key + [("avg_cloud_coverage", _mean("sum_cloud", "n_cloud"))], ("day",)
+        return None, key + [("avg_cloud_coverage", _Mean("sum_cloud", "n_cloud"))], ("day",)
     if name == "correlation":
         return (None,
-                key + [("avg_temp", _mean("sum_temp", "n_temp")),
-                       ("avg_humidity", _mean("sum_humidity", "n_humidity")),
-                       ("avg_pressure", _mean("sum_pressure", "n_pressure")),
-                       ("avg_wind_speed", _mean("sum_wind", "n_wind"))],
+                key + [("avg_temp", _Mean("sum_temp", "n_temp")),
+                       ("avg_humidity", _Mean("sum_humidity", "n_humidity")),
+                       ("avg_pressure", _Mean("sum_pressure", "n_pressure")),
+                       ("avg_wind_speed", _Mean("sum_wind", "n_wind"))],
                 ())
     if name == "extreme_weather_events":
         return (None,
-                key + [("avg_temp_fahrenheit", _mean("sum_temp", "n_temp")),
-                       ("avg_wind_speed", _mean("sum_wind", "n_wind")),
+                key + [("avg_temp_fahrenheit", _Mean("sum_temp", "n_temp")),
+                       ("avg_wind_speed", _Mean("sum_wind", "n_wind")),
                        ("weather_alert", _label())],
                 ("city_name", "day"))
     raise KeyError(name)
@@ -95,7 +116,7 @@ def mart_from_daily(daily: DataFrame, name: str, sort: bool = True) -> DataFrame
     """One mart as a filter and projection of the shared daily aggregate."""
     row_filter, columns, order = mart_spec(name)
     df = daily if row_filter is None else daily.filter(row_filter)
-    df = df.select(*[expr.alias(alias) for alias, expr in columns])
+    df = df.select(*[_expr(expr).alias(alias) for alias, expr in columns])
     return df.orderBy(*order) if (sort and order) else df
 
 
@@ -142,16 +163,16 @@ def not_null_counts_from_daily(daily: DataFrame, declared: dict[str, tuple[str,
 
     Equivalent to building each mart and counting its NULLs, but reads the facts once.
     """
-    aggs, labels = [], []
+    flags, labels = [], []
     for model, cols in declared.items():
         row_filter, columns, _ = mart_spec(model)
         exprs = dict(columns)
         for c in cols:
-            is_null = exprs[c].isNull()
+            is_null = _is_null(exprs[c])
             cond = is_null if row_filter is None else (row_filter & is_null)
-            aggs.append(F.count_if(cond).alias(f"{model}__{c}"))
+            flags.append(cond.alias(f"{model}__{c}"))
             labels.append((model, c))
-    counts = daily.agg(*aggs)
+    counts = daily.select(*flags).agg(*[F.count_if(F.col(f"{m}__{c}")).alias(f"{m}__{c}") for m, c in labels])
     stacked = counts.select(F.explode(F.array(*[
         F.struct(F.lit(m).alias("model"), F.lit(c).alias("column_name"),
                  F.col(f"{m}__{c}").cast("long").alias("failures"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wxlake.operators import analytics as A
 from wxlake.operators import marts as M
-from wxlake.operators.enrich import enrich_history, hourly_alert_labels
+from wxlake.operators.enrich import enrich_history
 from wxlake.plans.daily_marts import daily_stats_of
 from wxlake.sources.tables import Warehouse
 
@@ -82,9 +82,7 @@ def duplicate_readings_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 def label_disagreement_job(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
-    enriched = enrich_history(wh.observations, wh.cities)
-    extreme = M.mart_from_daily(M.daily_city_stats(enriched), "extreme_weather_events", sort=False)
-    return A.label_disagreement(hourly_alert_labels(enriched), extreme)
+    return A.label_disagreement(enrich_history(wh.observations, wh.cities))
 
 
 def alert_day_counts_monthly_job(spark: SparkSession, root: str) -> DataFrame:
