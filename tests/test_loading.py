@@ -173,3 +173,20 @@ def test_history_payload_audit_counts(spark):
         if cnt is None or cnt != len(lst) or bad or outside:
             expected[rid] = (cnt, len(lst), bad, outside)
     assert {k: (v.declared_cnt, v.list_size, v.bad_records, v.outside_bounds) for k, v in got.items()} == expected
+
+
+def test_city_csv_file_round_trip(spark, scratch):
+    import os
+    path = os.path.join(scratch, "cities.csv")
+    # Made-up city list file with a non-ASCII name, a bad line and no final newline.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("Name,Latitude,Longitude\nAlpha,34.05,-118.24\nBad,N/A,1\nCañada,33.9,-117.5")
+    from wxlake.sources.city_list import scan_city_csv
+    from wxlake.sources.tables import lowercase_columns
+    lines = scan_city_csv(spark, path)
+    assert [tuple(r) for r in lines.orderBy("line_no").collect()] == [
+        (1, "Name,Latitude,Longitude"), (2, "Alpha,34.05,-118.24"), (3, "Bad,N/A,1"), (4, "Cañada,33.9,-117.5")]
+    dim = L.load_city_dimension(spark, lines, f"{scratch}/dim", f"{scratch}/q")
+    assert sorted(tuple(r) for r in dim.collect()) == [(1, "Alpha", 34.05, -118.24), (2, "Cañada", 33.9, -117.5)]
+    header = spark.read.csv(path, header=True)
+    assert lowercase_columns(header).columns == ["name", "latitude", "longitude"]

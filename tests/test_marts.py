@@ -23,6 +23,9 @@ CASES = [
     (daily_marts.correlation_means_job, M.CORRELATION_MEANS_SQL),
     (daily_marts.extreme_weather_events_job, M.EXTREME_WEATHER_EVENTS_SQL),
     (daily_marts.combined_daily_marts_job, M.COMBINED_DAILY_MARTS_SQL),
+    (daily_marts.daily_feels_like_gap_job, M.DAILY_FEELS_LIKE_GAP_SQL),
+    (daily_marts.realtime_daily_means_job, M.REALTIME_DAILY_MEANS_SQL),
+    (daily_marts.weekly_temperature_summary_job, M.WEEKLY_TEMPERATURE_SUMMARY_SQL),
 ]
 
 

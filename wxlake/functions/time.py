@@ -81,3 +81,9 @@ def ntz_literal(value) -> Column:
 def truncate_to_hour(col: Column | str) -> Column:
     """Start of the clock hour of a zone-less timestamp, independent of the session zone."""
     return from_epoch_seconds(F.floor(epoch_seconds(col) / F.lit(3600)) * F.lit(3600))
+
+
+def stamp_ingest_time(as_of=None) -> Column:
+    """Load-time stamp: the given ``as_of`` (reproducible re-runs), else the query's local
+    wall-clock time, one value per query."""
+    return ntz_literal(as_of) if as_of is not None else F.localtimestamp().cast("timestamp_ntz")

@@ -30,6 +30,7 @@ def daily_city_stats(enriched: DataFrame) -> DataFrame:
     ``*_pair`` columns cover only readings that carry both temperature and humidity.
     """
     paired = F.col("temp_fahrenheit").isNotNull() & F.col("humidity").isNotNull()
+    felt = F.col("temp_fahrenheit").isNotNull() & F.col("feels_like_fahrenheit").isNotNull()
     return (
         enriched
         .withColumn("day", truncate_to_day("date_time"))
@@ -48,6 +49,10 @@ def daily_city_stats(enriched: DataFrame) -> DataFrame:
             exact_sum("wind_speed").alias("sum_wind"),
             _n("cloud_coverage").alias("n_cloud"),
             exact_sum("cloud_coverage").alias("sum_cloud"),
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(felt).alias("n_felt"),
+            exact_sum(F.when(felt, F.col("temp_fahrenheit"))).alias("sum_temp_felt"),
+            exact_sum(F.when(felt, F.col("feels_like_fahrenheit"))).alias("sum_feels_felt"),
         )
     )
 
@@ -181,6 +186,44 @@ def not_null_counts_from_daily(daily: DataFrame, declared: dict[str, tuple[str,
                           (F.col("r.failures") == 0).alias("passed"))
 
 
+def daily_feels_like_gap(daily: DataFrame) -> DataFrame:
+    """Per city name and day, over readings carrying both values: mean measured and felt
+    temperature (F) and the mean gap felt minus measured, i.e. how much wind and humidity
+    made the day feel colder or warmer than the thermometer said."""
+    gap = (F.col("sum_feels_felt") - F.col("sum_temp_felt")).cast("double") / F.col("n_felt")
+    return (daily.filter(F.col("n_felt") > 0)
+            .select("city_name", "day", F.col("n_felt").cast("long").alias("paired_readings"),
+                    _mean("sum_temp_felt", "n_felt").alias("avg_temp_fahrenheit"),
+                    _mean("sum_feels_felt", "n_felt").alias("avg_feels_like_fahrenheit"),
+                    gap.alias("avg_feels_like_gap"))
+            .orderBy("city_name", "day"))
+
+
+def realtime_daily_means(daily: DataFrame) -> DataFrame:
+    """Daily roll-up of the enriched realtime view (built with :func:`daily_city_stats` over
+    readings with a time): readings and mean temperature, humidity and wind per city name."""
+    return (daily.filter(F.col("day").isNotNull())
+            .select("city_name", "day", F.col("n_rows").cast("long").alias("readings"),
+                    _mean("sum_temp", "n_temp").alias("avg_temp_fahrenheit"),
+                    _mean("sum_humidity", "n_humidity").alias("avg_humidity"),
+                    _mean("sum_wind", "n_wind").alias("avg_wind_speed"))
+            .orderBy("city_name", "day"))
+
+
+def weekly_temperature_summary(daily: DataFrame) -> DataFrame:
+    """Per city name and week (starting Monday): days with a temperature, the reading-weighted
+    mean temperature from the exact daily sums, and the coolest and warmest daily means."""
+    d = daily.filter(F.col("n_temp") > 0).withColumn("d", F.col("day").cast("date"))
+    d = d.withColumn("week_start", F.date_sub("d", (F.dayofweek("d") + 5) % 7)) \
+         .withColumn("daily_mean", _mean("sum_temp", "n_temp"))
+    w = d.groupBy("city_name", "week_start").agg(
+        F.count(F.lit(1)).cast("int").alias("days"), F.sum("n_temp").alias("n"), F.sum("sum_temp").alias("s"),
+        F.min("daily_mean").alias("min_daily_mean_f"), F.max("daily_mean").alias("max_daily_mean_f"))
+    return w.select("city_name", "week_start", "days", F.col("n").cast("long").alias("readings"),
+                    (F.col("s").cast("double") / F.col("n")).alias("avg_temp_fahrenheit"),
+                    "min_daily_mean_f", "max_daily_mean_f")
+
+
 def build_marts(daily: DataFrame) -> dict[str, DataFrame]:
     """All six marts from one shared daily aggregate, keyed by model name."""
     return {
@@ -362,3 +405,32 @@ WHERE (weather_alert = 'Extreme Heat' AND avg_temp_fahrenheit <= 100)
    OR (weather_alert = 'Extreme Cold' AND avg_temp_fahrenheit >= 32)
    OR (weather_alert = 'High Winds' AND avg_wind_speed <= 20)
 """
+
+DAILY_FEELS_LIKE_GAP_SQL = f"""
+WITH e AS ({ENRICHED_HISTORY_SQL}),
+p AS (SELECT * FROM e WHERE temp_fahrenheit IS NOT NULL AND feels_like_fahrenheit IS NOT NULL)
+SELECT city_name, {_DAY} AS day, COUNT(*) AS paired_readings,
+       {exact_mean_sql('temp_fahrenheit')} AS avg_temp_fahrenheit,
+       {exact_mean_sql('feels_like_fahrenheit')} AS avg_feels_like_fahrenheit,
+       CAST(SUM(CAST(feels_like_fahrenheit AS DECIMAL(18,6))) - SUM(CAST(temp_fahrenheit AS DECIMAL(18,6))) AS DOUBLE)
+           / COUNT(*) AS avg_feels_like_gap
+FROM p GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+REALTIME_DAILY_MEANS_SQL = f"""
+WITH e AS ({ENRICHED_HISTORY_SQL.replace("weather_obs", "realtime_obs")})
+SELECT city_name, {_DAY} AS day, COUNT(*) AS readings, {exact_mean_sql('temp_fahrenheit')} AS avg_temp_fahrenheit,
+       {exact_mean_sql('humidity')} AS avg_humidity, {exact_mean_sql('wind_speed')} AS avg_wind_speed
+FROM e WHERE date_time IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+WEEKLY_TEMPERATURE_SUMMARY_SQL = f"""
+WITH e AS ({ENRICHED_HISTORY_SQL}),
+d AS (SELECT city_name, CAST(date_time AS DATE) AS d, COUNT(temp_fahrenheit) AS n,
+             SUM(CAST(temp_fahrenheit AS DECIMAL(18,6))) AS s
+      FROM e GROUP BY 1, 2 HAVING COUNT(temp_fahrenheit) > 0)
+SELECT city_name, CAST(date_trunc('week', d) AS DATE) AS week_start, CAST(COUNT(*) AS INT) AS days,
+       CAST(SUM(n) AS BIGINT) AS readings, CAST(SUM(s) AS DOUBLE) / SUM(n) AS avg_temp_fahrenheit,
+       MIN(CAST(s AS DOUBLE) / n) AS min_daily_mean_f, MAX(CAST(s AS DOUBLE) / n) AS max_daily_mean_f
+FROM d GROUP BY 1, 2
+"""

@@ -77,3 +77,16 @@ def check_valid_temp_job(spark: SparkSession, root: str) -> DataFrame:
 
 def check_alert_consistency_job(spark: SparkSession, root: str) -> DataFrame:
     return Q.check_alert_consistency(extreme_weather_events_job(spark, root), LITERAL_CONSISTENCY_RULES)
+
+
+def daily_feels_like_gap_job(spark: SparkSession, root: str) -> DataFrame:
+    return M.daily_feels_like_gap(daily_stats_of(spark, root))
+
+
+def realtime_daily_means_job(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return M.realtime_daily_means(M.daily_city_stats(enrich_realtime(wh.realtime, wh.cities)))
+
+
+def weekly_temperature_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return M.weekly_temperature_summary(daily_stats_of(spark, root))

@@ -21,7 +21,7 @@ from wxlake.sources.payloads import parse_current
 from wxlake.sources.tables import Warehouse, table_path
 from wxlake.storage import VersionedTable
 from wxlake.streaming import realtime as R
-from wxlake.functions.time import ntz_literal
+from wxlake.functions.time import stamp_ingest_time
 
 CURRENT_FILE_GLOB = "current_payloads.parquet"
 
@@ -89,6 +89,7 @@ def adhoc_city_sample(cities: DataFrame, payloads: DataFrame, as_of, n: int = 10
     """Current conditions of the ``n`` cities with the smallest ids, from each one's latest
     landed poll (ties to the larger poll id); a city without polls gives NULL readings."""
     chosen = cities.orderBy("city_id").limit(n).select("city_id", "name", "latitude", "longitude")
+    # ``chosen`` holds at most ``n`` rows, so broadcasting it is bounded by construction.
     polls = payloads.join(F.broadcast(chosen.select("city_id")), "city_id", "left_semi")
     latest = polls.groupBy("city_id").agg(
         F.max_by(F.struct("poll_id", "landed_at", "city_id", "body"), F.struct("landed_at", "poll_id")).alias("p"))
@@ -98,7 +99,7 @@ def adhoc_city_sample(cities: DataFrame, payloads: DataFrame, as_of, n: int = 10
         F.col("name").alias("city"), "latitude", "longitude",
         F.coalesce(F.col("weather_det"), F.lit("")).alias("weather"),
         F.col("temp").alias("temperature"), "humidity", "wind_speed",
-        ntz_literal(as_of).alias("timestamp"))
+        stamp_ingest_time(as_of).alias("timestamp"))
 
 
 def adhoc_city_sample_job(spark: SparkSession, root: str) -> DataFrame:

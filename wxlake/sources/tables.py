@@ -62,3 +62,8 @@ class Warehouse:
     @property
     def trend_history(self) -> DataFrame:
         return self.table("trend_history")
+
+
+def lowercase_columns(df: DataFrame) -> DataFrame:
+    """Rename every column to lower case (source lists use mixed-case headers)."""
+    return df.toDF(*[c.lower() for c in df.columns])
