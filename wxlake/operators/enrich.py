@@ -61,3 +61,21 @@ def hourly_alert_labels(enriched: DataFrame) -> DataFrame:
         "city_id", "city_name", "date_time", "temp_fahrenheit", "wind_speed",
         classify_alert("temp_fahrenheit", "wind_speed").alias("hourly_alert"),
     )
+
+
+def filter_complete_pairs(enriched: DataFrame) -> DataFrame:
+    """Readings carrying both a temperature and a humidity."""
+    return enriched.filter(F.col("temp_fahrenheit").isNotNull() & F.col("humidity").isNotNull())
+
+
+def filter_wind_present(enriched: DataFrame) -> DataFrame:
+    """Readings carrying a wind speed."""
+    return enriched.filter(F.col("wind_speed").isNotNull())
+
+
+def sort_by_city_day(mart: DataFrame) -> DataFrame:
+    return mart.orderBy("city_name", "day")
+
+
+def sort_by_day(mart: DataFrame) -> DataFrame:
+    return mart.orderBy("day")

@@ -206,7 +206,7 @@ p AS (SELECT city_id, date_time AS t1, v AS v1,
       FROM a),
 q AS (SELECT *, CAST(epoch(t1) AS BIGINT) AS s1, CAST(epoch(t2) AS BIGINT) AS s2 FROM p WHERE t2 IS NOT NULL),
 h AS (SELECT q.*, unnest(generate_series(s1 + 3600, s2 - 3600, 3600)) AS h FROM q WHERE s2 - s1 > 3600)
-SELECT city_id, CAST(to_timestamp(h) AS TIMESTAMP) AS date_time, v1 + (v2 - v1) * (h - s1) / (s2 - s1) AS temp_k FROM h
+SELECT city_id, make_timestamp(CAST(h AS BIGINT) * 1000000) AS date_time, v1 + (v2 - v1) * (h - s1) / (s2 - s1) AS temp_k FROM h
 """
 
 STALE_CITY_REPORT_SQL = """

@@ -173,7 +173,7 @@ SELECT fetch_day, status, category, COUNT(*) AS responses FROM c GROUP BY 1, 2,
 
 LATE_LANDING_REPORT_SQL = """
 WITH r AS (SELECT DISTINCT ON (request_id) * FROM history_payloads),
-l AS (SELECT CAST(to_timestamp(start_epoch) AS DATE) AS day,
+l AS (SELECT CAST(make_timestamp(start_epoch * 1000000) AS DATE) AS day,
              CAST(floor((epoch_us(fetched_at) - (start_epoch + 86400) * 1000000) / 3600000000.0) AS BIGINT) AS lag
       FROM r)
 SELECT day, COUNT(*) AS responses, MAX(lag) AS max_lag_hours, COUNT(*) FILTER (WHERE lag >= 168) AS late_7d

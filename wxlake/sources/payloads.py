@@ -123,3 +123,18 @@ def parse_current(payloads: DataFrame) -> DataFrame:
 def flatten_current(payloads: DataFrame) -> DataFrame:
     """The ten observation columns of each poll (lenient; NULL time kept)."""
     return parse_current(payloads).select(*OBSERVATION_COLUMNS)
+
+
+def extract_json_fields(body: Column, schema) -> Column:
+    """Parse a JSON body with a declared schema; absent paths read as NULL."""
+    return F.from_json(body, schema)
+
+
+def first_condition(weather: Column, lenient: bool = False) -> tuple[Column, Column]:
+    """``main`` and ``description`` of the first ``weather`` element (later ones ignored);
+    NULL when there is none, or ``''`` when ``lenient``."""
+    w0 = F.get(weather, 0)
+    main, det = w0["main"], w0["description"]
+    if lenient:
+        return F.coalesce(main, F.lit("")), F.coalesce(det, F.lit(""))
+    return main, det

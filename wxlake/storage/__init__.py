@@ -102,3 +102,11 @@ class VersionedTable:
             writer = writer.partitionBy(partition_by)
         writer.parquet(target)
         return target
+
+
+def append_observations(df: DataFrame, target: str) -> None:
+    """Append observation rows to a fact table by day; a row without a reading time fails the
+    whole append (nothing is written)."""
+    checked = df.withColumn("date_time", F.when(F.col("date_time").isNotNull(), F.col("date_time"))
+                            .otherwise(F.raise_error(F.lit("observation without date_time")).cast("timestamp_ntz")))
+    append(with_day_partition(checked), target, sort_within=["city_id", "date_time"])
