@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wxlake.functions import classify_alert, day_epoch_bounds, epoch_to_timestamp, kelvin_to_fahrenheit, snapshot_key
+from wxlake.functions.time import epoch_micros, epoch_seconds, is_on_the_hour
 from wxlake.operators.enrich import filter_complete_pairs, filter_wind_present
 from wxlake.schemas import CURRENT_BODY, OBSERVATIONS
 from wxlake.sources.payloads import extract_json_fields, first_condition
@@ -33,6 +34,10 @@ def test_time_helpers_ignore_session_zone(spark, zone):
         r = df.select(epoch_to_timestamp("e").alias("t"), *day_epoch_bounds("d")).first()
         assert r[0] == dt.datetime(2024, 10, 4, 18, 20, 46)
         assert (r[1], r[2]) == (1712275200, 1712361599)
+        # A wall-clock time inside a daylight-saving gap of some zones.
+        gap = spark.createDataFrame([(dt.datetime(2025, 3, 9, 2, 30, 0, 500000),)], "t timestamp_ntz")
+        g = gap.select(epoch_seconds("t"), epoch_micros("t"), is_on_the_hour("t")).first()
+        assert (g[0], g[1], g[2]) == (1741487400, 1741487400500000, False)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
 

@@ -52,14 +52,25 @@ def format_timestamp(col: Column | str) -> Column:
     return F.date_format(_c(col), "yyyy-MM-dd HH:mm:ss")
 
 
+def _epoch_minutes(c: Column) -> Column:
+    return (F.unix_date(c.cast("date")).cast("long") * F.lit(1440) + F.hour(c).cast("long") * F.lit(60)
+            + F.minute(c).cast("long"))
+
+
 def epoch_seconds(col: Column | str) -> Column:
-    """Whole epoch seconds of a zone-less timestamp, independent of the session zone."""
-    return F.timestamp_diff("SECOND", F.expr(_EPOCH), _c(col))
+    """Whole epoch seconds of a zone-less timestamp, from its date and clock fields.
+
+    Computed by arithmetic on the fields because ``timestamp_diff`` on zone-less values passes
+    through the session zone and shifts wall-clock times inside a daylight-saving gap.
+    """
+    c = _c(col)
+    return _epoch_minutes(c) * F.lit(60) + F.second(c).cast("long")
 
 
 def epoch_micros(col: Column | str) -> Column:
-    """Epoch microseconds of a zone-less timestamp, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), _c(col))
+    """Epoch microseconds of a zone-less timestamp, from its date and clock fields."""
+    c = _c(col)
+    return _epoch_minutes(c) * F.lit(60_000_000) + (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long")
 
 
 def from_epoch_seconds(col: Column | str) -> Column:

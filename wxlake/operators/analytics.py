@@ -238,7 +238,7 @@ def stale_city_report(cities: DataFrame, observations: DataFrame, silent_days: i
     last = observations.groupBy("city_id").agg(F.max("date_time").alias("last_reading"))
     df = cities.select("city_id", "name").join(last, "city_id", "left")
     cutoff = ref - F.make_dt_interval(F.lit(silent_days))
-    secs = F.timestamp_diff("SECOND", F.col("last_reading"), ref)
+    secs = epoch_seconds(ref) - epoch_seconds("last_reading")
     return (df.filter(F.col("last_reading").isNull() | (F.col("last_reading") < cutoff))
             .select("city_id", "name", "last_reading",
                     F.floor(secs / 86400).cast("int").alias("days_silent")))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wxlake.functions import format_timestamp, scd_hash, snapshot_key
-from wxlake.functions.time import ntz_literal
+from wxlake.functions.time import epoch_micros, ntz_literal
 
 SCD_COLUMNS = ("scd_id", "updated_at", "valid_from", "valid_to")
 
@@ -168,8 +168,8 @@ def snapshot_integrity_problems(history: DataFrame) -> DataFrame:
     """
     key = city_day_key()
     far = F.lit(2 ** 62)
-    start_us = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col("valid_from"))
-    end_us = F.coalesce(F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col("valid_to")), far)
+    start_us = epoch_micros("valid_from")
+    end_us = F.coalesce(epoch_micros("valid_to"), far)
     df = history.withColumn("_key", key).withColumn("_a", start_us).withColumn("_b", end_us)
     by_key = Window.partitionBy("_key")
     nonempty = F.col("_b") > F.col("_a")
