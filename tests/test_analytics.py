@@ -27,6 +27,7 @@ CASES = [
     (J.orphan_observations_job, J.ORPHAN_OBSERVATIONS_SQL, 9),
     (J.duplicate_readings_report_job, J.DUPLICATE_READINGS_REPORT_SQL, 9),
     (J.label_disagreement_job, J.LABEL_DISAGREEMENT_SQL, 9),
+    (J.realtime_vs_history_drift_job, J.REALTIME_VS_HISTORY_DRIFT_SQL, 9),
     (J.alert_day_counts_monthly_job, J.ALERT_DAY_COUNTS_MONTHLY_SQL, 9),
     (J.regional_grid_daily_job, J.REGIONAL_GRID_DAILY_SQL, 9),
 ]

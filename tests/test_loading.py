@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql, assert_same_rows, data_root, duck_for, rows_of_spark
+from wxlake.operators import audits
 from wxlake.operators.backfill import history_backfill_plan
 from wxlake.operators.ingest import split_empty_responses
 from wxlake.plans import loading as L
@@ -83,6 +84,62 @@ def _expected_history_rows(root: str) -> list[tuple]:
     return out
 
 
+def _record_reason(r: dict) -> str | None:
+    main, wind, clouds = r.get("main") or {}, r.get("wind") or {}, r.get("clouds") or {}
+    weather = r.get("weather") or []
+
+    def frac(v):
+        return float(v) != math.floor(float(v))
+    if r.get("dt") is None or frac(r["dt"]):
+        return "missing_dt"
+    for value, reason in ((main.get("temp"), "missing_temp"), (main.get("feels_like"), "missing_feels_like"),
+                          (main.get("pressure"), "missing_pressure"), (main.get("humidity"), "missing_humidity"),
+                          (wind.get("speed"), "missing_wind_speed"), (clouds.get("all"), "missing_cloud_coverage")):
+        if value is None:
+            return reason
+    if not weather:
+        return "empty_weather"
+    if weather[0].get("main") is None or weather[0].get("description") is None:
+        return "missing_condition"
+    for value, reason in ((main["pressure"], "fractional_pressure"), (main["humidity"], "fractional_humidity"),
+                          (clouds["all"], "fractional_cloud_coverage")):
+        if frac(value):
+            return reason
+    return None
+
+
+def _expected_reject_summary(root: str) -> list[tuple]:
+    con = duck_for(root)
+    payloads = con.execute("SELECT DISTINCT ON (request_id) city_id, start_epoch, body FROM history_payloads").fetchall()
+    per_key: dict[tuple, list] = {}
+    for city_id, start, body in payloads:
+        day = (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=start)).date()
+        try:
+            doc = json.loads(body) if body is not None else None
+        except ValueError:
+            doc = None
+        if doc is None:
+            items = [("response", "no_body")]
+        elif not isinstance(doc, dict) or not isinstance(doc.get("list"), list):
+            items = [("response", "error")]
+        elif not doc["list"]:
+            items = [("response", "empty")]
+        else:
+            items = [("record", reason) for reason in map(_record_reason, doc["list"]) if reason]
+        for stage, reason in items:
+            per_key.setdefault((day, stage, reason), []).append(city_id)
+    return [k + (len(v), len(set(v))) for k, v in per_key.items()]
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_rejected_record_summary_matches_python_reading(spark, sf):
+    root = data_root(sf)
+    got = rows_of_spark(L.rejected_record_summary_job(spark, root))
+    expected = _expected_reject_summary(root)
+    assert expected
+    assert_same_rows(got, expected)
+
+
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_history_load_matches_python_reading(spark, sf):
     root = data_root(sf)
@@ -114,6 +171,13 @@ def test_history_load_twice_and_rejects(spark, scratch):
     assert rej == {2: "empty", 3: "error", 4: "no_body"}
     rec_rej = sorted(r.reason for r in spark.read.parquet(f"{scratch}/rej/rejected_records").collect())
     assert rec_rej == ["empty_weather", "fractional_humidity", "missing_wind_speed"]
+    summary = audits.rejected_record_summary(spark.read.parquet(f"{scratch}/rej/rejected_responses"),
+                                             spark.read.parquet(f"{scratch}/rej/rejected_records"))
+    day = dt.date(2024, 4, 5)
+    assert sorted(tuple(r) for r in summary.collect()) == [
+        (day, "record", "empty_weather", 1, 1), (day, "record", "fractional_humidity", 1, 1),
+        (day, "record", "missing_wind_speed", 1, 1), (day, "response", "empty", 1, 1),
+        (day, "response", "error", 1, 1), (day, "response", "no_body", 1, 1)]
     # A second load of the same batch skips the readings already in the table.
     loaded = spark.read.parquet(f"{scratch}/facts").drop("obs_date")
     again = L.daily_history_load(spark, payloads, loaded, f"{scratch}/facts2", f"{scratch}/rej2").collect()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxlake.functions import exact_mean, exact_sum, kelvin_to_fahrenheit, month_start, utc_date
-from wxlake.functions.time import epoch_seconds, from_epoch_seconds, is_on_the_hour
+from wxlake.functions.time import epoch_seconds, from_epoch_seconds, is_on_the_hour, truncate_to_hour
 from wxlake.operators.joins import bounded_broadcast
 
 
@@ -269,6 +269,36 @@ def duplicate_readings_report(observations: DataFrame) -> DataFrame:
     return per_time.filter(F.col("copies") >= 2)
 
 
+def _hourly_distinct_temps(readings: DataFrame, prefix: str) -> DataFrame:
+    """Per ``(city_id, hour)``: distinct temperature readings and their exact mean (Fahrenheit).
+
+    A reading loaded twice counts once: rows first collapse on ``(city_id, date_time, temp_f)``
+    (map-side), then roll up to the hour.
+    """
+    stamped = (readings.filter(F.col("date_time").isNotNull())
+               .select("city_id", "date_time", kelvin_to_fahrenheit("temp").alias("temp_f"))
+               .filter(F.col("temp_f").isNotNull())
+               .distinct())
+    return (stamped.withColumn("hour", truncate_to_hour("date_time"))
+            .groupBy("city_id", "hour")
+            .agg(F.count(F.lit(1)).cast("long").alias(f"{prefix}_readings"),
+                 exact_mean("temp_f").alias(f"{prefix}_mean_f")))
+
+
+def realtime_vs_history_drift(observations: DataFrame, realtime: DataFrame) -> DataFrame:
+    """Per city id and hour held by both sources: the realtime feed's mean temperature minus the
+    history record's, to spot a sensor or feed drifting from the archive.
+
+    Both sides are rolled up to ``(city_id, hour)`` before they meet, so the join is between
+    aggregates bounded by the calendar, and it reuses the aggregation's hash partitioning.
+    """
+    hist = _hourly_distinct_temps(observations, "history")
+    live = _hourly_distinct_temps(realtime, "realtime")
+    return (hist.join(live, ["city_id", "hour"])
+            .select("city_id", "hour", "history_readings", "realtime_readings", "history_mean_f",
+                    "realtime_mean_f", (F.col("realtime_mean_f") - F.col("history_mean_f")).alias("drift_f")))
+
+
 def label_disagreement(enriched: DataFrame) -> DataFrame:
     """City-days whose label from daily means differs from the label most hours carry (ties
     resolved Hot, Cold, Breezy, Normal).

@@ -80,6 +80,11 @@ def duplicate_readings_report_job(spark: SparkSession, root: str) -> DataFrame:
     return A.duplicate_readings_report(Warehouse(spark, root).observations)
 
 
+def realtime_vs_history_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return A.realtime_vs_history_drift(wh.observations, wh.realtime)
+
+
 def label_disagreement_job(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     return A.label_disagreement(enrich_history(wh.observations, wh.cities))
@@ -233,6 +238,22 @@ SELECT city_id, date_time, CAST(SUM(n) AS BIGINT) AS copies, COUNT(*) AS version
 FROM v GROUP BY 1, 2 HAVING SUM(n) >= 2
 """
 
+_HOURLY_DISTINCT_TEMPS = """
+SELECT city_id, hour, COUNT(*) AS {p}_readings, {mean} AS {p}_mean_f
+FROM (SELECT DISTINCT city_id, date_time, date_trunc('hour', date_time) AS hour, tf
+      FROM (SELECT city_id, date_time, {tf} AS tf FROM {table} WHERE date_time IS NOT NULL) t
+      WHERE tf IS NOT NULL) d
+GROUP BY 1, 2
+"""
+
+REALTIME_VS_HISTORY_DRIFT_SQL = f"""
+WITH h AS ({_HOURLY_DISTINCT_TEMPS.format(p="history", mean=_MEAN("tf"), tf=_TF, table="weather_obs")}),
+r AS ({_HOURLY_DISTINCT_TEMPS.format(p="realtime", mean=_MEAN("tf"), tf=_TF, table="realtime_obs")})
+SELECT h.city_id, h.hour, h.history_readings, r.realtime_readings, h.history_mean_f, r.realtime_mean_f,
+       r.realtime_mean_f - h.history_mean_f AS drift_f
+FROM h JOIN r ON h.city_id = r.city_id AND h.hour = r.hour
+"""
+
 LABEL_DISAGREEMENT_SQL = f"""
 WITH h AS ({M.HOURLY_ALERT_LABELS_SQL}),
 c AS (SELECT city_name, CAST(CAST(date_time AS DATE) AS TIMESTAMP) AS day, hourly_alert, COUNT(*) AS n

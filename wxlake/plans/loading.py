@@ -68,6 +68,13 @@ def api_error_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return audits.api_error_summary(Warehouse(spark, root).history_payloads)
 
 
+def rejected_record_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily reject counts by reason for a load of the landed history responses."""
+    wh = Warehouse(spark, root)
+    batch = prepare_history_batch(wh.history_payloads, wh.observations, skip_loaded=False, materialize=False)
+    return audits.rejected_record_summary(batch.rejected_responses, batch.rejected_records)
+
+
 def history_payload_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return audits.history_payload_audit(Warehouse(spark, root).history_payloads)
 

@@ -68,8 +68,10 @@ def record_problem(r: Column) -> Column:
 
 
 def history_records(usable: DataFrame) -> DataFrame:
-    """One row per ``list`` element: ``request_id, city_id, pos, r`` (the raw record)."""
-    return usable.select("request_id", "city_id", F.posexplode(F.col("j.list")).alias("pos", "r"))
+    """One row per ``list`` element: ``request_id, city_id, start_epoch, pos, r`` (the raw
+    record)."""
+    return usable.select("request_id", "city_id", "start_epoch",
+                         F.posexplode(F.col("j.list")).alias("pos", "r"))
 
 
 def flatten_history(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -92,7 +94,8 @@ def flatten_history(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.get(r["weather"], 0)["description"].alias("weather_det"),
     )
     bad = df.filter(F.col("problem").isNotNull()).select(
-        "request_id", "city_id", "pos", F.col("problem").alias("reason"), F.to_json(r).alias("record"))
+        "request_id", "city_id", "pos", F.col("problem").alias("reason"), F.to_json(r).alias("record"),
+        "start_epoch")
     return good.select(*OBSERVATION_COLUMNS), bad
 
 
