@@ -76,3 +76,25 @@ def test_append_observations_is_all_or_nothing(spark, scratch):
     assert read_appended(spark, target, OBSERVATIONS).count() == 1
     append_observations(good, target)
     assert read_appended(spark, target, OBSERVATIONS).count() == 2
+
+
+def test_exact_sum_equals_decimal_sum(spark):
+    import random
+    from decimal import Decimal
+
+    from wxlake.functions import exact_mean, exact_sum
+    rng = random.Random(7)
+    # Values at rounding edges (half-millionths, negatives), Fahrenheit conversions, NULLs.
+    vals = [0.0000005, -0.0000005, 1.2345675, -1.2345675, 1e-7, 123.4567895, None, 999999.999999]
+    vals += [(rng.uniform(250, 320) - 273.15) * 9 / 5 + 32 for _ in range(2000)]
+    df = spark.createDataFrame([(i % 5, v) for i, v in enumerate(vals)], "g int, v double")
+    got = {r.g: (r.s, r.m) for r in df.groupBy("g").agg(exact_sum("v").alias("s"), exact_mean("v").alias("m")).collect()}
+    want = {r.g: (r.s, r.n) for r in df.groupBy("g").agg(
+        F.sum(F.col("v").cast("decimal(18,6)")).alias("s"), F.count("v").alias("n")).collect()}
+    assert set(got) == set(want)
+    for g, (s, m) in got.items():
+        assert s == want[g][0]
+        assert m == float(want[g][0]) / want[g][1]
+    empty = spark.createDataFrame([(None,)], "v double").agg(exact_sum("v"), exact_mean("v")).first()
+    assert tuple(empty) == (None, None)
+    assert Decimal("0.000001") == df.filter("g = 0 AND v = 0.0000005").agg(exact_sum("v")).first()[0]

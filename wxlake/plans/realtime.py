@@ -58,11 +58,7 @@ def streaming_hourly_city_means_job(spark: SparkSession, root: str) -> DataFrame
     work = new_run_dir(spark, "streaming_hourly_city_means")
     target = f"{work}/hourly_partials"
     R.run_available(_stream(spark, root), R.hourly_partials_handler(target), f"{work}/checkpoint").awaitTermination()
-    from pyspark.sql import types as T
-    schema = T.StructType([T.StructField("city_id", T.LongType()), T.StructField("window_start", T.TimestampNTZType()),
-                           T.StructField("readings", T.LongType()), T.StructField("n_temp", T.LongType()),
-                           T.StructField("sum_temp", T.DecimalType(28, 6))])
-    return R.combine_hourly_partials(R.read_batches(spark, target, schema))
+    return R.combine_hourly_partials(R.read_batches(spark, target, R.HOURLY_PARTIALS))
 
 
 def streaming_alert_feed_job(spark: SparkSession, root: str) -> DataFrame:
