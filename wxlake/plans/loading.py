@@ -18,7 +18,7 @@ from wxlake.schemas import CITY_DIM, OBSERVATIONS
 from wxlake.session import new_run_dir
 from wxlake.sources.city_list import city_dimension_from_lines, parse_city_lines, quarantined_lines
 from wxlake.sources.tables import Warehouse
-from wxlake.storage import VersionedTable, append, read_appended, with_day_partition
+from wxlake.storage import DAY_PARTITION, VersionedTable, append, read_appended, with_day_partition
 
 #: The catch-up range of the daily history load (inclusive UTC days).
 CATCH_UP_FIRST = dt.date(2024, 9, 1)
@@ -100,9 +100,18 @@ def dedupe_observations(facts: DataFrame) -> DataFrame:
 
 def dedupe_fact_table(spark: SparkSession, facts: DataFrame, table_path: str) -> DataFrame:
     """Write the de-duplicated facts as a new version of the table (partitioned by day); it
-    replaces the current one only once completely written."""
+    replaces the current one only once completely written.
+
+    The rows are range-partitioned once on ``(day, city_id, date_time)``.  Copies of a row share
+    those keys, so they meet in one task and the de-duplication needs no shuffle of its own; the
+    same partitioning then clusters the day-partitioned write.  A hot site's readings are spread
+    over several ranges by their times.
+    """
+    keys = [DAY_PARTITION, "city_id", "date_time"]
+    clustered = with_day_partition(facts).repartitionByRange(*keys)
+    deduped = dedupe_observations(clustered).sortWithinPartitions(*keys)
     table = VersionedTable(spark, table_path)
-    table.write(with_day_partition(dedupe_observations(facts)), partition_by="obs_date")
+    table.write(deduped, partition_by=DAY_PARTITION, cluster=False)
     return table.read(OBSERVATIONS)
 
 

@@ -88,14 +88,15 @@ class VersionedTable:
         df = reader.parquet(latest)
         return df.drop(DAY_PARTITION) if DAY_PARTITION in df.columns else df
 
-    def write(self, df: DataFrame, partition_by: str | None = None) -> str:
+    def write(self, df: DataFrame, partition_by: str | None = None, cluster: bool = True) -> str:
         """Write ``df`` as the next version and return its folder.  ``df`` may read the current
-        version: the new one goes to a different folder."""
+        version: the new one goes to a different folder.  ``cluster=False`` keeps the caller's
+        own clustering (already range-partitioned on the partition column)."""
         vs = self.versions()
         existing = [n for n in list_dir(self.spark, self.path) if n.startswith("v") and n[1:].isdigit()]
         nxt = max([int(n[1:]) for n in existing] + vs + [0]) + 1
         target = f"{self.path}/v{nxt:06d}"
-        if partition_by:
+        if partition_by and cluster:
             df = clustered_by_day(df, partition_by, [c for c in ("city_id", "date_time") if c in df.columns])
         writer = df.write.mode("errorifexists")
         if partition_by:
