@@ -260,10 +260,13 @@ def orphan_observations(observations: DataFrame, realtime: DataFrame, cities: Da
 def duplicate_readings_report(observations: DataFrame) -> DataFrame:
     """Reading times held by two or more rows of a city, with copies and distinct versions.
 
-    Grouping on all ten columns treats NULL as equal to NULL and NaN to NaN.
+    Grouping on all ten columns treats NULL as equal to NULL and NaN to NaN.  The rows are
+    hash-partitioned once on ``(city_id, date_time)``, which serves both grouping levels, so the
+    facts are shuffled once; a hot site's readings spread over tasks by their times.
     """
     cols = observations.columns
-    versions = observations.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    versions = (observations.repartition("city_id", "date_time")
+                .groupBy(*cols).agg(F.count(F.lit(1)).alias("n")))
     per_time = versions.groupBy("city_id", "date_time").agg(
         F.sum("n").cast("long").alias("copies"), F.count(F.lit(1)).cast("long").alias("versions"))
     return per_time.filter(F.col("copies") >= 2)
