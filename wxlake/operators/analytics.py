@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxlake.functions import exact_mean, exact_sum, kelvin_to_fahrenheit, month_start, utc_date
+from wxlake.functions import (classify_alert, exact_mean, exact_sum, kelvin_to_fahrenheit, month_start,
+                              truncate_to_day, utc_date)
+from wxlake.functions.alerts import ALERT_LABELS
 from wxlake.functions.time import epoch_seconds, from_epoch_seconds, is_on_the_hour, truncate_to_hour
 from wxlake.operators.joins import bounded_broadcast
 
@@ -309,8 +311,6 @@ def label_disagreement(enriched: DataFrame) -> DataFrame:
     One aggregation per ``(city_name, day)`` yields both the count of each hourly label and the
     exact sums behind the daily label, so the facts are scanned and shuffled once.
     """
-    from wxlake.functions import classify_alert, truncate_to_day
-    from wxlake.functions.alerts import ALERT_LABELS
     hourly = classify_alert("temp_fahrenheit", "wind_speed")
     per_day = (enriched.withColumn("day", truncate_to_day("date_time")).withColumn("hourly_alert", hourly)
                .groupBy("city_name", "day")

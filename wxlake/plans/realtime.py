@@ -66,12 +66,7 @@ def streaming_alert_feed_job(spark: SparkSession, root: str) -> DataFrame:
     target = f"{work}/alerts"
     handler = R.alert_handler(R.dimension_reader(spark, table_path(root, "city_dim")), target)
     R.run_available(_stream(spark, root), handler, f"{work}/checkpoint").awaitTermination()
-    from pyspark.sql import types as T
-    schema = T.StructType([T.StructField("poll_id", T.LongType()), T.StructField("city_id", T.LongType()),
-                           T.StructField("city_name", T.StringType()), T.StructField("date_time", T.TimestampNTZType()),
-                           T.StructField("temp_fahrenheit", T.DoubleType()), T.StructField("wind_speed", T.DoubleType()),
-                           T.StructField("alert", T.StringType())])
-    return R.read_batches(spark, target, schema)
+    return R.read_batches(spark, target, R.ALERT_FEED)
 
 
 def streaming_latest_conditions_job(spark: SparkSession, root: str) -> DataFrame:
