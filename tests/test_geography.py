@@ -70,3 +70,12 @@ def test_proximity_chain_and_shared_sites(spark):
     assert got == [(1, 1, 4), (2, 1, 4), (3, 1, 4), (4, 1, 4), (5, 5, 1)]
     near = {(r.city_id, r.rank): (r.neighbour_id, r.distance_km) for r in geo.nearest_cities(cities).collect()}
     assert near[(3, 1)] == (4, 0.0) and near[(5, 1)][0] in (3, 4)
+
+
+def test_proximity_long_chain(spark):
+    # Made-up points: one chain of 300 links 1.5 km apart, ids in an order unrelated to position.
+    step = 1.5 / 111.195
+    rows = [((i * 7919) % 300 + 1, 10.0 + i * step, 20.0, "x") for i in range(300)]
+    cities = spark.createDataFrame(rows, "city_id long, latitude double, longitude double, name string")
+    got = {tuple(r)[1:] for r in geo.proximity_components(cities).collect()}
+    assert got == {(1, 300)}

@@ -157,13 +157,15 @@ def nearest_cities(cities: DataFrame, k: int = 3) -> DataFrame:
         F.col("c.distance_km").alias("distance_km"))
 
 
-def proximity_components(cities: DataFrame, link_km: float = 2.0, max_rounds: int = 100) -> DataFrame:
+def proximity_components(cities: DataFrame, link_km: float = 2.0) -> DataFrame:
     """Clusters of cities linked by great-circle distances of at most ``link_km``, transitively:
     ``(city_id, component_id, component_size)`` with the smallest member id as component id.
 
     Sites (distinct coordinates) are linked through a grid whose cells are at least
-    ``link_km`` tall and, per site, enough cells wide at its latitude; components are found by
-    iterative minimum-label propagation, checkpointed each round.
+    ``link_km`` tall and, per site, enough cells wide at its latitude.  Components are found by
+    minimum-label propagation run to its fixed point, checkpointed each round.  Each round also
+    jumps a label to its own label's label, so a long chain of links converges in a number of
+    rounds about logarithmic in its length instead of one round per link.
     """
     st = cities.groupBy("latitude", "longitude").agg(F.min("city_id").alias("label0"), F.count(F.lit(1)).alias("n"))
     st = st.withColumn("node", F.col("label0")).checkpoint()
@@ -182,9 +184,11 @@ def proximity_components(cities: DataFrame, link_km: float = 2.0, max_rounds: in
         .select("a", F.col("node").alias("b")).distinct()
     edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
     labels = st.select("node", F.col("label0").alias("label"))
-    for _ in range(max_rounds):
+    while True:
         offered = edges.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        new = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        spread = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        jumped = spread.join(spread.select(F.col("node").alias("label"), F.col("label").alias("via")), "label", "left")
+        new = jumped.select("node", F.least("label", F.coalesce("via", "label")).alias("label")).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if changed == 0:
