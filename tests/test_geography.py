@@ -79,3 +79,28 @@ def test_proximity_long_chain(spark):
     cities = spark.createDataFrame(rows, "city_id long, latitude double, longitude double, name string")
     got = {tuple(r)[1:] for r in geo.proximity_components(cities).collect()}
     assert got == {(1, 300)}
+
+
+def test_min_label_components_match_union_find(spark):
+    import random
+    rng = random.Random(3)
+    # Made-up random graphs: isolated nodes, repeated edges, both directions, self loops.
+    nodes, edges = [], []
+    for g in range(6):
+        base = g * 100
+        ids = [base + i for i in range(1, rng.randint(2, 60))]
+        nodes += ids
+        edges += [(rng.choice(ids), rng.choice(ids)) for _ in range(rng.randint(0, 70))]
+    parent = {x: x for x in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    got = geo.min_label_components(spark.createDataFrame([(x,) for x in nodes], "node long"),
+                                   spark.createDataFrame(edges, "a long, b long"))
+    assert {r.node: r.label for r in got.collect()} == {x: find(x) for x in nodes}

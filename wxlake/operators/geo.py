@@ -157,15 +157,62 @@ def nearest_cities(cities: DataFrame, k: int = 3) -> DataFrame:
         F.col("c.distance_km").alias("distance_km"))
 
 
+def _ordered(edges: DataFrame) -> DataFrame:
+    """Each undirected edge once as ``(a, b)`` with ``a < b``."""
+    return (edges.filter(F.col("a") != F.col("b"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest id of that node's neighbourhood."""
+    nb = _both_ways(edges)
+    low = nb.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    return _ordered(nb.filter(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    down = _both_ways(edges).filter(F.col("v") < F.col("u"))
+    low = down.groupBy("u").agg(F.min("v").alias("m"))
+    return _ordered(down.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+                    .unionByName(low.select(F.col("u").alias("a"), F.col("m").alias("b"))))
+
+
+def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Connected components as ``(node, label)``, the label being the component's smallest id.
+
+    Alternating large-star and small-star contractions (Kiveris et al., "Connected Components
+    in MapReduce and Beyond", 2014) until the edge set stops changing; each step is a
+    min-aggregation and a join on node ids, never a neighbour list, and never has more edges
+    than the input.  The rounds grow with the logarithm of the component size, not its
+    diameter.  The edge set is checkpointed each round.  ``edges`` holds ``(a, b)`` in any
+    direction; ``nodes`` holds ``node``, including nodes without edges.
+    """
+    current = _ordered(edges).checkpoint()
+    while True:
+        nxt = _small_star(_large_star(current)).checkpoint()
+        same = (nxt.subtract(current).limit(1).count() == 0
+                and current.subtract(nxt).limit(1).count() == 0)
+        current = nxt
+        if same:
+            break
+    star = current.groupBy("b").agg(F.min("a").alias("label"))
+    return (nodes.join(star.withColumnRenamed("b", "node"), "node", "left")
+            .select("node", F.coalesce(F.col("label"), F.col("node")).alias("label")))
+
+
 def proximity_components(cities: DataFrame, link_km: float = 2.0) -> DataFrame:
     """Clusters of cities linked by great-circle distances of at most ``link_km``, transitively:
     ``(city_id, component_id, component_size)`` with the smallest member id as component id.
 
     Sites (distinct coordinates) are linked through a grid whose cells are at least
-    ``link_km`` tall and, per site, enough cells wide at its latitude.  Components are found by
-    minimum-label propagation run to its fixed point, checkpointed each round.  Each round also
-    jumps a label to its own label's label, so a long chain of links converges in a number of
-    rounds about logarithmic in its length instead of one round per link.
+    ``link_km`` tall and, per site, enough cells wide at its latitude.  Components come from
+    :func:`min_label_components`.
     """
     st = cities.groupBy("latitude", "longitude").agg(F.min("city_id").alias("label0"), F.count(F.lit(1)).alias("n"))
     st = st.withColumn("node", F.col("label0")).checkpoint()
@@ -181,18 +228,8 @@ def proximity_components(cities: DataFrame, link_km: float = 2.0) -> DataFrame:
                       (F.col("pci") + F.col("di")).alias("ci"), (F.col("pcj") + F.col("dj")).alias("cj")))
     pairs = probes.join(cells, ["ci", "cj"]).filter(F.col("a") < F.col("node"))
     edges = pairs.filter(haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("latitude"), F.col("longitude")) <= link_km) \
-        .select("a", F.col("node").alias("b")).distinct()
-    edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
-    labels = st.select("node", F.col("label0").alias("label"))
-    while True:
-        offered = edges.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        spread = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = spread.join(spread.select(F.col("node").alias("label"), F.col("label").alias("via")), "label", "left")
-        new = jumped.select("node", F.least("label", F.coalesce("via", "label")).alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+        .select("a", F.col("node").alias("b"))
+    labels = min_label_components(st.select("node"), edges)
     sized = st.join(labels, "node").select("latitude", "longitude", "label", "n")
     comp = sized.groupBy("label").agg(F.sum("n").cast("long").alias("component_size"))
     per_site = sized.join(comp, "label").select("latitude", "longitude", F.col("label").alias("component_id"), "component_size")
