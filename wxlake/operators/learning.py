@@ -62,9 +62,14 @@ def _nearest(centers: list[list[float]]) -> Column:
     return expr
 
 
-def city_climate_clusters(features: DataFrame, k: int = 5, seed: int = 7, max_polish: int = 100) -> DataFrame:
+def city_climate_clusters(features: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """``(city_id, n_rows, cluster, distance)``: k-means clusters with the Lloyd fixed point
-    (assignment to the nearest member-mean centroid) reached exactly."""
+    (assignment to the nearest member-mean centroid) reached exactly.
+
+    After Spark ML's k-means, Lloyd steps run until no city changes cluster.  Every change
+    lowers the within-cluster sum of squares and ties go to the lower cluster index, so the
+    steps cannot cycle and end at a fixed point.
+    """
     features = features.checkpoint()
     n = features.count()
     if n < k:
@@ -73,7 +78,7 @@ def city_climate_clusters(features: DataFrame, k: int = 5, seed: int = 7, max_po
     model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-6, featuresCol="features").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = features.withColumn("cluster", _nearest(centers)).checkpoint()
-    for _ in range(max_polish):
+    while True:
         rows = assigned.groupBy("cluster").agg(*[F.avg(f"z{i}").alias(f"c{i}") for i in range(4)]).collect()
         by_id = {r["cluster"]: [r[f"c{i}"] for i in range(4)] for r in rows}
         if len(by_id) < k:
