@@ -44,15 +44,12 @@ def prepare_history_batch(payloads: DataFrame, facts: DataFrame, skip_loaded: bo
     """Each request once; unusable responses and records rejected with a reason; readings
     already loaded skipped.
 
-    With ``materialize`` the flattened records are checkpointed once (to the cluster's
-    checkpoint folder), so the appended rows, both reject tables and the writer's range
-    sampling all read parsed records instead of parsing every body again.
+    With ``materialize`` the de-duplicated, parsed and classified responses are checkpointed
+    once (to the cluster's checkpoint folder), so the appended rows, both reject tables and the
+    writer's range sampling all read them instead of shuffling and parsing every body again.
     """
-    usable, rejected_responses = split_history_responses(payloads)
-    records = history_records(usable)
-    if materialize:
-        records = records.checkpoint()
-    rows, rejected_records = flatten_history(records)
+    usable, rejected_responses = split_history_responses(payloads, materialize=materialize)
+    rows, rejected_records = flatten_history(history_records(usable))
     if skip_loaded:
         rows = skip_existing(rows, facts)
     return HistoryBatch(rows, rejected_responses, rejected_records)

@@ -38,11 +38,16 @@ def response_category(valid_json: Column, list_col: Column) -> Column:
             .otherwise(F.lit("ok")))
 
 
-def split_history_responses(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_history_responses(payloads: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """``(usable, rejected)`` responses, each request once; usable bodies hold a non-empty
-    ``list``.  Rejects carry ``reason`` = their category."""
+    ``list``.  Rejects carry ``reason`` = their category.
+
+    With ``materialize`` the classified responses (parsed, without the raw body) are
+    checkpointed once, so both outputs share one de-duplication shuffle and one parse."""
     df = with_history_body(unique_requests(payloads))
     df = df.withColumn("category", response_category(F.col("valid_json"), F.col("j.list")))
+    if materialize:
+        df = df.drop("body", "valid_json").checkpoint()
     usable = df.filter(F.col("category") == "ok").drop("category")
     rejected = (df.filter(F.col("category") != "ok")
                 .select("request_id", "city_id", "start_epoch", "end_epoch", "fetched_at", "status",
