@@ -59,14 +59,14 @@ def test_large_shards_are_divided_without_losing_links(spark):
     prints |= {rng.getrandbits(64) for _ in range(100)}
     signed = [p - (1 << 64) if p >> 63 else p for p in sorted(prints)]
     table = spark.createDataFrame([(p,) for p in signed], "fp long")
-    pairs = [(r.a, r.b) for r in N.fingerprint_links(table, 3, shard_limit=20).collect()]
+    unsigned = (1 << 64) - 1
+    pairs = [(r.a & unsigned, r.b & unsigned) for r in N.fingerprint_links(table, 3, shard_limit=20).collect()]
     assert all((a ^ b).bit_count() <= 3 for a, b in pairs)
-    near = {p: p for p in signed}
-    for _ in range(len(signed)):
+    near = {p: p for p in prints}
+    for _ in range(len(prints)):
         before = dict(near)
         for a, b in pairs:
             near[a] = near[b] = min(near[a], near[b])
         if before == near:
             break
-    want = brute_components({p: p for p in signed}, 3)
-    assert near == want
+    assert near == brute_components({p: p for p in prints}, 3)

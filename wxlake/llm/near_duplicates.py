@@ -27,7 +27,7 @@ BITS = 64
 
 
 def simhash(text: bytes, shingle: int = 3) -> int:
-    """The fingerprint of a text as a signed 64-bit number.
+    """The fingerprint of a text, as the signed number that has its 64 bits.
 
     A bit is set if over half the hashes of the lower-cased text's word shingles have it, repeats
     counted.  A text of fewer words has one shingle; a text without words gives zero.
@@ -46,7 +46,7 @@ def simhash(text: bytes, shingle: int = 3) -> int:
 
 
 class BKTree:
-    """Numbers under Hamming distance."""
+    """Unsigned numbers under Hamming distance."""
 
     def __init__(self, root: int):
         self.root = root
@@ -103,23 +103,23 @@ def fingerprint_links(prints: DataFrame, radius: int, shard_limit: int) -> DataF
     """Links ``(a, b)`` that connect all distinct fingerprints ``fp`` within ``radius`` bits."""
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def linked(members: list[int]) -> None:
-            if len(members) > 1:
-                found.extend(shard_links(members, radius))
+        key, members = None, []
+
+        def linked() -> pa.RecordBatch:
+            found = shard_links(members, radius) if len(members) > 1 else []
+            pairs = np.array(found, np.uint64).reshape(-1, 2).view(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
-        key, members, found = None, [], []
         for batch in batches:
-            for *own, fp in zip(*(c.to_pylist() for c in batch.columns)):
-                if own != key:
-                    linked(members)
-                    key, members = own, []
-                members.append(fp)
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)] or
-                                             [pa.array([], pa.int64())] * 2, names=["a", "b"])
-            found.clear()
-        linked(members)
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
+            mask, value, fp = (c.to_numpy() for c in batch.columns)
+            starts = np.flatnonzero((mask[1:] != mask[:-1]) | (value[1:] != value[:-1])) + 1
+            for at, own in zip((0, *starts.tolist()), np.split(fp.view(np.uint64), starts)):
+                if (mask[at], value[at]) != key:
+                    if len(members) > 1:
+                        yield linked()
+                    key, members = (mask[at], value[at]), []
+                members += own.tolist()
+        yield linked()
 
     def shared(rows: DataFrame) -> DataFrame:
         return rows.withColumn("value", F.col("fp").bitwiseAND(F.col("mask")))
