@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wxlake.session import new_run_dir
+
 #: The white space between words (space, tab, line feed, vertical tab, form feed, carriage
 #: return).  ``bytes.split()`` splits at exactly these, and ``bytes.lower()`` changes A-Z only.
 SPACE = b" \t\n\v\f\r"
@@ -56,3 +58,10 @@ def map_texts(df: DataFrame, text: str, keep: list[str], fields: dict[str, str],
                 [*batch.columns[:width], *(pa.array(c, k) for c, k in zip(made, kinds))], names=names)
 
     return df.select(*(F.col(f"`{c}`") for c in keep), F.col(f"`{text}`").cast("string").alias("_text")).mapInArrow(run, schema)
+
+
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as a table under the shared work folder and read back."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
