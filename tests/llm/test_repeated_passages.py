@@ -43,7 +43,7 @@ def made_up_texts() -> list[str | None]:
 def test_matches_brute_force(spark, together, monkeypatch):
     texts = made_up_texts()
     monkeypatch.setattr(R.repeated_spans, "__defaults__", (R.SPAN, R.GRAM, together))
-    docs = spark.createDataFrame([(i // 2, t, i) for i, t in enumerate(texts)], "doc_id long, text string, text_id long")
+    docs = spark.createDataFrame([(i // 2, t, i) for i, t in enumerate(texts)], "doc_id long, text string, text_a long")
     got = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in R.repeat_report(docs).collect())
     assert got == sorted((i // 2, *row) for i, row in enumerate(brute(texts, R.SPAN)))
 

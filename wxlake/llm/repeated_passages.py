@@ -31,8 +31,9 @@ BLOCK = 1 << 20
 #: An odd base and its inverse modulo 2**64, for hashes of all grams at once.
 BASE = 0x9E3779B97F4A7C15
 PLACE = np.uint64((1 << 31) - 1)
-#: Modulus and base of the prefix hashes that compare two suffixes.
-PRIME, RADIX = (1 << 61) - 1, 0x1F3D5B79A7C2E4F1 % ((1 << 61) - 1)
+WORD = (1 << 64) - 1
+#: Two hashes that identify a text.
+TEXT_ID = ["text_a", "text_b"]
 
 
 @lru_cache(maxsize=4)
@@ -42,13 +43,27 @@ def powers(base: int, size: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+@lru_cache(maxsize=2)
+def power_list(size: int) -> list[int]:
+    return powers(BASE, size).tolist()
+
+
+def prefix_hashes(data: np.ndarray) -> np.ndarray:
+    """Polynomial hashes of all prefixes, modulo 2**64."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, room(len(data)))[:len(data)], out=total[1:])
+    return total
+
+
+def room(size: int) -> int:
+    """A size from a short list of powers of two, so that tables of powers are shared."""
+    return max(1 << size.bit_length(), 1 << 12)
+
+
 def gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
     """A well-mixed hash of the ``gram`` bytes from each position on."""
-    size = len(data) + 1
-    room = max(1 << size.bit_length(), 1 << 12)
-    total = np.zeros(size, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, room)[:size - 1], out=total[1:])
-    x = (total[gram:] - total[:-gram]) * powers(pow(BASE, -1, 1 << 64), room)[:size - gram]
+    total = prefix_hashes(data)
+    x = (total[gram:] - total[:-gram]) * powers(pow(BASE, -1, 1 << 64), room(len(data)))[:len(total) - gram]
     for _ in range(2):
         x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(32))
@@ -79,43 +94,51 @@ def segments(text: bytes, span: int, gram: int) -> Iterator[tuple[int, int, int,
             yield key, content - (1 << 63), base + a, n, anchor
 
 
+def agreeing(s: bytes, t: bytes) -> int:
+    """The length of two strings that hashes call equal, or where they differ after all."""
+    return len(s) if s == t else next(n for n, (p, q) in enumerate(zip(s, t)) if p != q)
+
+
 class Suffixes:
     """Segments around a common gram, compared by prefix hashes."""
 
     def __init__(self, texts: list[bytes], anchors: list[int], span: int):
         self.texts, self.anchors, self.span = texts, anchors, span
-        self.forward = [self.prefixes(t) for t in texts]
-        self.backward = [self.prefixes(t[:a][::-1]) for t, a in zip(texts, anchors)]
-        self.power = list(accumulate(range(max(map(len, texts), default=0)), lambda p, _: p * RADIX % PRIME, initial=1))
-
-    @staticmethod
-    def prefixes(text: bytes) -> list[int]:
-        return list(accumulate(text, lambda h, b: (h * RADIX + b + 1) % PRIME, initial=0))
-
-    def common(self, hashes: list[list[int]], i: int, x: int, j: int, y: int) -> int:
-        """How many bytes agree from position ``x`` of ``i`` and ``y`` of ``j`` on."""
-        a, b, power = hashes[i], hashes[j], self.power
-        low, high = 0, min(len(a) - 1 - x, len(b) - 1 - y)
-        while low < high:
-            mid = (low + high + 1) // 2
-            if (a[x + mid] - a[x] * power[mid] - b[y + mid] + b[y] * power[mid]) % PRIME:
-                high = mid - 1
-            else:
-                low = mid
-        return low
+        joined = b"".join(texts)
+        self.begin = list(accumulate(map(len, texts), initial=0))
+        self.hashes = prefix_hashes(np.frombuffer(joined, np.uint8)).tolist()
+        self.power = power_list(room(len(joined)))
+
+    def equal(self, x: int, y: int, size: int) -> bool:
+        """Whether the hashes of ``size`` bytes from two places of the joined texts are equal."""
+        if x > y:
+            x, y = y, x
+        h = self.hashes
+        return not ((h[x + size] - h[x]) * self.power[y - x] - h[y + size] + h[y]) & WORD
 
     def right(self, i: int, j: int, depth: int) -> int:
-        """Agreement of the suffixes that start ``depth`` bytes before the anchor."""
+        """How many bytes agree from ``depth`` bytes before the anchors on."""
         x, y = self.anchors[i] - depth, self.anchors[j] - depth
-        found = self.common(self.forward, i, x, j, y)
-        s, t = self.texts[i][x:x + found], self.texts[j][y:y + found]
-        return found if s == t else next(n for n, (p, q) in enumerate(zip(s, t)) if p != q)
+        low, high = 0, min(len(self.texts[i]) - x, len(self.texts[j]) - y)
+        while low < high:
+            mid = (low + high + 1) // 2
+            if self.equal(self.begin[i] + x, self.begin[j] + y, mid):
+                low = mid
+            else:
+                high = mid - 1
+        return agreeing(self.texts[i][x:x + low], self.texts[j][y:y + low])
 
     def left(self, i: int, j: int) -> int:
-        """Agreement of the bytes before the anchor, read backwards."""
-        found = self.common(self.backward, i, 0, j, 0)
-        s, t = (self.texts[k][self.anchors[k] - found:self.anchors[k]][::-1] for k in (i, j))
-        return found if s == t else next(n for n, (p, q) in enumerate(zip(s, t)) if p != q)
+        """How many bytes before the anchors agree."""
+        x, y = self.anchors[i], self.anchors[j]
+        low, high = 0, min(x, y)
+        while low < high:
+            mid = (low + high + 1) // 2
+            if self.equal(self.begin[i] + x - mid, self.begin[j] + y - mid, mid):
+                low = mid
+            else:
+                high = mid - 1
+        return agreeing(self.texts[i][x - low:x][::-1], self.texts[j][y - low:y][::-1])
 
     def ordered(self, members: list[int], agree, byte) -> tuple[list[int], list[int]]:
         """``members`` sorted by their suffixes, and the agreement of each with the next."""
@@ -200,31 +223,36 @@ def counted(parts: DataFrame, span: int) -> DataFrame:
 
 
 def repeated_spans(texts: DataFrame, span: int = SPAN, gram: int = GRAM, together: int = 1000) -> DataFrame:
-    """Per ``text_id`` with repeats, ``spans``: start and length, packed as ``start << 32 | length``.
+    """Per text with repeats, ``TEXT_ID`` and ``spans``: start and length, packed as ``start << 32 | length``.
 
-    ``texts`` holds ``text_id``, which rows with the same text share, and ``text``.  Up to
+    ``texts`` holds ``TEXT_ID``, which rows with the same text share, and ``text``.  Up to
     ``together`` different segments of a key are sorted in one task.
     """
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text_id, text in zip(batch.column(0), batch.column(1).cast(pa.binary())):
-                found = list(zip(*segments(text.as_py(), span, gram)))
-                yield pa.RecordBatch.from_arrays([pa.repeat(text_id, len(found[0])), *(pa.array(c, pa.int64()) for c in found)],
-                                                 names=["text_id", *names])
-
-    names = ["key", "content", "start", "windows", "anchor"]
-    runs = saved(texts.filter(F.octet_length("text") >= span).select("text_id", "text").mapInArrow(
-        cut_up, "text_id binary, " + ", ".join(f"{n} long" for n in names)), "passages")
+            rows, found = [], []
+            for row, text in enumerate(batch.column(2).cast(pa.binary())):
+                own = list(segments(text.as_py(), span, gram))
+                rows += [row] * len(own)
+                found += own
+            if rows:
+                rows = pa.array(rows)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows),
+                                                  *(pa.array(c, pa.int64()) for c in zip(*found))], names=names)
+
+    names = [*TEXT_ID, "key", "content", "start", "windows", "anchor"]
+    runs = saved(texts.filter(F.octet_length("text") >= span).select(*TEXT_ID, "text").mapInArrow(
+        cut_up, ", ".join(f"{n} long" for n in names)), "passages")
+    # All firsts come from one row, and any row with the content will do.
     classes = runs.groupBy("key", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("text_id", "start", "windows", "anchor")).alias("one"))
+        F.count("*").alias("copies"), *(F.first(c).alias(c) for c in (*TEXT_ID, "start", "windows", "anchor")))
     keys = classes.groupBy("key").agg(F.count("*").alias("classes"), F.min("copies").alias("least"))
-    shared = saved(classes.join(keys.filter("classes > 1 OR least > 1"), "key")
-                   .select("key", "content", "copies", "classes", "least", "one.*"), "passages")
+    shared = saved(classes.join(keys.filter("classes > 1 OR least > 1"), "key"), "passages")
 
-    wanted = (shared.filter("classes > 1 AND least = 1").groupBy("text_id").agg(F.collect_list(
+    wanted = (shared.filter("classes > 1 AND least = 1").groupBy(*TEXT_ID).agg(F.collect_list(
         F.struct("key", "content", "classes", "start", "windows", "anchor")).alias("parts")))
     # Copies of a text would give the same parts again, so one of them is enough.
-    cut = (texts.join(wanted, "text_id").select(F.encode("text", "UTF-8").alias("bytes"), F.explode("parts").alias("p"))
+    cut = (texts.join(wanted, TEXT_ID).select(F.encode("text", "UTF-8").alias("bytes"), F.explode("parts").alias("p"))
            .select("p.*", F.substring("bytes", F.col("p.start").cast("int") + 1,
                                       (F.col("p.windows") + span - 1).cast("int")).alias("data")))
     parts = saved(cut.groupBy("key", "content").agg(*(F.min(c).alias(c) for c in ("classes", "windows", "anchor", "data"))),
@@ -235,8 +263,8 @@ def repeated_spans(texts: DataFrame, span: int = SPAN, gram: int = GRAM, togethe
                   "key", "content", F.lit(0).cast("long").alias("first"), (F.col("windows") - 1).alias("last"))))
     start = F.col("start") + F.col("first")
     packed = F.shiftleft(start, 32) + (F.col("last") - F.col("first") + span)
-    return (runs.join(ranges, ["key", "content"]).select("text_id", packed.alias("span"))
-            .groupBy("text_id").agg(F.collect_set("span").alias("spans")))
+    return (runs.join(ranges, ["key", "content"]).select(*TEXT_ID, packed.alias("span"))
+            .groupBy(*TEXT_ID).agg(F.collect_set("span").alias("spans")))
 
 
 def merged(spans: list[int] | None) -> list[tuple[int, int]]:
@@ -255,13 +283,15 @@ def without(text: bytes, gone: list[tuple[int, int]]) -> bytes:
     return b"".join(text[a:b] for a, b in zip([0, *(e for _, e in gone)], [*(s for s, _ in gone), len(text)]))
 
 
-def with_spans(docs: DataFrame, text: str, span: int) -> tuple[DataFrame, str, str]:
-    """``docs`` with the spans to remove, and the names of the two columns added."""
+def with_spans(docs: DataFrame, text: str, span: int) -> tuple[DataFrame, str]:
+    """``docs`` with a column of the spans to remove, and that column's name."""
     checkpoint_root(docs.sparkSession)
-    key, spans = fresh(docs, "text_id"), fresh(docs, "spans")
-    marked = docs.withColumn(key, F.unhex(F.md5(F.col(f"`{text}`"))))
-    found = repeated_spans(marked.select(F.col(key).alias("text_id"), F.col(f"`{text}`").alias("text")), span)
-    return marked.join(found.select(F.col("text_id").alias(key), F.col("spans").alias(spans)), key, "left"), key, spans
+    own, spans = [fresh(docs, c) for c in TEXT_ID], fresh(docs, "spans")
+    value = F.col(f"`{text}`")
+    marked = docs.withColumns({own[0]: F.xxhash64(value), own[1]: F.xxhash64(F.lit("second"), value)})
+    found = repeated_spans(marked.select(*(F.col(o).alias(c) for o, c in zip(own, TEXT_ID)), value.alias("text")), span)
+    renamed = found.select(*(F.col(c).alias(o) for o, c in zip(own, TEXT_ID)), F.col("spans").alias(spans))
+    return marked.join(renamed, own, "left"), spans
 
 
 def drop_repeats(docs: DataFrame, text: str = "text", span: int = SPAN) -> DataFrame:
@@ -270,7 +300,7 @@ def drop_repeats(docs: DataFrame, text: str = "text", span: int = SPAN) -> DataF
     A character that a cut goes through is removed.  NULL texts stay NULL; repeated rows repeat
     each other, so long ones lose all their text.
     """
-    joined, key, spans = with_spans(docs, text, span)
+    joined, spans = with_spans(docs, text, span)
 
     @F.arrow_udf("string")
     def cut(texts, gone):
@@ -285,7 +315,7 @@ def repeat_report(docs: DataFrame, doc: str = "doc_id", text: str = "text", span
 
     NULL texts count as empty.
     """
-    joined, _, spans = with_spans(docs.select(F.col(f"`{doc}`").alias("doc_id"), F.col(f"`{text}`").alias("text")), "text", span)
+    joined, spans = with_spans(docs.select(F.col(f"`{doc}`").alias("doc_id"), F.col(f"`{text}`").alias("text")), "text", span)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
