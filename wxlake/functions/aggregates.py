@@ -4,7 +4,7 @@ A floating-point ``avg`` depends on the order rows are summed in, which differs
 partitionings and engines.  Summing in fixed point makes the sum exact (inputs carry at most a
 few decimals), so the mean is the same however the rows are spread over tasks.  Each value is
 rounded half-up to six decimals, as a cast to ``decimal(18,6)`` would, and summed as a count of
-millionths in a ``long``: a long buffer stays in the fast aggregation path, where a
+whole units and one of millionths, each in a ``long``, so that no total overflows: a long buffer stays in the fast aggregation path, where a
 ``decimal(28,6)`` sum needs an object per update.  Partial (map-side) aggregation is kept, so
 it costs one shuffle like ``avg``.
 """
@@ -26,7 +26,10 @@ def millionths(col: Column | str) -> Column:
 
 def exact_sum(col: Column | str) -> Column:
     """Sum of the non-NULL values as an exact ``decimal(38,6)`` (NULL when there are none)."""
-    return F.sum(millionths(col)).cast("decimal(38,0)") / F.lit(_SCALE)
+    small = millionths(col)
+    rest = small % F.lit(_SCALE)
+    whole = F.sum(((small - rest) / F.lit(_SCALE)).cast("long")).cast("decimal(25,0)")
+    return (whole * F.lit(_SCALE) + F.sum(rest).cast("decimal(25,0)")).cast("decimal(38,0)") / F.lit(_SCALE)
 
 
 def exact_mean(col: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wxlake.functions import (classify_alert, exact_mean, exact_sum, kelvin_to_fahrenheit, month_start,
                               truncate_to_day, utc_date)
 from wxlake.functions.alerts import ALERT_LABELS
-from wxlake.functions.time import epoch_seconds, from_epoch_seconds, is_on_the_hour, truncate_to_hour
+from wxlake.functions.time import epoch_micros, epoch_seconds, from_epoch_seconds, is_on_the_hour, truncate_to_hour
 from wxlake.operators.joins import bounded_broadcast
 
 
@@ -112,15 +112,14 @@ def _corr(x: str, y: str, pair: F.Column):
 def pearson_correlation_by_city(observations: DataFrame, cities: DataFrame) -> DataFrame:
     """Per city id in the dimension: Pearson correlation of hourly temperature with humidity
     and with wind speed, over rows carrying both values (NULL under 2 pairs or zero variance)."""
-    known = observations.join(bounded_broadcast(cities.select("city_id")), "city_id", "left_semi")
-    df = _temp_f(known).withColumn("humidity_d", F.col("humidity").cast("double"))
+    df = _temp_f(observations).withColumn("humidity_d", F.col("humidity").cast("double"))
     ph = F.col("temp_f").isNotNull() & F.col("humidity_d").isNotNull()
     pw = F.col("temp_f").isNotNull() & F.col("wind_speed").isNotNull()
     n_h, c_h = _corr("temp_f", "humidity_d", ph)
     n_w, c_w = _corr("temp_f", "wind_speed", pw)
     return df.groupBy("city_id").agg(
         n_h.cast("long").alias("n_temp_humidity"), c_h.alias("corr_temp_humidity"),
-        n_w.cast("long").alias("n_temp_wind"), c_w.alias("corr_temp_wind"))
+        n_w.cast("long").alias("n_temp_wind"), c_w.alias("corr_temp_wind")).join(cities.select("city_id"), "city_id", "left_semi")
 
 
 def monthly_climate_summary(observations: DataFrame, cities: DataFrame) -> DataFrame:
@@ -240,20 +239,19 @@ def stale_city_report(cities: DataFrame, observations: DataFrame, silent_days: i
     last = observations.groupBy("city_id").agg(F.max("date_time").alias("last_reading"))
     df = cities.select("city_id", "name").join(last, "city_id", "left")
     cutoff = ref - F.make_dt_interval(F.lit(silent_days))
-    secs = epoch_seconds(ref) - epoch_seconds("last_reading")
-    return (df.filter(F.col("last_reading").isNull() | (F.col("last_reading") < cutoff))
+    silent = epoch_micros(ref) - epoch_micros("last_reading")
+    return (df.filter(F.col("last_reading").isNull() | (F.col("last_reading") < cutoff)).withColumn("_silent", silent)
             .select("city_id", "name", "last_reading",
-                    F.floor(secs / 86400).cast("int").alias("days_silent")))
+                    F.expr("_silent DIV 86400000000").cast("int").alias("days_silent")))
 
 
 def orphan_observations(observations: DataFrame, realtime: DataFrame, cities: DataFrame) -> DataFrame:
     """Readings whose city id is missing from the dimension, per source table and id."""
-    ids = bounded_broadcast(cities.select("city_id"))
-
     def orphans(df: DataFrame, source: str) -> DataFrame:
-        return (df.join(ids, "city_id", "left_anti").groupBy("city_id")
+        return (df.groupBy("city_id")
                 .agg(F.count(F.lit(1)).cast("long").alias("readings"),
                      F.min("date_time").alias("first_seen"), F.max("date_time").alias("last_seen"))
+                .join(cities.select("city_id"), "city_id", "left_anti")
                 .select(F.lit(source).alias("source"), "city_id", "readings", "first_seen", "last_seen"))
 
     return orphans(observations, "history").unionByName(orphans(realtime, "realtime"))
@@ -345,17 +343,37 @@ def alert_day_counts_monthly(extreme: DataFrame) -> DataFrame:
 def regional_grid_daily(observations: DataFrame, cities: DataFrame) -> DataFrame:
     """Daily mean temperature over one-degree cells pooling all cities in each cell.
 
-    Pre-aggregated per ``(cell, day, city_id)`` first, so distinct cities are a plain count at
-    the second level and a hot city is already combined map-side.
+    Readings are aggregated per city and day before they meet the dimension, so distinct cities are
+    a plain count at the second level and a hot city is already combined map-side.
     """
-    dim = bounded_broadcast(cities.select(
-        "city_id", F.floor("latitude").cast("int").alias("cell_lat"),
-        F.floor("longitude").cast("int").alias("cell_lon")))
-    df = _temp_f(observations.join(dim, "city_id", "inner")).withColumn("day", utc_date("date_time"))
-    per_city = df.groupBy("cell_lat", "cell_lon", "day", "city_id").agg(
-        F.count(F.lit(1)).alias("n"), F.count("temp_f").alias("nt"), exact_sum("temp_f").alias("st"))
+    dim = cities.select("city_id", F.floor("latitude").cast("int").alias("cell_lat"),
+                        F.floor("longitude").cast("int").alias("cell_lon"))
+    df = _temp_f(observations).withColumn("day", utc_date("date_time"))
+    per_city = df.groupBy("day", "city_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("temp_f").alias("nt"), exact_sum("temp_f").alias("st")).join(dim, "city_id")
     cell = per_city.groupBy("cell_lat", "cell_lon", "day").agg(
         F.sum("n").cast("long").alias("readings"), F.count(F.lit(1)).cast("long").alias("cities_reporting"),
         F.sum("nt").alias("nt"), F.sum("st").alias("st"))
     return cell.select("cell_lat", "cell_lon", "day", "readings", "cities_reporting",
                        F.when(F.col("nt") > 0, F.col("st").cast("double") / F.col("nt")).alias("avg_temp_f"))
+
+
+def realtime_poll_gaps(polls: DataFrame, cities: DataFrame) -> DataFrame:
+    """Per city, the clock hours of the feed without a poll, and the longest run of them.
+
+    ``polls`` holds ``city_id`` and the reading time ``date_time`` of accepted polls.  The feed runs from
+    the first to the last hour covered for any city.  A marker before and one after the feed turn
+    gaps at its ends, and cities without polls, into ordinary gaps between neighbours.
+    """
+    ids = cities.select("city_id")
+    hour = F.floor(epoch_seconds("date_time") / 3600)
+    covered = polls.select("city_id", hour.alias("hour")).distinct().join(ids, "city_id", "left_semi").checkpoint()
+    first, last = covered.agg(F.min("hour"), F.max("hour")).first()
+    marks = ids.select("city_id", F.explode(F.array((F.lit(first) - 1).cast("long"), (F.lit(last) + 1).cast("long"))).alias("hour"))
+    before = F.lag("hour").over(Window.partitionBy("city_id").orderBy("hour"))
+    gaps = (covered.unionByName(marks.filter("hour IS NOT NULL")).withColumn("start", before + 1)
+            .filter("start IS NOT NULL").withColumn("size", F.col("hour") - F.col("start")))
+    longest = F.max(F.struct("size", (-F.col("start")).alias("start")))
+    return (gaps.groupBy("city_id").agg(F.sum("size").alias("missing_hours"), longest.alias("longest"))
+            .select("city_id", "missing_hours", F.col("longest.size").alias("longest_gap_hours"),
+                    F.when(F.col("longest.size") > 0, from_epoch_seconds(-F.col("longest.start") * 3600)).alias("longest_gap_start")))

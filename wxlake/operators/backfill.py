@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxlake.functions import day_epoch_bounds, utc_date
-from wxlake.operators.joins import bounded_broadcast
 
 
 def _check_range(first: dt.date, last: dt.date) -> None:
@@ -22,9 +21,8 @@ def _check_range(first: dt.date, last: dt.date) -> None:
 
 def loaded_city_days(facts: DataFrame, cities: DataFrame) -> DataFrame:
     """Distinct ``(city_id, day)`` with at least one fact, for ids in the dimension."""
-    ids = bounded_broadcast(cities.select("city_id"))
-    return (facts.join(ids, "city_id", "left_semi")
-            .select("city_id", utc_date("date_time").alias("day")).distinct())
+    loaded = facts.select("city_id", utc_date("date_time").alias("day")).distinct()
+    return loaded.join(cities.select("city_id"), "city_id", "left_semi")
 
 
 def day_range(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:

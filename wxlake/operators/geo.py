@@ -71,44 +71,52 @@ def sites(cities: DataFrame, keep_ids: int) -> DataFrame:
         F.col("latitude").alias("site_lat"), F.col("longitude").alias("site_lon"), "n", "ids")
 
 
-def _cell(col: Column, size: float) -> Column:
-    return F.floor(col / F.lit(size)).cast("long")
+def _place(lat: Column | str, lon: Column | str) -> list[Column]:
+    """A point of the globe in space (km).  Straight distances there are at most those over the
+    ground, and neither the poles nor longitude 180 are special."""
+    la, lo = F.radians(lat), F.radians(lon)
+    r = F.lit(EARTH_RADIUS_KM)
+    return [r * F.cos(la) * F.cos(lo), r * F.cos(la) * F.sin(lo), r * F.sin(la)]
+
+
+def _cube(lat: Column | str, lon: Column | str, size: float) -> Column:
+    """The cube of ``size`` km that a point lies in."""
+    return F.struct(*(F.floor(x / F.lit(size)).cast("long").alias(n) for x, n in zip(_place(lat, lon), "xyz")))
+
+
+def _cubes_around(cube: str) -> Column:
+    """The cube and the 26 that touch it."""
+    steps = [(x, y, z) for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)]
+    return F.array(*(F.struct(*((F.col(f"{cube}.{n}") + d).alias(n) for n, d in zip("xyz", step))) for step in steps))
 
 
 def _grid_size(site_df: DataFrame, per_cell: float = 8.0) -> float:
-    """Cell size (degrees) giving about ``per_cell`` sites per cell over the bounding box."""
+    """Cube size (km) giving about ``per_cell`` sites per occupied cube over the bounding box."""
     s = site_df.agg(F.count(F.lit(1)).alias("n"), F.min("site_lat").alias("a"), F.max("site_lat").alias("b"),
                     F.min("site_lon").alias("c"), F.max("site_lon").alias("d")).first()
     if not s or not s["n"]:
-        return 1.0
-    area = max((s["b"] - s["a"]) * (s["d"] - s["c"]), 1e-6)
-    return float(min(10.0, max(1e-3, math.sqrt(area * per_cell / s["n"]))))
-
-
-def _outside_bound_km(lat: Column, lon: Column, ci: Column, cj: Column, r: int, size: float) -> Column:
-    """Lower bound on the distance from a point to any point outside the block of cells within
-    ``r`` of its own: the nearer latitude edge, or the nearer bounding meridian."""
-    lo_lat = (ci - F.lit(r)) * F.lit(size)
-    hi_lat = (ci + F.lit(r + 1)) * F.lit(size)
-    lo_lon = (cj - F.lit(r)) * F.lit(size)
-    hi_lon = (cj + F.lit(r + 1)) * F.lit(size)
-    d_lat = F.least(lat - lo_lat, hi_lat - lat)
-    d_lon = F.least(lon - lo_lon, hi_lon - lon)
-    lat_km = F.radians(d_lat) * F.lit(EARTH_RADIUS_KM)
-    lon_km = F.lit(EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.cos(F.radians(lat)) * F.sin(F.radians(F.least(d_lon, F.lit(90.0))))))
-    bound = F.least(lat_km, lon_km)
-    return F.when((lo_lat <= -90) & (hi_lat >= 90) & (d_lon >= 180), F.lit(float("inf"))).otherwise(bound)
+        return 100.0
+    area = max((s["b"] - s["a"]) * (s["d"] - s["c"]), 1e-9)
+    return 111.0 * math.sqrt(area * per_cell / s["n"])
+
+
+def _outside_bound_km(lat: Column, lon: Column, size: float) -> Column:
+    """Lower bound on the distance from a point to any point outside the cubes around its own."""
+    if size > EARTH_RADIUS_KM:
+        return F.lit(float("inf"))
+    inside = [x - F.floor(x / F.lit(size)) * F.lit(size) for x in _place(lat, lon)]
+    return F.lit(size) + F.least(*inside, *(F.lit(size) - x for x in inside))
 
 
 def nearest_cities(cities: DataFrame, k: int = 3) -> DataFrame:
     """For every city, its ``k`` nearest other cities by haversine distance (ties by smaller
     id): ``(city_id, rank, neighbour_id, distance_km)``.
 
-    Each search round probes the 3 x 3 block of grid cells around every unresolved site; a
+    Each search round probes the 27 grid cubes around every unresolved site; a
     site is resolved when the sites within the distance of its k-th candidate city are all
     inside the block (that distance is at most the block's lower bound).  Unresolved sites
-    retry with cells twice as large, so the search ends at the latest when a cell spans half
-    the globe.  Each site only needs ``k`` more cities than its own members provide.
+    retry with cubes twice as large, so the search ends at the latest when they hold the whole
+    globe.  Each site only needs ``k`` more cities than its own members provide.
     """
     spark = cities.sparkSession
     st = sites(cities, k + 1).checkpoint()
@@ -117,23 +125,20 @@ def nearest_cities(cities: DataFrame, k: int = 3) -> DataFrame:
     pending = st.filter(F.col("need") > 0).select("site_lat", "site_lon", "need")
     found = []
     while not pending.isEmpty():
-        targets = st.select(_cell(F.col("site_lat"), size).alias("tci"), _cell(F.col("site_lon"), size).alias("tcj"),
+        targets = st.select(_cube("site_lat", "site_lon", size).alias("cube"),
                             F.col("site_lat").alias("t_lat"), F.col("site_lon").alias("t_lon"),
                             F.col("n").alias("t_n"), F.col("ids").alias("t_ids"))
-        probes = (pending.withColumn("ci", _cell(F.col("site_lat"), size)).withColumn("cj", _cell(F.col("site_lon"), size))
-                  .withColumn("di", F.explode(F.sequence(F.lit(-1), F.lit(1))))
-                  .withColumn("dj", F.explode(F.sequence(F.lit(-1), F.lit(1))))
-                  .withColumn("tci", F.col("ci") + F.col("di")).withColumn("tcj", F.col("cj") + F.col("dj")))
-        cand = (probes.join(targets, ["tci", "tcj"])
+        probes = (pending.withColumn("own", _cube("site_lat", "site_lon", size))
+                  .withColumn("cube", F.explode(_cubes_around("own"))).drop("own"))
+        cand = (probes.join(targets, "cube")
                 .filter((F.col("t_lat") != F.col("site_lat")) | (F.col("t_lon") != F.col("site_lon")))
                 .withColumn("d", haversine_km(F.col("site_lat"), F.col("site_lon"), F.col("t_lat"), F.col("t_lon"))))
         w = Window.partitionBy("site_lat", "site_lon").orderBy("d").rangeBetween(Window.unboundedPreceding, 0)
         cand = cand.withColumn("cum", F.sum(F.least(F.col("t_n"), F.lit(k))).over(w))
-        bound = _outside_bound_km(F.col("site_lat"), F.col("site_lon"), F.col("ci"), F.col("cj"), 1, size)
-        per_site = cand.groupBy("site_lat", "site_lon", "ci", "cj").agg(
+        per_site = cand.groupBy("site_lat", "site_lon").agg(
             F.min(F.when(F.col("cum") >= F.col("need"), F.col("d"))).alias("dmax"))
-        status = (pending.withColumn("ci", _cell(F.col("site_lat"), size)).withColumn("cj", _cell(F.col("site_lon"), size))
-                  .join(per_site, ["site_lat", "site_lon", "ci", "cj"], "left").withColumn("bound", bound))
+        status = (pending.join(per_site, ["site_lat", "site_lon"], "left")
+                  .withColumn("bound", _outside_bound_km(F.col("site_lat"), F.col("site_lon"), size)))
         status = status.withColumn(
             "ok", (F.col("bound") == F.lit(float("inf"))) | (F.col("dmax").isNotNull() & (F.col("dmax") <= F.col("bound")))).checkpoint()
         done = status.filter("ok").select("site_lat", "site_lon", "dmax")
@@ -210,23 +215,15 @@ def proximity_components(cities: DataFrame, link_km: float = 2.0) -> DataFrame:
     """Clusters of cities linked by great-circle distances of at most ``link_km``, transitively:
     ``(city_id, component_id, component_size)`` with the smallest member id as component id.
 
-    Sites (distinct coordinates) are linked through a grid whose cells are at least
-    ``link_km`` tall and, per site, enough cells wide at its latitude.  Components come from
-    :func:`min_label_components`.
+    Sites (distinct coordinates) at most ``link_km`` apart lie in the same or touching cubes of that
+    size.  Components come from :func:`min_label_components`.
     """
     st = cities.groupBy("latitude", "longitude").agg(F.min("city_id").alias("label0"), F.count(F.lit(1)).alias("n"))
     st = st.withColumn("node", F.col("label0")).checkpoint()
-    size = link_km / (math.pi * EARTH_RADIUS_KM / 180.0) * 1.0001
-    ci, cj = _cell(F.col("latitude"), size), _cell(F.col("longitude"), size)
-    cos_edge = F.cos(F.radians(F.least(F.lit(89.9), F.abs(F.col("latitude")) + F.lit(size))))
-    span = F.least(F.lit(int(360 / size) + 1), F.ceil(F.lit(1.0) / F.greatest(cos_edge, F.lit(1e-6)))).cast("int")
-    cells = st.select("node", "latitude", "longitude", ci.alias("ci"), cj.alias("cj"))
-    probes = (st.select("node", "latitude", "longitude", ci.alias("pci"), cj.alias("pcj"), span.alias("span"))
-              .withColumn("di", F.explode(F.sequence(F.lit(-1), F.lit(1))))
-              .withColumn("dj", F.explode(F.sequence(-F.col("span"), F.col("span"))))
-              .select(F.col("node").alias("a"), F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"),
-                      (F.col("pci") + F.col("di")).alias("ci"), (F.col("pcj") + F.col("dj")).alias("cj")))
-    pairs = probes.join(cells, ["ci", "cj"]).filter(F.col("a") < F.col("node"))
+    cells = st.select("node", "latitude", "longitude", _cube("latitude", "longitude", link_km * 1.0001).alias("cube"))
+    probes = cells.select(F.col("node").alias("a"), F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"),
+                          F.explode(_cubes_around("cube")).alias("cube"))
+    pairs = probes.join(cells, "cube").filter(F.col("a") < F.col("node"))
     edges = pairs.filter(haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("latitude"), F.col("longitude")) <= link_km) \
         .select("a", F.col("node").alias("b"))
     labels = min_label_components(st.select("node"), edges)

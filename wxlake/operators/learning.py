@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from wxlake.functions import kelvin_to_fahrenheit
 from wxlake.operators.analytics import daily_means_by_city_id
-from wxlake.operators.joins import bounded_broadcast
 
 CLIMATE_FEATURES = ("temp_f", "humidity", "wind_speed", "cloud_coverage")
 
@@ -32,13 +31,13 @@ CLIMATE_FEATURES = ("temp_f", "humidity", "wind_speed", "cloud_coverage")
 def city_climate_features(observations: DataFrame, cities: DataFrame, min_rows: int = 24) -> DataFrame:
     """Per dimension city with at least ``min_rows`` complete readings: ``n_rows`` and the
     standardised means ``z0..z3`` of temperature (F), humidity, wind and cloud cover."""
-    known = observations.join(bounded_broadcast(cities.select("city_id")), "city_id", "left_semi")
-    df = known.withColumn("temp_f", kelvin_to_fahrenheit("temp"))
+    df = observations.withColumn("temp_f", kelvin_to_fahrenheit("temp"))
     complete = df.filter(F.col("temp_f").isNotNull() & F.col("humidity").isNotNull()
                          & F.col("wind_speed").isNotNull() & F.col("cloud_coverage").isNotNull())
     per_city = complete.groupBy("city_id").agg(
         F.count(F.lit(1)).alias("n_rows"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(CLIMATE_FEATURES)])
-    per_city = per_city.filter(F.col("n_rows") >= min_rows).checkpoint()
+    per_city = (per_city.filter(F.col("n_rows") >= min_rows)
+                .join(cities.select("city_id"), "city_id", "left_semi").checkpoint())
     stats = per_city.agg(*[F.avg(f"m{i}").alias(f"mu{i}") for i in range(4)],
                          *[F.stddev_pop(f"m{i}").alias(f"sd{i}") for i in range(4)]).first()
     cols = []
@@ -81,11 +80,11 @@ def city_climate_clusters(features: DataFrame, k: int = 5, seed: int = 7) -> Dat
     while True:
         rows = assigned.groupBy("cluster").agg(*[F.avg(f"z{i}").alias(f"c{i}") for i in range(4)]).collect()
         by_id = {r["cluster"]: [r[f"c{i}"] for i in range(4)] for r in rows}
-        if len(by_id) < k:
-            # An emptied cluster restarts at the city farthest from its own centroid.
-            far = assigned.withColumn("_d", _sq_dist_by(by_id)).orderBy(F.desc("_d"), "city_id").first()
-            missing = [j for j in range(k) if j not in by_id][0]
-            by_id[missing] = [far[f"z{i}"] for i in range(4)]
+        missing = [j for j in range(k) if j not in by_id]
+        if missing:
+            # Emptied clusters restart at the cities farthest from their own centroids.
+            far = assigned.withColumn("_d", _sq_dist_by(by_id)).orderBy(F.desc("_d"), "city_id").limit(len(missing)).collect()
+            by_id.update({j: [row[f"z{i}"] for i in range(4)] for j, row in zip(missing, far)})
         centers = [by_id[j] for j in range(k)]
         nxt = assigned.withColumn("_new", _nearest(centers))
         changed = nxt.filter(F.col("_new") != F.col("cluster")).limit(1).count()
@@ -188,8 +187,8 @@ def next_day_forecast(observations: DataFrame, cities: DataFrame, cutoff: dt.dat
                       model_path: str | None = None) -> DataFrame:
     """Predict each city's daily mean for days in ``[first, last]`` whose previous day has a
     mean: ``(city_id, day, predicted, actual)``.  The fitted model is saved to ``model_path``."""
-    known = observations.join(bounded_broadcast(cities.select("city_id")), "city_id", "left_semi")
-    frame = forecast_frame(daily_means_by_city_id(known)).checkpoint()
+    daily = daily_means_by_city_id(observations).join(cities.select("city_id"), "city_id", "left_semi")
+    frame = forecast_frame(daily).checkpoint()
     forecaster = fit_next_day_forecast(frame, cutoff)
     if model_path:
         forecaster.save(model_path, observations.sparkSession)

@@ -9,7 +9,7 @@ Means are exact decimal sums divided by counts (see ``wxlake.functions.aggregate
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxlake.functions import classify_alert, exact_sum, truncate_to_day
@@ -434,3 +434,12 @@ SELECT city_name, CAST(date_trunc('week', d) AS DATE) AS week_start, CAST(COUNT(
        MIN(CAST(s AS DOUBLE) / n) AS min_daily_mean_f, MAX(CAST(s AS DOUBLE) / n) AS max_daily_mean_f
 FROM d GROUP BY 1, 2
 """
+
+
+def daily_pressure_change(correlation: DataFrame) -> DataFrame:
+    """Each day's mean pressure and its change from the city's previous day that has one."""
+    before = Window.partitionBy("city_name").orderBy("day")
+    rows = correlation.filter(F.col("avg_pressure").isNotNull())
+    return (rows.withColumn("previous_day", F.lag("day").over(before))
+            .withColumn("pressure_change", F.col("avg_pressure") - F.lag("avg_pressure").over(before))
+            .select("city_name", "day", "avg_pressure", "previous_day", "pressure_change"))

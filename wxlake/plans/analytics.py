@@ -9,6 +9,8 @@ from wxlake.operators import analytics as A
 from wxlake.operators import marts as M
 from wxlake.operators.enrich import enrich_history
 from wxlake.plans.daily_marts import daily_stats_of
+from wxlake.session import checkpoint_root
+from wxlake.sources.payloads import parse_current
 from wxlake.sources.tables import Warehouse
 
 
@@ -218,7 +220,7 @@ STALE_CITY_REPORT_SQL = """
 WITH ref AS (SELECT MAX(date_time) AS r FROM weather_obs),
 l AS (SELECT city_id, MAX(date_time) AS last_reading FROM weather_obs GROUP BY 1)
 SELECT c.city_id, c.name, l.last_reading,
-       CAST(FLOOR(date_diff('second', l.last_reading, ref.r) / 86400) AS INT) AS days_silent
+       CAST((epoch_us(ref.r) - epoch_us(l.last_reading)) // 86400000000 AS INT) AS days_silent
 FROM city_dim c LEFT JOIN l ON c.city_id = l.city_id CROSS JOIN ref
 WHERE l.last_reading IS NULL OR l.last_reading < ref.r - INTERVAL 30 DAY
 """
@@ -287,3 +289,10 @@ SELECT cell_lat, cell_lon, day, COUNT(*) AS readings, COUNT(DISTINCT city_id) AS
        {_MEAN('tf')} AS avg_temp_f
 FROM t GROUP BY 1, 2, 3
 """
+
+
+def realtime_poll_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    checkpoint_root(spark)
+    polls = parse_current(wh.current_payloads.dropDuplicates(["poll_id"])).filter("date_time IS NOT NULL")
+    return A.realtime_poll_gaps(polls, wh.cities)

@@ -11,7 +11,9 @@ from wxlake.functions.alerts import LITERAL_CONSISTENCY_RULES
 from wxlake.operators import marts as M
 from wxlake.operators import quality as Q
 from wxlake.operators.enrich import enrich_history, enrich_realtime, hourly_alert_labels, publish_view
+from wxlake.session import new_run_dir
 from wxlake.sources.tables import Warehouse
+from wxlake.storage import VersionedTable
 
 
 def enriched_history_of(spark: SparkSession, root: str) -> DataFrame:
@@ -24,8 +26,8 @@ def daily_stats_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_history_job(spark: SparkSession, root: str) -> DataFrame:
-    """The enriched history, published as the session view ``openweather_join``."""
-    return publish_view(enriched_history_of(spark, root), "openweather_join")
+    """The enriched history, published as the session view ``history_weather_join``."""
+    return publish_view(enriched_history_of(spark, root), "history_weather_join")
 
 
 def enrich_realtime_job(spark: SparkSession, root: str) -> DataFrame:
@@ -38,28 +40,45 @@ def hourly_alert_labels_job(spark: SparkSession, root: str) -> DataFrame:
     return hourly_alert_labels(enriched_history_of(spark, root))
 
 
+def rebuild_mart(spark: SparkSession, observations: DataFrame, cities: DataFrame, model: str, target: str) -> DataFrame:
+    """Replace the mart stored under ``target`` in full and return what was stored."""
+    table = VersionedTable(spark, target)
+    table.write(M.mart_from_daily(M.daily_city_stats(enrich_history(observations, cities)), model))
+    stored = table.read()
+    return stored.orderBy("day") if model == "cloud_coverage_over_time" else stored
+
+
+def _rebuild(spark: SparkSession, root: str, model: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return rebuild_mart(spark, wh.observations, wh.cities, model, f"{new_run_dir(spark, 'marts')}/{model}")
+
+
 def temp_trends_by_city_job(spark: SparkSession, root: str) -> DataFrame:
-    return M.temp_trends_by_city(daily_stats_of(spark, root))
+    return _rebuild(spark, root, "temp_trends_by_city")
 
 
 def humidity_vs_temp_job(spark: SparkSession, root: str) -> DataFrame:
-    return M.humidity_vs_temp(daily_stats_of(spark, root))
+    return _rebuild(spark, root, "humidity_vs_temp")
 
 
 def wind_speed_analysis_job(spark: SparkSession, root: str) -> DataFrame:
-    return M.wind_speed_analysis(daily_stats_of(spark, root))
+    return _rebuild(spark, root, "wind_speed_analysis")
 
 
 def cloud_coverage_over_time_job(spark: SparkSession, root: str) -> DataFrame:
-    return M.cloud_coverage_over_time(daily_stats_of(spark, root))
+    return _rebuild(spark, root, "cloud_coverage_over_time")
 
 
 def correlation_means_job(spark: SparkSession, root: str) -> DataFrame:
-    return M.correlation_means(daily_stats_of(spark, root))
+    return _rebuild(spark, root, "correlation")
 
 
 def extreme_weather_events_job(spark: SparkSession, root: str) -> DataFrame:
-    return M.extreme_weather_events(daily_stats_of(spark, root))
+    return _rebuild(spark, root, "extreme_weather_events")
+
+
+def daily_pressure_change_job(spark: SparkSession, root: str) -> DataFrame:
+    return M.daily_pressure_change(M.correlation_means(daily_stats_of(spark, root)))
 
 
 def combined_daily_marts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -72,11 +91,11 @@ def check_not_null_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_valid_temp_job(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_valid_temp(extreme_weather_events_job(spark, root))
+    return Q.check_valid_temp(M.extreme_weather_events(daily_stats_of(spark, root)))
 
 
 def check_alert_consistency_job(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_alert_consistency(extreme_weather_events_job(spark, root), LITERAL_CONSISTENCY_RULES)
+    return Q.check_alert_consistency(M.extreme_weather_events(daily_stats_of(spark, root)), LITERAL_CONSISTENCY_RULES)
 
 
 def daily_feels_like_gap_job(spark: SparkSession, root: str) -> DataFrame:

@@ -15,10 +15,11 @@ from wxlake.operators import marts as M
 from wxlake.operators.enrich import enrich_history
 from wxlake.operators.ingest import prepare_history_batch
 from wxlake.schemas import CITY_DIM, OBSERVATIONS
-from wxlake.session import new_run_dir
+from wxlake.session import checkpoint_root, new_run_dir
 from wxlake.sources.city_list import city_dimension_from_lines, parse_city_lines, quarantined_lines
+from wxlake.sources.payloads import parse_current
 from wxlake.sources.tables import Warehouse
-from wxlake.storage import DAY_PARTITION, VersionedTable, append, read_appended, with_day_partition
+from wxlake.storage import DAY_PARTITION, VersionedTable, append, append_observations, with_day_partition
 
 #: The catch-up range of the daily history load (inclusive UTC days).
 CATCH_UP_FIRST = dt.date(2024, 9, 1)
@@ -31,7 +32,7 @@ def load_city_dimension(spark: SparkSession, city_file: DataFrame, dimension_pat
     parsed = parse_city_lines(city_file)
     quarantined_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
     table = VersionedTable(spark, dimension_path)
-    table.write(city_dimension_from_lines(parsed).repartition(1))
+    table.write(city_dimension_from_lines(parsed))
     return table.read(CITY_DIM)
 
 
@@ -53,8 +54,31 @@ def daily_history_load(spark: SparkSession, payloads: DataFrame, facts: DataFram
     batch = prepare_history_batch(payloads, facts)
     batch.rejected_responses.write.mode("append").parquet(f"{rejects_root}/rejected_responses")
     batch.rejected_records.write.mode("append").parquet(f"{rejects_root}/rejected_records")
-    append(with_day_partition(batch.rows), target, sort_within=["city_id", "date_time"])
-    return read_appended(spark, target, OBSERVATIONS)
+    rows = batch.rows.checkpoint()  # the facts may be the target, which the append changes
+    append(with_day_partition(rows), target, sort_within=["city_id", "date_time"])
+    return rows.select(*OBSERVATIONS.names)
+
+
+def hourly_current_batch_load(spark: SparkSession, payloads: DataFrame, realtime: DataFrame, target: str,
+                              rejects: str) -> DataFrame:
+    """Append one batch of landed current conditions to ``target`` and return the appended rows.
+
+    Each poll counts once.  Polls without a reading time go to ``rejects``; readings whose city and
+    time ``realtime`` already has are skipped, so running the load again adds nothing.
+    """
+    checkpoint_root(spark)
+    polls = parse_current(payloads.dropDuplicates(["poll_id"]))
+    polls.filter("date_time IS NULL").select("poll_id", "city_id", "landed_at").write.mode("append").parquet(rejects)
+    held = realtime.select("city_id", "date_time").distinct()
+    rows = (polls.filter("date_time IS NOT NULL").join(held, ["city_id", "date_time"], "left_anti")
+            .select(*OBSERVATIONS.names).checkpoint())
+    append_observations(rows, target)
+    return rows
+
+
+def hourly_current_batch_load_job(spark: SparkSession, root: str) -> DataFrame:
+    wh, run = Warehouse(spark, root), new_run_dir(spark, "hourly_current_batch_load")
+    return hourly_current_batch_load(spark, wh.current_payloads, wh.realtime, f"{run}/realtime", f"{run}/rejected_polls")
 
 
 def daily_history_load_job(spark: SparkSession, root: str) -> DataFrame:

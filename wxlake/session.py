@@ -41,12 +41,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory).  When neither is
-    set, a new local folder is created and registered, which is only suitable for single-machine
-    runs such as tests.
+    set, a new local folder is created and registered on a local master; a cluster must set one.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="wxlake-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():

@@ -17,7 +17,7 @@ from wxlake.operators.joins import bounded_broadcast
 #: Lines per numbering block.
 ID_BLOCK_LINES = 1_000_000
 
-_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_city_lines(city_file: DataFrame, header_lines: int = 1) -> DataFrame:
