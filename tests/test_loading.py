@@ -171,8 +171,7 @@ def test_history_load_twice_and_rejects(spark, scratch):
     assert rej == {2: "empty", 3: "error", 4: "no_body"}
     rec_rej = sorted(r.reason for r in spark.read.parquet(f"{scratch}/rej/rejected_records").collect())
     assert rec_rej == ["empty_weather", "fractional_humidity", "missing_wind_speed"]
-    summary = audits.rejected_record_summary(spark.read.parquet(f"{scratch}/rej/rejected_responses"),
-                                             spark.read.parquet(f"{scratch}/rej/rejected_records"))
+    summary = audits.rejected_record_summary(audits.rejected_items(payloads))
     day = dt.date(2024, 4, 5)
     assert sorted(tuple(r) for r in summary.collect()) == [
         (day, "record", "empty_weather", 1, 1), (day, "record", "fractional_humidity", 1, 1),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxlake.functions import (classify_alert, exact_mean, exact_sum, kelvin_to_fahrenheit, month_start,
-                              truncate_to_day, utc_date)
+                              truncate_to_day, utc_date, nan_to_null)
 from wxlake.functions.alerts import ALERT_LABELS
 from wxlake.functions.time import epoch_micros, epoch_seconds, from_epoch_seconds, is_on_the_hour, truncate_to_hour
 from wxlake.operators.joins import bounded_broadcast
@@ -377,3 +377,24 @@ def realtime_poll_gaps(polls: DataFrame, cities: DataFrame) -> DataFrame:
     return (gaps.groupBy("city_id").agg(F.sum("size").alias("missing_hours"), longest.alias("longest"))
             .select("city_id", "missing_hours", F.col("longest.size").alias("longest_gap_hours"),
                     F.when(F.col("longest.size") > 0, from_epoch_seconds(-F.col("longest.start") * 3600)).alias("longest_gap_start")))
+
+
+def unified_hourly_series(history: DataFrame, realtime: DataFrame) -> DataFrame:
+    """One row per city and clock hour with a temperature: means of the history readings where there are any,
+    else of the realtime ones.  Both sources are summed in one pass, so the rows are shuffled once, already
+    reduced."""
+    def tagged(df: DataFrame, source: str) -> DataFrame:
+        return df.select("city_id", truncate_to_hour("date_time").alias("hour"), F.lit(source).alias("source"),
+                         kelvin_to_fahrenheit("temp").alias("temp"), "humidity", "pressure", nan_to_null("wind_speed").alias("wind_speed"))
+
+    readings = tagged(history, "history").unionByName(tagged(realtime, "realtime")).filter("hour IS NOT NULL AND temp IS NOT NULL")
+    names = {"temp": "temp_fahrenheit", "humidity": "avg_humidity", "pressure": "avg_pressure", "wind_speed": "avg_wind_speed"}
+
+    def summary(source: str):
+        of_source = F.col("source") == source
+        means = (exact_mean(F.when(of_source, F.col(c))).alias(name) for c, name in names.items())
+        return F.struct(F.lit(source).alias("source"), F.count_if(of_source).alias("readings"), *means)
+
+    both = readings.groupBy("city_id", "hour").agg(summary("history").alias("h"), summary("realtime").alias("r"))
+    return (both.withColumn("s", F.when(F.col("h.readings") > 0, F.col("h")).otherwise(F.col("r")))
+            .select("city_id", "hour", "s.source", "s.readings", *(f"s.{name}" for name in names.values())))

@@ -79,18 +79,18 @@ def _place(lat: Column | str, lon: Column | str) -> list[Column]:
     return [r * F.cos(la) * F.cos(lo), r * F.cos(la) * F.sin(lo), r * F.sin(la)]
 
 
-def _cube(lat: Column | str, lon: Column | str, size: float) -> Column:
+def cube_of(lat: Column | str, lon: Column | str, size: float) -> Column:
     """The cube of ``size`` km that a point lies in."""
     return F.struct(*(F.floor(x / F.lit(size)).cast("long").alias(n) for x, n in zip(_place(lat, lon), "xyz")))
 
 
-def _cubes_around(cube: str) -> Column:
+def cubes_around(cube: str) -> Column:
     """The cube and the 26 that touch it."""
     steps = [(x, y, z) for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)]
     return F.array(*(F.struct(*((F.col(f"{cube}.{n}") + d).alias(n) for n, d in zip("xyz", step))) for step in steps))
 
 
-def _grid_size(site_df: DataFrame, per_cell: float = 8.0) -> float:
+def grid_size(site_df: DataFrame, per_cell: float = 8.0) -> float:
     """Cube size (km) giving about ``per_cell`` sites per occupied cube over the bounding box."""
     s = site_df.agg(F.count(F.lit(1)).alias("n"), F.min("site_lat").alias("a"), F.max("site_lat").alias("b"),
                     F.min("site_lon").alias("c"), F.max("site_lon").alias("d")).first()
@@ -100,7 +100,7 @@ def _grid_size(site_df: DataFrame, per_cell: float = 8.0) -> float:
     return 111.0 * math.sqrt(area * per_cell / s["n"])
 
 
-def _outside_bound_km(lat: Column, lon: Column, size: float) -> Column:
+def outside_bound_km(lat: Column, lon: Column, size: float) -> Column:
     """Lower bound on the distance from a point to any point outside the cubes around its own."""
     if size > EARTH_RADIUS_KM:
         return F.lit(float("inf"))
@@ -120,16 +120,16 @@ def nearest_cities(cities: DataFrame, k: int = 3) -> DataFrame:
     """
     spark = cities.sparkSession
     st = sites(cities, k + 1).checkpoint()
-    size = _grid_size(st)
+    size = grid_size(st)
     st = st.withColumn("need", F.greatest(F.lit(0), F.lit(k) - (F.col("n") - 1)))
     pending = st.filter(F.col("need") > 0).select("site_lat", "site_lon", "need")
     found = []
     while not pending.isEmpty():
-        targets = st.select(_cube("site_lat", "site_lon", size).alias("cube"),
+        targets = st.select(cube_of("site_lat", "site_lon", size).alias("cube"),
                             F.col("site_lat").alias("t_lat"), F.col("site_lon").alias("t_lon"),
                             F.col("n").alias("t_n"), F.col("ids").alias("t_ids"))
-        probes = (pending.withColumn("own", _cube("site_lat", "site_lon", size))
-                  .withColumn("cube", F.explode(_cubes_around("own"))).drop("own"))
+        probes = (pending.withColumn("own", cube_of("site_lat", "site_lon", size))
+                  .withColumn("cube", F.explode(cubes_around("own"))).drop("own"))
         cand = (probes.join(targets, "cube")
                 .filter((F.col("t_lat") != F.col("site_lat")) | (F.col("t_lon") != F.col("site_lon")))
                 .withColumn("d", haversine_km(F.col("site_lat"), F.col("site_lon"), F.col("t_lat"), F.col("t_lon"))))
@@ -138,7 +138,7 @@ def nearest_cities(cities: DataFrame, k: int = 3) -> DataFrame:
         per_site = cand.groupBy("site_lat", "site_lon").agg(
             F.min(F.when(F.col("cum") >= F.col("need"), F.col("d"))).alias("dmax"))
         status = (pending.join(per_site, ["site_lat", "site_lon"], "left")
-                  .withColumn("bound", _outside_bound_km(F.col("site_lat"), F.col("site_lon"), size)))
+                  .withColumn("bound", outside_bound_km(F.col("site_lat"), F.col("site_lon"), size)))
         status = status.withColumn(
             "ok", (F.col("bound") == F.lit(float("inf"))) | (F.col("dmax").isNotNull() & (F.col("dmax") <= F.col("bound")))).checkpoint()
         done = status.filter("ok").select("site_lat", "site_lon", "dmax")
@@ -220,9 +220,9 @@ def proximity_components(cities: DataFrame, link_km: float = 2.0) -> DataFrame:
     """
     st = cities.groupBy("latitude", "longitude").agg(F.min("city_id").alias("label0"), F.count(F.lit(1)).alias("n"))
     st = st.withColumn("node", F.col("label0")).checkpoint()
-    cells = st.select("node", "latitude", "longitude", _cube("latitude", "longitude", link_km * 1.0001).alias("cube"))
+    cells = st.select("node", "latitude", "longitude", cube_of("latitude", "longitude", link_km * 1.0001).alias("cube"))
     probes = cells.select(F.col("node").alias("a"), F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"),
-                          F.explode(_cubes_around("cube")).alias("cube"))
+                          F.explode(cubes_around("cube")).alias("cube"))
     pairs = probes.join(cells, "cube").filter(F.col("a") < F.col("node"))
     edges = pairs.filter(haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("latitude"), F.col("longitude")) <= link_km) \
         .select("a", F.col("node").alias("b"))

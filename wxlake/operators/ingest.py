@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxlake.operators.joins import bounded_broadcast
-from wxlake.sources.payloads import flatten_history, history_records, split_history_responses
+from wxlake.schemas import OBSERVATION_COLUMNS
+from wxlake.sources.payloads import flatten_history, history_records, parse_current, split_history_responses
 
 
 @dataclass
@@ -39,20 +40,26 @@ def skip_existing(batch: DataFrame, facts: DataFrame) -> DataFrame:
     return batch.join(existing_keys(facts, batch), ["city_id", "date_time"], "left_anti")
 
 
-def prepare_history_batch(payloads: DataFrame, facts: DataFrame, skip_loaded: bool = True,
-                          materialize: bool = True) -> HistoryBatch:
+def prepare_history_batch(payloads: DataFrame, facts: DataFrame, keep: tuple[str, ...] = ()) -> HistoryBatch:
     """Each request once; unusable responses and records rejected with a reason; readings
-    already loaded skipped.
+    already loaded skipped.  ``keep`` names columns of the request to keep on its rows.
 
-    With ``materialize`` the de-duplicated, parsed and classified responses are checkpointed
+    The de-duplicated, parsed and classified responses are checkpointed
     once (to the cluster's checkpoint folder), so the appended rows, both reject tables and the
     writer's range sampling all read them instead of shuffling and parsing every body again.
     """
-    usable, rejected_responses = split_history_responses(payloads, materialize=materialize)
-    rows, rejected_records = flatten_history(history_records(usable))
-    if skip_loaded:
-        rows = skip_existing(rows, facts)
-    return HistoryBatch(rows, rejected_responses, rejected_records)
+    usable, rejected_responses = split_history_responses(payloads, materialize=True)
+    rows, rejected_records = flatten_history(history_records(usable), keep)
+    return HistoryBatch(skip_existing(rows, facts), rejected_responses, rejected_records)
+
+
+def prepare_current_batch(payloads: DataFrame, realtime: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(readings, rejected polls)`` of landed current conditions: each poll once, without the readings whose
+    city and time ``realtime`` already has."""
+    polls = parse_current(payloads.dropDuplicates(["poll_id"]))
+    held = realtime.select("city_id", "date_time").distinct()
+    rows = polls.filter("date_time IS NOT NULL").join(held, ["city_id", "date_time"], "left_anti").select(*OBSERVATION_COLUMNS)
+    return rows, polls.filter("date_time IS NULL").select("poll_id", "city_id", "landed_at")
 
 
 def split_empty_responses(payloads: DataFrame, on_empty: str = "reject") -> tuple[DataFrame, DataFrame]:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wxlake.functions import format_timestamp, scd_hash, snapshot_key
+from wxlake.functions import format_timestamp, nan_to_null, scd_hash, snapshot_key
 from wxlake.functions.time import epoch_micros, ntz_literal
 
 SCD_COLUMNS = ("scd_id", "updated_at", "valid_from", "valid_to")
@@ -191,5 +191,12 @@ def snapshot_integrity_problems(history: DataFrame) -> DataFrame:
     return df.select("scd_id", "city_name", "day", F.explode(problems).alias("problem"))
 
 
-def format_key_day(col: str = "day") -> Column:
-    return format_timestamp(col)
+def snapshot_revisions(history: DataFrame, mart: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Open versions whose stored mean differs from the mart's by more than ``tolerance`` degrees, or where only
+    one of the two is known.  A merge compares days, not means, so these versions are never replaced."""
+    stored = history.filter("valid_to IS NULL").select("scd_id", "city_name", "day", nan_to_null("avg_temp_fahrenheit").alias("stored_mean"))
+    current = mart.select("city_name", "day", nan_to_null("avg_temp_fahrenheit").alias("current_mean"))
+    both = stored.join(current, ["city_name", "day"]).withColumn("difference", F.col("current_mean") - F.col("stored_mean"))
+    one_sided = F.col("stored_mean").isNull() != F.col("current_mean").isNull()
+    return (both.filter((F.abs("difference") > tolerance) | one_sided)
+            .select("scd_id", "city_name", "day", "stored_mean", "current_mean", "difference"))

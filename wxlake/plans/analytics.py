@@ -8,12 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from wxlake.operators import analytics as A
 from wxlake.operators import marts as M
 from wxlake.operators.enrich import enrich_history
+from wxlake.operators.ingest import prepare_current_batch
 from wxlake.plans.daily_marts import daily_stats_of
+from wxlake.plans.realtime import HOURLY_CURRENT_STREAM_LOAD_SQL
 from wxlake.session import checkpoint_root
 from wxlake.sources.payloads import parse_current
 from wxlake.sources.tables import Warehouse
 
 
+def unified_hourly_series_job(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    newly_landed, _ = prepare_current_batch(wh.current_payloads, wh.realtime)
+    return A.unified_hourly_series(wh.observations, wh.realtime.unionByName(newly_landed))
+
+
 def hourly_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     return A.hourly_coverage(Warehouse(spark, root).observations)
 
@@ -296,3 +304,16 @@ def realtime_poll_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_root(spark)
     polls = parse_current(wh.current_payloads.dropDuplicates(["poll_id"])).filter("date_time IS NOT NULL")
     return A.realtime_poll_gaps(polls, wh.cities)
+
+UNIFIED_HOURLY_SERIES_SQL = f"""
+WITH polled AS ({HOURLY_CURRENT_STREAM_LOAD_SQL}),
+r AS (SELECT 'history' AS source, * FROM weather_obs UNION ALL SELECT 'realtime', * FROM realtime_obs
+      UNION ALL SELECT 'realtime', * FROM polled p
+      WHERE NOT EXISTS (SELECT 1 FROM realtime_obs o WHERE o.city_id = p.city_id AND o.date_time = p.date_time)),
+h AS (SELECT city_id, date_trunc('hour', date_time) AS hour, source, CAST((temp - 273.15) * 9 / 5 + 32 AS DECIMAL(18,6)) AS f,
+             humidity, pressure, CASE WHEN NOT isnan(wind_speed) THEN CAST(wind_speed AS DECIMAL(18,6)) END AS wind
+      FROM r WHERE date_time IS NOT NULL AND NOT isnan(temp))
+SELECT city_id, hour, source, COUNT(*) AS readings, CAST(SUM(f) AS DOUBLE) / COUNT(f) AS temp_fahrenheit, AVG(humidity) AS avg_humidity,
+       AVG(pressure) AS avg_pressure, CAST(SUM(wind) AS DOUBLE) / COUNT(wind) AS avg_wind_speed
+FROM h GROUP BY 1, 2, 3 QUALIFY ROW_NUMBER() OVER (PARTITION BY city_id, hour ORDER BY source) = 1
+"""

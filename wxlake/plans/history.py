@@ -82,6 +82,11 @@ def snapshot_latest_conditions_job(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
+def snapshot_revision_report_job(spark: SparkSession, root: str) -> DataFrame:
+    mart = M.mart_from_daily(daily_stats_of(spark, root), "temp_trends_by_city", sort=False)
+    return scd2.snapshot_revisions(Warehouse(spark, root).trend_history, mart)
+
+
 def snapshot_integrity_check_job(spark: SparkSession, root: str) -> DataFrame:
     return scd2.snapshot_integrity_problems(Warehouse(spark, root).trend_history)
 
@@ -100,22 +105,30 @@ def run_checks(marts: dict[str, DataFrame]) -> DataFrame:
                                          Q.check_alert_consistency(extreme))))
 
 
-def daily_mart_build(spark: SparkSession, observations: DataFrame, cities: DataFrame, target: str,
-                     run_ts, trend_history: DataFrame | None = None) -> DataFrame:
-    """Rebuild the six marts under ``target/marts``, run the 24 checks on what was written, and
-    take the six snapshots under ``target/snapshots`` only if every check passes.  The marts
-    stay published when a check fails.  Returns the check results (read back from storage).
+def rebuild_marts(observations: DataFrame, cities: DataFrame, target: str) -> dict[str, DataFrame]:
+    """Replace the six marts stored under ``target`` and return them as stored.
 
     The shared daily aggregate is checkpointed once (to the cluster's checkpoint folder), so
     the six mart writes do not recompute the join and shuffle, and lineage is cut.
     """
+    spark = observations.sparkSession
     checkpoint_root(spark)
     daily = M.daily_city_stats(enrich_history(observations, cities)).checkpoint()
     stored = {}
     for model in M.MART_NAMES:
-        table = VersionedTable(spark, f"{target}/marts/{model}")
+        table = VersionedTable(spark, f"{target}/{model}")
         table.write(M.mart_from_daily(daily, model))
         stored[model] = table.read()
+    return stored
+
+
+def daily_mart_build(spark: SparkSession, observations: DataFrame, cities: DataFrame, target: str,
+                     run_ts, trend_history: DataFrame | None = None) -> DataFrame:
+    """Rebuild the six marts under ``target/marts``, run the 24 checks on what was written, and
+    take the six snapshots under ``target/snapshots`` only if every check passes.  The marts
+    stay published when a check fails.  Returns the check results (read back from storage).
+    """
+    stored = rebuild_marts(observations, cities, f"{target}/marts")
     checks_path = f"{target}/checks"
     run_checks(stored).coalesce(1).write.mode("overwrite").parquet(checks_path)
     checks = spark.read.parquet(checks_path)
@@ -133,6 +146,16 @@ def daily_mart_build_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_mart_build(spark, wh.observations, wh.cities, run, TREND_SNAPSHOT_RUN_TS, wh.trend_history)
 
 
+SNAPSHOT_REVISION_REPORT_SQL = f"""
+WITH h AS (SELECT scd_id, city_name, day, CASE WHEN NOT isnan(avg_temp_fahrenheit) THEN avg_temp_fahrenheit END AS stored_mean
+           FROM trend_history WHERE valid_to IS NULL),
+m AS ({M.TEMP_TRENDS_BY_CITY_SQL})
+SELECT scd_id, h.city_name, h.day, stored_mean, avg_temp_fahrenheit AS current_mean, avg_temp_fahrenheit - stored_mean AS difference
+FROM h JOIN m ON h.city_name = m.city_name AND h.day = m.day
+WHERE abs(avg_temp_fahrenheit - stored_mean) > 0.01 OR (stored_mean IS NULL) <> (avg_temp_fahrenheit IS NULL)
+"""
+
+
 def _snapshot_sql(mart_sql: str) -> str:
     return f"""
 SELECT m.*, md5(m.city_name || '-' || strftime(m.day, '%Y-%m-%d %H:%M:%S') || '|' || strftime(m.day, '%Y-%m-%d %H:%M:%S')) AS scd_id,

@@ -13,13 +13,14 @@ from wxlake.functions import truncate_to_day
 from wxlake.operators import audits, backfill
 from wxlake.operators import marts as M
 from wxlake.operators.enrich import enrich_history
-from wxlake.operators.ingest import prepare_history_batch
+from wxlake.operators.ingest import prepare_current_batch, prepare_history_batch
 from wxlake.schemas import CITY_DIM, OBSERVATIONS
 from wxlake.session import checkpoint_root, new_run_dir
 from wxlake.sources.city_list import city_dimension_from_lines, parse_city_lines, quarantined_lines
-from wxlake.sources.payloads import parse_current
 from wxlake.sources.tables import Warehouse
-from wxlake.storage import DAY_PARTITION, VersionedTable, append, append_observations, with_day_partition
+from wxlake.storage import (
+    DAY_PARTITION, VersionedTable, append, append_observations, clustered_by_day, read_appended, with_day_partition,
+)
 
 #: The catch-up range of the daily history load (inclusive UTC days).
 CATCH_UP_FIRST = dt.date(2024, 9, 1)
@@ -48,15 +49,16 @@ def city_id_repoint_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_history_load(spark: SparkSession, payloads: DataFrame, facts: DataFrame, target: str,
-                       rejects_root: str) -> DataFrame:
+                       rejects_root: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Append usable, not-yet-loaded history readings to ``target`` (partitioned by day, one
-    job: all or nothing) and write both reject tables.  Returns the appended rows."""
-    batch = prepare_history_batch(payloads, facts)
+    job: all or nothing) and write both reject tables.  Returns the appended rows, with the columns
+    of their request named in ``keep``."""
+    batch = prepare_history_batch(payloads, facts, keep=keep)
     batch.rejected_responses.write.mode("append").parquet(f"{rejects_root}/rejected_responses")
     batch.rejected_records.write.mode("append").parquet(f"{rejects_root}/rejected_records")
     rows = batch.rows.checkpoint()  # the facts may be the target, which the append changes
-    append(with_day_partition(rows), target, sort_within=["city_id", "date_time"])
-    return rows.select(*OBSERVATIONS.names)
+    append(with_day_partition(rows.select(*OBSERVATIONS.names)), target, sort_within=["city_id", "date_time"])
+    return rows.select(*OBSERVATIONS.names, *keep)
 
 
 def hourly_current_batch_load(spark: SparkSession, payloads: DataFrame, realtime: DataFrame, target: str,
@@ -67,11 +69,9 @@ def hourly_current_batch_load(spark: SparkSession, payloads: DataFrame, realtime
     time ``realtime`` already has are skipped, so running the load again adds nothing.
     """
     checkpoint_root(spark)
-    polls = parse_current(payloads.dropDuplicates(["poll_id"]))
-    polls.filter("date_time IS NULL").select("poll_id", "city_id", "landed_at").write.mode("append").parquet(rejects)
-    held = realtime.select("city_id", "date_time").distinct()
-    rows = (polls.filter("date_time IS NOT NULL").join(held, ["city_id", "date_time"], "left_anti")
-            .select(*OBSERVATIONS.names).checkpoint())
+    rows, rejected = prepare_current_batch(payloads, realtime)
+    rejected.write.mode("append").parquet(rejects)
+    rows = rows.checkpoint()
     append_observations(rows, target)
     return rows
 
@@ -94,9 +94,7 @@ def api_error_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 def rejected_record_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Daily reject counts by reason for a load of the landed history responses."""
-    wh = Warehouse(spark, root)
-    batch = prepare_history_batch(wh.history_payloads, wh.observations, skip_loaded=False, materialize=False)
-    return audits.rejected_record_summary(batch.rejected_responses, batch.rejected_records)
+    return audits.rejected_record_summary(audits.rejected_items(Warehouse(spark, root).history_payloads))
 
 
 def history_payload_audit_job(spark: SparkSession, root: str) -> DataFrame:
@@ -144,34 +142,40 @@ def dedupe_fact_table_job(spark: SparkSession, root: str) -> DataFrame:
     return dedupe_fact_table(spark, Warehouse(spark, root).observations, f"{run}/weather_obs")
 
 
-def refresh_extreme_mart(spark: SparkSession, stored_mart: DataFrame, facts: DataFrame, batch: DataFrame,
-                         cities: DataFrame) -> DataFrame:
-    """The labelled daily mart after ``batch`` joins ``facts``: groups the batch touches are
-    recomputed from all their facts, others kept as stored.
+def store_by_day(mart: DataFrame, path: str) -> None:
+    """Write mart rows in one folder per day, replacing the days they hold and leaving the others alone."""
+    (clustered_by_day(with_day_partition(mart, "day"), DAY_PARTITION, ["city_name"])
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY_PARTITION).parquet(path))
+
+
+def refresh_extreme_mart(spark: SparkSession, mart_path: str, facts: DataFrame, batch: DataFrame, cities: DataFrame) -> None:
+    """Bring the labelled daily mart up to date after ``batch`` joined ``facts``.
 
-    Only facts of touched ``(city_name, day)`` groups are aggregated: the touched keys are
-    small and semi-join the enriched facts before the shuffle.
+    ``(city_name, day)`` groups that the batch touches are recomputed from all their facts.  Only days with
+    such a group are read and rewritten; their other groups stay as stored.
     """
-    new_enriched = enrich_history(batch, cities)
-    touched = new_enriched.select("city_name", truncate_to_day("date_time").alias("day")).distinct()
-    all_enriched = enrich_history(facts.unionByName(batch), cities).withColumn("day", truncate_to_day("date_time"))
-    touched_rows = all_enriched.join(touched, ["city_name", "day"], "left_semi").drop("day")
-    recomputed = M.mart_from_daily(M.daily_city_stats(touched_rows), "extreme_weather_events", sort=False)
-    kept = stored_mart.join(touched, ["city_name", "day"], "left_anti")
-    return kept.unionByName(recomputed)
+    touched = (batch.select("city_id", truncate_to_day("date_time").alias("day")).distinct()
+               .join(cities.select("city_id", F.col("name").alias("city_name")), "city_id")
+               .select("city_name", "day").distinct().checkpoint())
+    days = touched.select("day").distinct()
+    all_facts = facts.unionByName(batch).withColumn("day", truncate_to_day("date_time")).join(days, "day", "left_semi").drop("day")
+    recomputed = (M.mart_from_daily(M.daily_city_stats(enrich_history(all_facts, cities)), "extreme_weather_events", sort=False)
+                  .join(touched, ["city_name", "day"], "left_semi"))
+    stored = read_appended(spark, mart_path, recomputed.schema).join(days, "day", "left_semi").select(*recomputed.columns)
+    kept = stored.join(touched, ["city_name", "day"], "left_anti").select(*recomputed.columns)
+    store_by_day(kept.unionByName(recomputed).checkpoint(), mart_path)  # the write replaces files that it reads
 
 
 def daily_mart_incremental_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     """Store the mart, load the landed history, then upsert only the touched groups."""
     wh = Warehouse(spark, root)
     run = new_run_dir(spark, "daily_mart_incremental_refresh")
-    mart = VersionedTable(spark, f"{run}/extreme_weather_events")
-    mart.write(M.mart_from_daily(M.daily_city_stats(enrich_history(wh.observations, wh.cities)),
-                                 "extreme_weather_events"))
+    path = f"{run}/extreme_weather_events"
+    mart = M.mart_from_daily(M.daily_city_stats(enrich_history(wh.observations, wh.cities)), "extreme_weather_events", sort=False)
+    store_by_day(mart, path)
     appended = daily_history_load(spark, wh.history_payloads, wh.observations, f"{run}/weather_obs_appended", run)
-    mart.write(refresh_extreme_mart(spark, mart.read(), wh.observations, appended, wh.cities)
-               .orderBy("city_name", "day"))
-    return mart.read()
+    refresh_extreme_mart(spark, path, wh.observations, appended, wh.cities)
+    return read_appended(spark, path, mart.schema)
 
 
 _CITY_LINES_SQL = r"""

@@ -29,53 +29,68 @@ CURRENT_FILE_GLOB = "current_payloads.parquet"
 ADHOC_AS_OF = dt.datetime(2025, 9, 2, 6, 0, 0)
 
 
-def _stream(spark: SparkSession, root: str) -> DataFrame:
-    return R.stream_readings(spark, root, CURRENT_FILE_GLOB)
+def _run(stream: DataFrame, handler, work: str) -> None:
+    R.run_available(stream, handler, f"{work}/checkpoint").awaitTermination()
 
 
 def stream_current_load(spark: SparkSession, landing_dir: str, work: str, file_glob: str | None = None) -> DataFrame:
     """Run the realtime load over everything landed; returns the streamed realtime table."""
-    target, rejects = f"{work}/realtime_stream", f"{work}/realtime_rejects"
-    q = R.run_available(R.stream_readings(spark, landing_dir, file_glob),
-                        R.realtime_load_handler(target, rejects), f"{work}/checkpoint")
-    q.awaitTermination()
+    target = f"{work}/realtime_stream"
+    _run(R.stream_readings(spark, landing_dir, file_glob), R.realtime_load_handler(target, f"{work}/realtime_rejects"), work)
     return R.read_batches(spark, target, OBSERVATIONS)
 
 
-def hourly_current_stream_load_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_current_load(spark, root, new_run_dir(spark, "hourly_current_stream_load"), CURRENT_FILE_GLOB)
-
-
-def realtime_enriched_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    work = new_run_dir(spark, "realtime_enriched_stream")
+def stream_enriched(spark: SparkSession, landing_dir: str, cities_path: str, work: str, file_glob: str | None = None) -> DataFrame:
+    """Join everything landed to its cities; returns the enriched view, also published in the session."""
     target = f"{work}/realtime_enriched"
-    handler = R.enriched_handler(spark, R.dimension_reader(spark, table_path(root, "city_dim")), target)
-    R.run_available(_stream(spark, root), handler, f"{work}/checkpoint").awaitTermination()
+    handler = R.enriched_handler(spark, R.dimension_reader(spark, cities_path), target)
+    _run(R.stream_readings(spark, landing_dir, file_glob), handler, work)
     return R.publish_realtime_view(spark, target, ENRICHED)
 
 
-def streaming_hourly_city_means_job(spark: SparkSession, root: str) -> DataFrame:
-    work = new_run_dir(spark, "streaming_hourly_city_means")
+def stream_hourly_means(spark: SparkSession, landing_dir: str, work: str, file_glob: str | None = None) -> DataFrame:
+    """Add everything landed to the hourly sums; returns the means per city and clock hour."""
     target = f"{work}/hourly_partials"
-    R.run_available(_stream(spark, root), R.hourly_partials_handler(target), f"{work}/checkpoint").awaitTermination()
+    _run(R.stream_readings(spark, landing_dir, file_glob), R.hourly_partials_handler(target), work)
     return R.combine_hourly_partials(R.read_batches(spark, target, R.HOURLY_PARTIALS))
 
 
-def streaming_alert_feed_job(spark: SparkSession, root: str) -> DataFrame:
-    work = new_run_dir(spark, "streaming_alert_feed")
+def stream_alerts(spark: SparkSession, landing_dir: str, cities_path: str, work: str, file_glob: str | None = None) -> DataFrame:
+    """Label everything landed; returns the alert feed."""
     target = f"{work}/alerts"
-    handler = R.alert_handler(R.dimension_reader(spark, table_path(root, "city_dim")), target)
-    R.run_available(_stream(spark, root), handler, f"{work}/checkpoint").awaitTermination()
+    _run(R.stream_readings(spark, landing_dir, file_glob), R.alert_handler(R.dimension_reader(spark, cities_path), target), work)
     return R.read_batches(spark, target, R.ALERT_FEED)
 
 
-def streaming_latest_conditions_job(spark: SparkSession, root: str) -> DataFrame:
-    work = new_run_dir(spark, "streaming_latest_conditions")
+def stream_latest_conditions(spark: SparkSession, landing_dir: str, work: str, file_glob: str | None = None) -> DataFrame:
+    """Upsert everything landed into the latest-conditions table and return it.  A redelivered poll cannot
+    change a latest reading, so this stream remembers no poll ids."""
     table = VersionedTable(spark, f"{work}/latest_conditions")
-    R.run_available(_stream(spark, root), R.latest_conditions_handler(spark, table), f"{work}/checkpoint").awaitTermination()
+    polls = R.parsed_polls(R.landing_stream(spark, landing_dir, file_glob))
+    _run(polls, R.latest_conditions_handler(spark, table), work)
     return table.read()
 
 
+def hourly_current_stream_load_job(spark: SparkSession, root: str) -> DataFrame:
+    return stream_current_load(spark, root, new_run_dir(spark, "hourly_current_stream_load"), CURRENT_FILE_GLOB)
+
+
+def realtime_enriched_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    return stream_enriched(spark, root, table_path(root, "city_dim"), new_run_dir(spark, "realtime_enriched_stream"), CURRENT_FILE_GLOB)
+
+
+def streaming_hourly_city_means_job(spark: SparkSession, root: str) -> DataFrame:
+    return stream_hourly_means(spark, root, new_run_dir(spark, "streaming_hourly_city_means"), CURRENT_FILE_GLOB)
+
+
+def streaming_alert_feed_job(spark: SparkSession, root: str) -> DataFrame:
+    return stream_alerts(spark, root, table_path(root, "city_dim"), new_run_dir(spark, "streaming_alert_feed"), CURRENT_FILE_GLOB)
+
+
+def streaming_latest_conditions_job(spark: SparkSession, root: str) -> DataFrame:
+    return stream_latest_conditions(spark, root, new_run_dir(spark, "streaming_latest_conditions"), CURRENT_FILE_GLOB)
+
+
 def adhoc_city_sample(cities: DataFrame, payloads: DataFrame, as_of, n: int = 10) -> DataFrame:
     """Current conditions of the ``n`` cities with the smallest ids, from each one's latest
     landed poll (ties to the larger poll id); a city without polls gives NULL readings."""

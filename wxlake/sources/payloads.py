@@ -79,10 +79,10 @@ def history_records(usable: DataFrame) -> DataFrame:
                          F.posexplode(F.col("j.list")).alias("pos", "r"))
 
 
-def flatten_history(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def flatten_history(records: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Strict flattening: ``(observations, record rejects)``.
 
-    The city id comes from the landed row (the request), never from the body.
+    The city id comes from the landed row (the request), never from the body, as do the columns in ``keep``.
     """
     df = records.withColumn("problem", record_problem(F.col("r")))
     r = F.col("r")
@@ -97,11 +97,12 @@ def flatten_history(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         r["clouds"]["all"].cast("int").alias("cloud_coverage"),
         F.get(r["weather"], 0)["main"].alias("weather_main"),
         F.get(r["weather"], 0)["description"].alias("weather_det"),
+        *keep,
     )
     bad = df.filter(F.col("problem").isNotNull()).select(
         "request_id", "city_id", "pos", F.col("problem").alias("reason"), F.to_json(r).alias("record"),
         "start_epoch")
-    return good.select(*OBSERVATION_COLUMNS), bad
+    return good, bad
 
 
 def parse_current(payloads: DataFrame) -> DataFrame:
