@@ -12,7 +12,6 @@ from tests.conftest import assert_matches_sql, data_root
 from wxlake.operators import scd2
 from wxlake.plans import history as H
 from wxlake.plans import loading as L
-from wxlake.plans import daily_marts
 from wxlake.schemas import OBSERVATIONS
 from wxlake.sources.tables import Warehouse
 from wxlake.storage import VersionedTable
@@ -133,7 +132,6 @@ def test_incremental_refresh_equals_full_rebuild(spark):
     wh = Warehouse(spark, root)
     appended = L.daily_history_load_job(spark, root)
     from wxlake.operators import marts as M
-    from wxlake.operators.enrich import enrich_history
-    full = M.mart_from_daily(M.daily_city_stats(enrich_history(wh.observations.unionByName(appended), wh.cities)),
+    full = M.mart_from_daily(M.daily_city_stats(wh.observations.unionByName(appended), wh.cities),
                              "extreme_weather_events")
     assert refreshed == sorted(tuple(r) for r in full.collect())

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql, data_root
 from wxlake.operators import marts as M
-from wxlake.operators.enrich import enrich_history
-from wxlake.plans import daily_marts
+from wxlake.plans import analytics, daily_marts
 from wxlake.schemas import CITY_DIM, OBSERVATIONS
 
 CASES = [
@@ -61,7 +60,7 @@ def test_edge_cases(spark):
         _obs(3, day.replace(day=6), temp=float("nan"), wind=5.0),
     ]
     obs = spark.createDataFrame(rows, OBSERVATIONS)
-    daily = M.daily_city_stats(enrich_history(obs, cities))
+    daily = M.daily_city_stats(obs, cities)
     t = {(r.city_name, r.day.day): r.avg_temp_fahrenheit for r in M.temp_trends_by_city(daily).collect()}
     assert t[("Alpha", 5)] == pytest.approx(70.0)
     assert t[("Beta", 6)] is None
@@ -82,5 +81,30 @@ def test_marts_do_not_depend_on_partitioning(spark):
     base = daily_marts.extreme_weather_events_job(spark, root).collect()
     wh_obs = spark.read.parquet(f"{root}/weather_obs.parquet").repartition(13, F.rand(7))
     cities = spark.read.parquet(f"{root}/city_dim.parquet")
-    other = M.extreme_weather_events(M.daily_city_stats(enrich_history(wh_obs, cities))).collect()
+    other = M.extreme_weather_events(M.daily_city_stats(wh_obs, cities)).collect()
     assert [tuple(r) for r in base] == [tuple(r) for r in other]
+
+
+@pytest.mark.parametrize("job", [
+    daily_marts.check_valid_temp_job, daily_marts.combined_daily_marts_job, analytics.label_disagreement_job,
+    analytics.monthly_climate_summary_job, analytics.pearson_correlation_by_city_job,
+    analytics.regional_grid_daily_job,
+])
+def test_readings_are_aggregated_before_they_are_shuffled_by_city(spark, job):
+    """A hot city's readings would all go to one task otherwise, once cities are too many to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = job(spark, data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString().split("\n")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    shuffles = 0
+    for at, line in enumerate(plan):
+        if "Exchange hashpartitioning(" in line:
+            end = next((i for i in range(at + 1, len(plan)) if depth[i] <= depth[at]), len(plan))
+            below = "\n".join(plan[at + 1:end])
+            if "temp#" in below:
+                shuffles += 1
+                assert "Aggregate" in below
+    assert shuffles

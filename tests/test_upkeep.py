@@ -11,7 +11,6 @@ import pytest
 from tests.conftest import assert_matches_sql, assert_same_rows, data_root, rows_of_spark
 from wxlake.operators import audits
 from wxlake.operators import marts as M
-from wxlake.operators.enrich import enrich_history
 from wxlake.operators.gap_fill import spatial_gap_fill
 from wxlake.plans import analytics, geography, history, realtime, rekey
 from wxlake.plans.catch_up import REQUEST_COLUMNS, history_catch_up
@@ -88,7 +87,7 @@ def test_refresh_leaves_files_of_untouched_days(spark, scratch):
     batch = spark.createDataFrame([reading(1, 1, 290.0, 5), reading(2, 2, 270.0), reading(9, 0, 250.0)], OBSERVATIONS)
 
     def mart(rows):
-        return M.mart_from_daily(M.daily_city_stats(enrich_history(rows, cities)), "extreme_weather_events", sort=False)
+        return M.mart_from_daily(M.daily_city_stats(rows, cities), "extreme_weather_events", sort=False)
 
     def files(day: int) -> list[str]:
         return sorted(str(p) for p in Path(f"{scratch}/mart/obs_date=2025-03-0{day}").glob("*.parquet"))

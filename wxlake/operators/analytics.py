@@ -15,7 +15,6 @@ from wxlake.functions import (classify_alert, exact_mean, exact_sum, kelvin_to_f
                               truncate_to_day, utc_date, nan_to_null)
 from wxlake.functions.alerts import ALERT_LABELS
 from wxlake.functions.time import epoch_micros, epoch_seconds, from_epoch_seconds, is_on_the_hour, truncate_to_hour
-from wxlake.operators.joins import bounded_broadcast
 
 
 def _temp_f(df: DataFrame) -> DataFrame:
@@ -123,18 +122,22 @@ def pearson_correlation_by_city(observations: DataFrame, cities: DataFrame) -> D
 
 
 def monthly_climate_summary(observations: DataFrame, cities: DataFrame) -> DataFrame:
-    """Monthly climate per city and for all cities together (``city_id`` NULL), computed by one
-    grouping-sets aggregate over the readings, not from the city rows."""
-    known = observations.join(bounded_broadcast(cities.select("city_id")), "city_id", "left_semi")
-    df = _temp_f(known).withColumn("month", month_start("date_time"))
-    agg = df.groupingSets([["city_id", "month"], ["month"]], "city_id", "month").agg(
-        F.count(F.lit(1)).alias("readings"),
-        exact_mean("temp_f").alias("avg_temp_f"),
-        F.min("temp_f").alias("min_temp_f"), F.max("temp_f").alias("max_temp_f"),
-        exact_mean("humidity").alias("avg_humidity"),
-        exact_mean("wind_speed").alias("avg_wind_speed"))
-    return agg.select("city_id", "month", F.col("readings").cast("long").alias("readings"),
-                      "avg_temp_f", "min_temp_f", "max_temp_f", "avg_humidity", "avg_wind_speed")
+    """Monthly climate per city and for all cities together (``city_id`` NULL).
+
+    Readings are reduced to exact sums and counts per city and month before they meet the
+    dimension.  Those add up exactly, so the means over all cities weigh every reading alike.
+    """
+    means = {"temp_f": "avg_temp_f", "humidity": "avg_humidity", "wind_speed": "avg_wind_speed"}
+    per_city = _temp_f(observations).groupBy("city_id", month_start("date_time").alias("month")).agg(
+        F.count(F.lit(1)).alias("readings"), F.min("temp_f").alias("coldest"), F.max("temp_f").alias("hottest"),
+        *(F.count(c).alias(f"n_{c}") for c in means), *(exact_sum(c).alias(f"sum_{c}") for c in means))
+    known = per_city.join(cities.select("city_id"), "city_id", "left_semi")
+    agg = known.groupingSets([["city_id", "month"], ["month"]], "city_id", "month").agg(
+        F.sum("readings").alias("readings"), F.min("coldest").alias("min_temp_f"), F.max("hottest").alias("max_temp_f"),
+        *(F.when(F.sum(f"n_{c}") > 0, F.sum(f"sum_{c}").cast("double") / F.sum(f"n_{c}")).alias(mean)
+          for c, mean in means.items()))
+    return agg.select("city_id", "month", "readings", "avg_temp_f", "min_temp_f", "max_temp_f",
+                      "avg_humidity", "avg_wind_speed")
 
 
 def normalized_condition(col: str = "weather_main") -> F.Column:
@@ -165,19 +168,11 @@ def diurnal_profile(observations: DataFrame) -> DataFrame:
 def top_k_with_ties(df: DataFrame, group_col: str, value_col: str, k: int) -> DataFrame:
     """Rows whose rank (1 + rows of the group with a strictly greater value) is at most ``k``.
 
-    Exact in two stages, so no task ever sorts a whole group: each input partition keeps its
-    own rows of rank <= k per group (every row of global rank <= k survives, since a local rank
-    never exceeds the global one), then the surviving candidates, at most ``k`` plus ties per
-    partition and group, are ranked per group.
+    Spark keeps each input partition's own best ``k`` and their ties before the shuffle, so no
+    task sorts a whole group.
     """
-    local = Window.partitionBy(group_col, "_part").orderBy(F.desc(value_col))
-    candidates = (df.withColumn("_part", F.spark_partition_id())
-                  .withColumn("_local_rank", F.rank().over(local))
-                  .filter(F.col("_local_rank") <= k)
-                  .drop("_part", "_local_rank"))
-    final = Window.partitionBy(group_col).orderBy(F.desc(value_col))
-    return (candidates.withColumn("rank", F.rank().over(final).cast("int"))
-            .filter(F.col("rank") <= k))
+    best_first = Window.partitionBy(group_col).orderBy(F.desc(value_col))
+    return df.withColumn("rank", F.rank().over(best_first)).filter(F.col("rank") <= k)
 
 
 def hottest_days_topk(temp_trends: DataFrame, k: int = 10) -> DataFrame:
@@ -302,20 +297,21 @@ def realtime_vs_history_drift(observations: DataFrame, realtime: DataFrame) -> D
                     "realtime_mean_f", (F.col("realtime_mean_f") - F.col("history_mean_f")).alias("drift_f")))
 
 
-def label_disagreement(enriched: DataFrame) -> DataFrame:
+def label_disagreement(observations: DataFrame, cities: DataFrame) -> DataFrame:
     """City-days whose label from daily means differs from the label most hours carry (ties
     resolved Hot, Cold, Breezy, Normal).
 
-    One aggregation per ``(city_name, day)`` yields both the count of each hourly label and the
-    exact sums behind the daily label, so the facts are scanned and shuffled once.
+    One aggregation per city id and day yields both the count of each hourly label and the exact
+    sums behind the daily label; only its rows are joined to the names, by which they merge.
     """
-    hourly = classify_alert("temp_fahrenheit", "wind_speed")
-    per_day = (enriched.withColumn("day", truncate_to_day("date_time")).withColumn("hourly_alert", hourly)
-               .groupBy("city_name", "day")
-               .agg(*[F.count_if(F.col("hourly_alert") == lab).alias(f"n{i}") for i, lab in enumerate(ALERT_LABELS)],
-                    F.count(F.lit(1)).alias("rows"),
-                    F.count("temp_fahrenheit").alias("nt"), exact_sum("temp_fahrenheit").alias("st"),
-                    F.count("wind_speed").alias("nw"), exact_sum("wind_speed").alias("sw")))
+    counts = {f"n{i}": F.count_if(F.col("hourly_alert") == lab) for i, lab in enumerate(ALERT_LABELS)} | {
+        "rows": F.count(F.lit(1)), "nt": F.count("temp_f"), "st": exact_sum("temp_f"),
+        "nw": F.count("wind_speed"), "sw": exact_sum("wind_speed")}
+    per_city = (_temp_f(observations).withColumn("day", truncate_to_day("date_time"))
+                .withColumn("hourly_alert", classify_alert("temp_f", "wind_speed"))
+                .groupBy("city_id", "day").agg(*(c.alias(name) for name, c in counts.items())))
+    names = cities.select("city_id", F.col("name").alias("city_name"))
+    per_day = per_city.join(names, "city_id").groupBy("city_name", "day").agg(*(F.sum(c).alias(c) for c in counts))
     mean_t = F.when(F.col("nt") > 0, F.col("st").cast("double") / F.col("nt"))
     mean_w = F.when(F.col("nw") > 0, F.col("sw").cast("double") / F.col("nw"))
     top = F.greatest(*[F.col(f"n{i}") for i in range(len(ALERT_LABELS))])

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxlake.functions import classify_alert, kelvin_to_fahrenheit
-from wxlake.operators.joins import bounded_broadcast, city_columns
 
 ENRICHED_COLUMNS = [
     "city_id", "city_name", "city_latitude", "city_longitude", "date_time", "temp_fahrenheit",
@@ -19,15 +18,15 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def enrich_observations(observations: DataFrame, cities: DataFrame, broadcast_cities: bool = True) -> DataFrame:
+def enrich_observations(observations: DataFrame, cities: DataFrame) -> DataFrame:
     """Inner-join observations to the dimension on ``city_id`` and convert kelvin to Fahrenheit.
 
     Works for both the history and the realtime table, batch or streaming.  Kelvin columns are
-    dropped; the other columns pass through untouched.
+    dropped; the other columns pass through untouched.  Spark broadcasts a small dimension; beyond
+    its size threshold the rows are shuffled, and the hot cities' partitions split at run time.
     """
-    dim = city_columns(cities)
-    if broadcast_cities:
-        dim = bounded_broadcast(dim)
+    dim = cities.select("city_id", F.col("name").alias("city_name"), F.col("latitude").alias("city_latitude"),
+                        F.col("longitude").alias("city_longitude"))
     joined = observations.join(dim, "city_id", "inner")
     return joined.select(
         F.col("city_id"), F.col("city_name"), F.col("city_latitude"), F.col("city_longitude"),
@@ -71,11 +70,3 @@ def filter_complete_pairs(enriched: DataFrame) -> DataFrame:
 def filter_wind_present(enriched: DataFrame) -> DataFrame:
     """Readings carrying a wind speed."""
     return enriched.filter(F.col("wind_speed").isNotNull())
-
-
-def sort_by_city_day(mart: DataFrame) -> DataFrame:
-    return mart.orderBy("city_name", "day")
-
-
-def sort_by_day(mart: DataFrame) -> DataFrame:
-    return mart.orderBy("day")

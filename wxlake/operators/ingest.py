@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wxlake.operators.joins import bounded_broadcast
 from wxlake.schemas import OBSERVATION_COLUMNS
 from wxlake.sources.payloads import flatten_history, history_records, parse_current, split_history_responses
 
@@ -30,8 +29,7 @@ class HistoryBatch:
 def existing_keys(facts: DataFrame, batch: DataFrame) -> DataFrame:
     """Distinct ``(city_id, date_time)`` of ``batch`` that already occur in ``facts``."""
     keys = batch.select("city_id", "date_time").distinct()
-    return facts.select("city_id", "date_time").join(bounded_broadcast(keys), ["city_id", "date_time"],
-                                                     "left_semi").distinct()
+    return facts.select("city_id", "date_time").join(keys, ["city_id", "date_time"], "left_semi").distinct()
 
 
 def skip_existing(batch: DataFrame, facts: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """The six daily marts, one row per ``(city_name, day)``.
 
-All six read the enriched history and group by the city *name* (ids sharing a name merge) and
+All six group the readings of known cities by the city *name* (ids sharing a name merge) and
 the day (midnight of ``date_time``).  They are derived from one shared aggregate,
-:func:`daily_city_stats`, which holds exact sums and counts for every measure: one scan, one
-broadcast join and one shuffle feed all six, and Catalyst prunes the sums a mart does not use.
+:func:`daily_city_stats`, which holds exact sums and counts for every measure: one scan and one
+shuffle of summed readings feed all six, and Catalyst prunes the sums a mart does not use.
 Means are exact decimal sums divided by counts (see ``wxlake.functions.aggregates``).
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxlake.functions import classify_alert, exact_sum, truncate_to_day
+from wxlake.functions import classify_alert, exact_sum, kelvin_to_fahrenheit, truncate_to_day
 
 MART_NAMES = (
     "temp_trends_by_city", "humidity_vs_temp", "wind_speed_analysis",
@@ -24,37 +24,46 @@ def _n(col: str) -> Column:
     return F.count(F.col(col))
 
 
-def daily_city_stats(enriched: DataFrame) -> DataFrame:
+def daily_city_stats(observations: DataFrame, cities: DataFrame) -> DataFrame:
     """Per ``(city_name, day)``: exact sums and non-NULL counts of every mart measure.
 
-    ``*_pair`` columns cover only readings that carry both temperature and humidity.
+    ``*_pair`` columns cover only readings that carry both temperature and humidity, ``*_felt``
+    ones those with both temperatures.  Readings are summed per city id and day before they meet
+    the dimension, so the join sees one row per city-day; ids that share a name then merge.
+    Readings whose ``city_id`` is NULL or not in the dimension are dropped.
     """
-    paired = F.col("temp_fahrenheit").isNotNull() & F.col("humidity").isNotNull()
-    felt = F.col("temp_fahrenheit").isNotNull() & F.col("feels_like_fahrenheit").isNotNull()
-    return (
-        enriched
-        .withColumn("day", truncate_to_day("date_time"))
-        .groupBy("city_name", "day")
-        .agg(
-            _n("temp_fahrenheit").alias("n_temp"),
-            exact_sum("temp_fahrenheit").alias("sum_temp"),
-            F.count_if(paired).alias("n_pair"),
-            exact_sum(F.when(paired, F.col("temp_fahrenheit"))).alias("sum_temp_pair"),
-            exact_sum(F.when(paired, F.col("humidity"))).alias("sum_humidity_pair"),
-            _n("humidity").alias("n_humidity"),
-            exact_sum("humidity").alias("sum_humidity"),
-            _n("pressure").alias("n_pressure"),
-            exact_sum("pressure").alias("sum_pressure"),
-            _n("wind_speed").alias("n_wind"),
-            exact_sum("wind_speed").alias("sum_wind"),
-            _n("cloud_coverage").alias("n_cloud"),
-            exact_sum("cloud_coverage").alias("sum_cloud"),
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_if(felt).alias("n_felt"),
-            exact_sum(F.when(felt, F.col("temp_fahrenheit"))).alias("sum_temp_felt"),
-            exact_sum(F.when(felt, F.col("feels_like_fahrenheit"))).alias("sum_feels_felt"),
-        )
+    temp, felt_temp = F.col("temp_fahrenheit"), F.col("feels_like_fahrenheit")
+    paired = temp.isNotNull() & F.col("humidity").isNotNull()
+    felt = temp.isNotNull() & felt_temp.isNotNull()
+    measures = {
+        "n_temp": _n("temp_fahrenheit"),
+        "sum_temp": exact_sum(temp),
+        "n_pair": F.count_if(paired),
+        "sum_temp_pair": exact_sum(F.when(paired, temp)),
+        "sum_humidity_pair": exact_sum(F.when(paired, F.col("humidity"))),
+        "n_humidity": _n("humidity"),
+        "sum_humidity": exact_sum("humidity"),
+        "n_pressure": _n("pressure"),
+        "sum_pressure": exact_sum("pressure"),
+        "n_wind": _n("wind_speed"),
+        "sum_wind": exact_sum("wind_speed"),
+        "n_cloud": _n("cloud_coverage"),
+        "sum_cloud": exact_sum("cloud_coverage"),
+        "n_rows": F.count(F.lit(1)),
+        "n_felt": F.count_if(felt),
+        "sum_temp_felt": exact_sum(F.when(felt, temp)),
+        "sum_feels_felt": exact_sum(F.when(felt, felt_temp)),
+    }
+    per_city = (
+        observations
+        .withColumns({"day": truncate_to_day("date_time"),
+                      "temp_fahrenheit": kelvin_to_fahrenheit("temp"),
+                      "feels_like_fahrenheit": kelvin_to_fahrenheit("feels_like")})
+        .groupBy("city_id", "day")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
+    names = cities.select("city_id", F.col("name").alias("city_name"))
+    return per_city.join(names, "city_id").groupBy("city_name", "day").agg(*(F.sum(c).alias(c) for c in measures))
 
 
 class _Mean:
@@ -236,29 +245,9 @@ def build_marts(daily: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def combined_daily_marts(marts: dict[str, DataFrame]) -> DataFrame:
-    """One wide row per ``(city_name, day)`` present in any mart.
-
-    Every mart's keys are a subset of ``correlation``'s (the unfiltered grouping), so left joins
-    from it give exactly the union of keys; all joins are on the same key, so after the first
-    shuffle the rest are co-partitioned.
-    """
-    base = marts["correlation"].select("city_name", "day", "avg_pressure")
-    key = ["city_name", "day"]
-    out = (base
-           .join(marts["temp_trends_by_city"], key, "left")
-           .join(marts["humidity_vs_temp"].withColumnRenamed("avg_temp_fahrenheit", "paired_avg_temp_fahrenheit"),
-                 key, "left")
-           .join(marts["wind_speed_analysis"], key, "left")
-           .join(marts["cloud_coverage_over_time"], key, "left")
-           .join(marts["extreme_weather_events"].select("city_name", "day", "weather_alert"), key, "left"))
-    return out.select("city_name", "day", "avg_temp_fahrenheit", "paired_avg_temp_fahrenheit",
-                      "avg_humidity", "avg_wind_speed", "avg_cloud_coverage", "avg_pressure",
-                      "weather_alert")
-
-
 def combined_from_daily(daily: DataFrame) -> DataFrame:
-    """``combined_daily_marts`` computed straight from the shared aggregate, without joins."""
+    """One wide row per ``(city_name, day)`` with the measures of all six marts, straight from the
+    shared aggregate, without joins."""
     return daily.select(
         "city_name", "day",
         _mean("sum_temp", "n_temp").alias("avg_temp_fahrenheit"),

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wxlake.functions import format_timestamp, nan_to_null, scd_hash, snapshot_key
+from wxlake.functions import nan_to_null, scd_hash, snapshot_key
 from wxlake.functions.time import epoch_micros, ntz_literal
 
 SCD_COLUMNS = ("scd_id", "updated_at", "valid_from", "valid_to")

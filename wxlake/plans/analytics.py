@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wxlake.operators import analytics as A
 from wxlake.operators import marts as M
-from wxlake.operators.enrich import enrich_history
 from wxlake.operators.ingest import prepare_current_batch
 from wxlake.plans.daily_marts import daily_stats_of
 from wxlake.plans.realtime import HOURLY_CURRENT_STREAM_LOAD_SQL
@@ -97,7 +96,7 @@ def realtime_vs_history_drift_job(spark: SparkSession, root: str) -> DataFrame:
 
 def label_disagreement_job(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
-    return A.label_disagreement(enrich_history(wh.observations, wh.cities))
+    return A.label_disagreement(wh.observations, wh.cities)
 
 
 def alert_day_counts_monthly_job(spark: SparkSession, root: str) -> DataFrame:

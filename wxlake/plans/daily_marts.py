@@ -22,7 +22,8 @@ def enriched_history_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_stats_of(spark: SparkSession, root: str) -> DataFrame:
-    return M.daily_city_stats(enriched_history_of(spark, root))
+    wh = Warehouse(spark, root)
+    return M.daily_city_stats(wh.observations, wh.cities)
 
 
 def enrich_history_job(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +44,7 @@ def hourly_alert_labels_job(spark: SparkSession, root: str) -> DataFrame:
 def rebuild_mart(spark: SparkSession, observations: DataFrame, cities: DataFrame, model: str, target: str) -> DataFrame:
     """Replace the mart stored under ``target`` in full and return what was stored."""
     table = VersionedTable(spark, target)
-    table.write(M.mart_from_daily(M.daily_city_stats(enrich_history(observations, cities)), model))
+    table.write(M.mart_from_daily(M.daily_city_stats(observations, cities), model))
     stored = table.read()
     return stored.orderBy("day") if model == "cloud_coverage_over_time" else stored
 
@@ -104,7 +105,7 @@ def daily_feels_like_gap_job(spark: SparkSession, root: str) -> DataFrame:
 
 def realtime_daily_means_job(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
-    return M.realtime_daily_means(M.daily_city_stats(enrich_realtime(wh.realtime, wh.cities)))
+    return M.realtime_daily_means(M.daily_city_stats(wh.realtime, wh.cities))
 
 
 def weekly_temperature_summary_job(spark: SparkSession, root: str) -> DataFrame:

@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from wxlake.operators import marts as M
 from wxlake.operators import quality as Q
 from wxlake.operators import scd2
-from wxlake.operators.enrich import enrich_history
 from wxlake.plans.daily_marts import daily_stats_of
-from wxlake.schemas import TREND_HISTORY
 from wxlake.session import checkpoint_root, new_run_dir
 from wxlake.sources.tables import Warehouse
 from wxlake.storage import VersionedTable
@@ -113,7 +111,7 @@ def rebuild_marts(observations: DataFrame, cities: DataFrame, target: str) -> di
     """
     spark = observations.sparkSession
     checkpoint_root(spark)
-    daily = M.daily_city_stats(enrich_history(observations, cities)).checkpoint()
+    daily = M.daily_city_stats(observations, cities).checkpoint()
     stored = {}
     for model in M.MART_NAMES:
         table = VersionedTable(spark, f"{target}/{model}")

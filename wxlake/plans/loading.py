@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from wxlake.functions import truncate_to_day
 from wxlake.operators import audits, backfill
 from wxlake.operators import marts as M
-from wxlake.operators.enrich import enrich_history
 from wxlake.operators.ingest import prepare_current_batch, prepare_history_batch
 from wxlake.schemas import CITY_DIM, OBSERVATIONS
 from wxlake.session import checkpoint_root, new_run_dir
@@ -159,7 +158,7 @@ def refresh_extreme_mart(spark: SparkSession, mart_path: str, facts: DataFrame,
                .select("city_name", "day").distinct().checkpoint())
     days = touched.select("day").distinct()
     all_facts = facts.unionByName(batch).withColumn("day", truncate_to_day("date_time")).join(days, "day", "left_semi").drop("day")
-    recomputed = (M.mart_from_daily(M.daily_city_stats(enrich_history(all_facts, cities)), "extreme_weather_events", sort=False)
+    recomputed = (M.mart_from_daily(M.daily_city_stats(all_facts, cities), "extreme_weather_events", sort=False)
                   .join(touched, ["city_name", "day"], "left_semi"))
     stored = read_appended(spark, mart_path, recomputed.schema).join(days, "day", "left_semi").select(*recomputed.columns)
     kept = stored.join(touched, ["city_name", "day"], "left_anti").select(*recomputed.columns)
@@ -171,7 +170,7 @@ def daily_mart_incremental_refresh_job(spark: SparkSession, root: str) -> DataFr
     wh = Warehouse(spark, root)
     run = new_run_dir(spark, "daily_mart_incremental_refresh")
     path = f"{run}/extreme_weather_events"
-    mart = M.mart_from_daily(M.daily_city_stats(enrich_history(wh.observations, wh.cities)), "extreme_weather_events", sort=False)
+    mart = M.mart_from_daily(M.daily_city_stats(wh.observations, wh.cities), "extreme_weather_events", sort=False)
     store_by_day(mart, path)
     appended = daily_history_load(spark, wh.history_payloads, wh.observations, f"{run}/weather_obs_appended", run)
     refresh_extreme_mart(spark, path, wh.observations, appended, wh.cities)

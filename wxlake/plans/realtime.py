@@ -14,8 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlake.operators.joins import bounded_broadcast
-from wxlake.schemas import ADHOC_READINGS, CITY_DIM, ENRICHED, OBSERVATIONS
+from wxlake.schemas import ADHOC_READINGS, ENRICHED, OBSERVATIONS
 from wxlake.session import new_run_dir
 from wxlake.sources.payloads import parse_current
 from wxlake.sources.tables import Warehouse, table_path

@@ -63,15 +63,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/wxlake-runs/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be inspected with ``os``."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm
@@ -90,9 +81,4 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-__all__ = ["RECOMMENDED_CONF", "build_session", "checkpoint_root", "new_run_dir", "path_exists",
-           "list_dir", "local_path", "is_local"]
+__all__ = ["RECOMMENDED_CONF", "build_session", "checkpoint_root", "new_run_dir", "path_exists", "list_dir"]

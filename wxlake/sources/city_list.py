@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxlake.operators.joins import bounded_broadcast
 
 #: Lines per numbering block.
 ID_BLOCK_LINES = 1_000_000
@@ -51,7 +50,7 @@ def dense_ids_by(df: DataFrame, order_col: str, id_col: str = "city_id",
         "_block",
         (F.sum("_n").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))
     in_block = Window.partitionBy("_block").orderBy(order_col)
-    out = (blocked.join(bounded_broadcast(offsets), "_block")
+    out = (blocked.join(offsets, "_block")
            .withColumn(id_col, (F.coalesce(F.col("_offset"), F.lit(0)) + F.row_number().over(in_block)).cast("long")))
     return out.drop("_block", "_offset")
 

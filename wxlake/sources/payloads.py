@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxlake.functions.time import epoch_to_timestamp
-from wxlake.schemas import CURRENT_BODY, HISTORY_BODY, OBSERVATION_COLUMNS
+from wxlake.schemas import CURRENT_BODY, HISTORY_BODY
 
 
 def _integral(c: Column) -> Column:
@@ -129,11 +129,6 @@ def parse_current(payloads: DataFrame) -> DataFrame:
     )
 
 
-def flatten_current(payloads: DataFrame) -> DataFrame:
-    """The ten observation columns of each poll (lenient; NULL time kept)."""
-    return parse_current(payloads).select(*OBSERVATION_COLUMNS)
-
-
 def extract_json_fields(body: Column, schema) -> Column:
     """Parse a JSON body with a declared schema; absent paths read as NULL."""
     return F.from_json(body, schema)
