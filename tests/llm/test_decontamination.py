@@ -23,6 +23,15 @@ def test_copies_and_other_values(spark):
     assert D.find_leaks(docs.limit(0), items).collect() == [] and D.find_leaks(docs, items.limit(0)).collect() == []
 
 
+def test_a_question_asked_twice_with_other_values(spark):
+    """A made-up worksheet: pooled over both copies, the likeliest values would be 20 and 9."""
+    ask = "Add {} to {} and say what you get.".format
+    docs = spark.createDataFrame([(1, f"{ask(15, 9)} {ask(20, 3)}")], "doc_id long, text string")
+    items = spark.createDataFrame([(10, ask(12, 7))], "item_id long, text string")
+    found = D.find_leaks(docs, items).collect()
+    assert [(r.doc_id, r.item_id, r.verbatim, r.matched_windows == r.item_windows) for r in found] == [(1, 10, False, True)]
+
+
 def test_values_must_be_replaced_alike():
     same = [{"item_place": i, "asked": ["alice"], "slots": ["bob"]} for i in range(4)]
     assert D.agreement(same) == (4, False)

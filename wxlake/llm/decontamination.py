@@ -3,7 +3,8 @@
 Numbers, names and units become typed placeholders, so that a question asked again with other
 values has the same template.  Documents' five-token template windows are joined with those of the
 benchmark by hash.  The values that stood in the placeholders are then compared: a leaked
-question replaces each value by the same other value throughout.
+question replaces each value by the same other value throughout.  A document may ask a question
+several times, so this is judged for each place where it stands.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ KINDS = np.uint64(31)
 NUM, NAME, UNIT = (np.uint64(n << 5) for n in (1, 2, 3))
 #: Bits of the filter that tells which windows the benchmark may have; its size is fixed.
 FILTER_BITS = 22
+#: By how many tokens an occurrence may be shifted within itself; less than the shortest item's length.
+SHIFT = WINDOW - 1
 
 
 class Codes(dict):
@@ -135,6 +138,17 @@ def window_filter(items: DataFrame) -> np.ndarray:
     return sieve.view(np.uint64)
 
 
+def best_agreement(matches: list[dict]) -> tuple[int, bool]:
+    """The best agreement of one occurrence, or of all matches together, as an edited copy may be spread out."""
+    aligned: dict[int, list[dict]] = defaultdict(list)
+    for match in matches:
+        aligned[match["place"] - match["item_place"]].append(match)
+    found = [agreement(matches)]
+    if len(aligned) > 1:
+        found += [agreement([m for k in range(at, at + SHIFT + 1) for m in aligned.get(k, ())]) for at in list(aligned)]
+    return max(found)
+
+
 def agreement(matches: list[dict]) -> tuple[int, bool]:
     """How many of an item's windows match with values replaced alike throughout, and whether none changed."""
     votes: dict[str, Counter] = defaultdict(Counter)
@@ -163,12 +177,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc: str = "doc_id", text:
 
     @F.arrow_udf("struct<matched_windows: long, verbatim: boolean>")
     def judged(column):
-        rows = [agreement(m) for m in column.to_pylist()]
+        rows = [best_agreement(m) for m in column.to_pylist()]
         return pa.array([{"matched_windows": n, "verbatim": same} for n, same in rows],
                         pa.struct([("matched_windows", pa.int64()), ("verbatim", pa.bool_())]))
 
     pairs = (found.join(asked, "window").groupBy(F.col("id").alias("doc_id"), "item_id")
-             .agg(F.collect_set(F.struct("item_place", "asked", "slots")).alias("matches"))
+             .agg(F.collect_set(F.struct("item_place", "place", "asked", "slots")).alias("matches"))
              .join(sizes, "item_id").filter(F.size("matches") >= share * F.col("item_windows"))
              .withColumn("found", judged("matches")))
     return (pairs.select("doc_id", "item_id", "found.matched_windows", "item_windows", "found.verbatim")
