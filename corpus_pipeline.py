@@ -29,8 +29,11 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) ->
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Texts without the long passages that occur more than once, and their new lengths."""
-    clean = drop_repeats(docs)
+    """Texts without the passages of over 50 words that occur more than once, and their new lengths.
+
+    Of 1,000 runs of 51 words, 999 have 150 bytes or more.
+    """
+    clean = drop_repeats(docs, span=150, words=51)
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from corpus_pipeline import without_repeated_passages
 from wxlake.llm import repeated_passages as R
 
 
@@ -56,6 +57,21 @@ def test_cleaned_documents_keep_their_columns(spark):
     assert R.repeat_report(docs.limit(0)).collect() == []
 
 
+def test_the_corpus_loses_repeats_of_over_50_words(spark):
+    """Made-up words: 52 shared ones in under 400 bytes go, 40 shared ones stay."""
+    rng = random.Random(3)
+
+    def words(n: int) -> str:
+        return " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+
+    long, short = words(52), words(40)
+    texts = [f"{words(20)} {part} {words(20)}" for part in (long, long, short, short)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in without_repeated_passages(spark, docs, "").collect()}
+    assert all(long not in kept[i] and 230 <= len(kept[i]) <= 240 for i in (0, 1))
+    assert kept[2] == texts[2] and kept[3] == texts[3]
+
+
 def test_blocks_do_not_change_the_result(monkeypatch):
     monkeypatch.setattr(R, "BLOCK", 64)
     text = (made_up_texts()[26] or "").encode()

@@ -289,14 +289,15 @@ def with_spans(docs: DataFrame, text: str, span: int) -> tuple[DataFrame, str]:
     own, spans = [fresh(docs, c) for c in TEXT_ID], fresh(docs, "spans")
     value = F.col(f"`{text}`")
     marked = docs.withColumns({own[0]: F.xxhash64(value), own[1]: F.xxhash64(F.lit("second"), value)})
-    found = repeated_spans(marked.select(*(F.col(o).alias(c) for o, c in zip(own, TEXT_ID)), value.alias("text")), span)
+    found = repeated_spans(marked.select(*(F.col(o).alias(c) for o, c in zip(own, TEXT_ID)), value.alias("text")), span, span // 4)
     renamed = found.select(*(F.col(c).alias(o) for o, c in zip(own, TEXT_ID)), F.col("spans").alias(spans))
     return marked.join(renamed, own, "left"), spans
 
 
-def drop_repeats(docs: DataFrame, text: str = "text", span: int = SPAN) -> DataFrame:
-    """``docs`` with every repeated passage of at least ``span`` bytes cut out of its texts.
+def drop_repeats(docs: DataFrame, text: str = "text", span: int = SPAN, words: int = 0) -> DataFrame:
+    """``docs`` with every repeated passage of at least ``span`` bytes and ``words`` words cut out of its texts.
 
+    Passages that touch or overlap count as one.
     A character that a cut goes through is removed.  NULL texts stay NULL; repeated rows repeat
     each other, so long ones lose all their text.
     """
@@ -304,8 +305,11 @@ def drop_repeats(docs: DataFrame, text: str = "text", span: int = SPAN) -> DataF
 
     @F.arrow_udf("string")
     def cut(texts, gone):
-        return pa.array([t if not g else without(t.encode(), merged(g)).decode("utf-8", "ignore")
-                         for t, g in zip(texts.to_pylist(), gone.to_pylist())], pa.string())
+        return pa.array([t if not g else cleaned(t.encode(), merged(g)) for t, g in zip(texts.to_pylist(), gone.to_pylist())],
+                        pa.string())
+
+    def cleaned(data: bytes, found: list[tuple[int, int]]) -> str:
+        return without(data, [(s, e) for s, e in found if len(data[s:e].split()) >= words]).decode("utf-8", "ignore")
 
     return joined.withColumn(text, cut(F.col(f"`{text}`"), F.col(spans))).select(*docs.columns)
 
