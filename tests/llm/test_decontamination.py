@@ -32,6 +32,13 @@ def test_a_question_asked_twice_with_other_values(spark):
     assert [(r.doc_id, r.item_id, r.verbatim, r.matched_windows == r.item_windows) for r in found] == [(1, 10, False, True)]
 
 
+def test_short_items_and_items_of_numbers_are_found_as_they_are(spark):
+    docs = spark.createDataFrame([(1, "He asked: who wrote Hamlet?\nNobody knew."), (2, "Go on: 2 3 5 7 11 13 17, and so on."),
+                                  (3, "who wrote to Hamlet? 2 3 5 7 11 14 17"), (4, ""), (5, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(10, "Who wrote Hamlet ?"), (11, "2 3 5 7 11 13 17"), (12, "?"), (13, QUESTION)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.verbatim) for r in D.find_leaks(docs, items).collect()} == {(1, 10, True), (2, 11, True)}
+
+
 def test_values_must_be_replaced_alike():
     same = [{"item_place": i, "asked": ["alice"], "slots": ["bob"]} for i in range(4)]
     assert D.agreement(same) == (4, False)

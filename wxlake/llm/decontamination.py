@@ -5,6 +5,8 @@ values has the same template.  Documents' five-token template windows are joined
 benchmark by hash.  The values that stood in the placeholders are then compared: a leaked
 question replaces each value by the same other value throughout.  A document may ask a question
 several times, so this is judged for each place where it stands.
+
+Items without a window of enough plain words are found as they are, by a hash of all their words.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wxlake.llm.repeated_passages import BASE, powers, room
 from wxlake.llm.text import read_table
 from wxlake.session import checkpoint_root
 
@@ -99,6 +102,63 @@ def slots(tokens: np.ndarray, where: np.ndarray, words: list[str], at: int) -> l
             for k, end in zip(range(at, at + WINDOW), ends) if tokens[k] <= UNIT]
 
 
+def let_through(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The places of the hashes that the filter may have."""
+    bit = hashes >> np.uint64(64 - FILTER_BITS)
+    return np.flatnonzero(sieve[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1))
+
+
+def word_codes(text: str, codes: Codes) -> np.ndarray:
+    """The text's plain words; punctuation that stands alone is none."""
+    words = text.split()
+    code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words)) & ~KINDS
+    return code[code != np.uint64(codes[""]) & ~KINDS]
+
+
+def runs_of_words(code: np.ndarray, sizes: list[int]) -> np.ndarray:
+    """A hash of each run of as many words as one of ``sizes``."""
+    total = np.zeros(len(code) + 1, np.uint64)
+    np.cumsum(code * powers(BASE, room(len(code)))[:len(code)], out=total[1:])
+    back, out = powers(pow(BASE, -1, 1 << 64), room(len(code))), [np.zeros(0, np.uint64)]
+    for size in sizes:
+        if size <= len(code):
+            x = (total[size:] - total[:-size]) * back[:len(code) - size + 1] + np.uint64(size)
+            for _ in range(2):
+                x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+            out.append(x ^ (x >> np.uint64(32)))
+    return np.concatenate(out)
+
+
+def whole_texts(texts: DataFrame, sizes: list[int] | None = None, known: np.ndarray | None = None) -> DataFrame:
+    """``id, window, size``: a hash of all words of each text that has no template window.
+
+    With ``sizes``, the texts' runs of so many words that ``known`` lets through instead.
+    ``size`` is the text's number of words.
+    """
+    kind = texts.schema["id"].dataType.simpleString()
+    shared = texts.sparkSession.sparkContext.broadcast(known)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, sieve = Codes(), shared.value
+        for batch in batches:
+            ids, found, lengths = [], [np.zeros(0, np.uint64)], []
+            for row, text in enumerate(batch.column(1).to_pylist()):
+                code = word_codes(text, codes)
+                if sizes is None:
+                    whole = len(code) and not len(windows(template(text, codes)[0])[0])
+                    hashes = runs_of_words(code, [len(code)] if whole else [])
+                else:
+                    hashes = np.unique(runs_of_words(code, sizes))
+                    hashes = hashes[let_through(sieve, hashes)]
+                ids += [row] * len(hashes)
+                lengths += [len(code)] * len(hashes)
+                found.append(hashes)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(ids, pa.int64())), pa.array(np.concatenate(found).view(np.int64)),
+                                              pa.array(lengths, pa.int64())], names=["id", "window", "size"])
+
+    return texts.filter("text IS NOT NULL").select("id", "text").mapInArrow(run, f"id {kind}, window long, size long")
+
+
 def template_windows(texts: DataFrame, known: np.ndarray | None = None) -> DataFrame:
     """``id, window, place, slots`` for each template window of ``id, text``; only those ``known`` lets through."""
     kind = texts.schema["id"].dataType.simpleString()
@@ -112,8 +172,7 @@ def template_windows(texts: DataFrame, known: np.ndarray | None = None) -> DataF
                 tokens, where, words = template(text, codes)
                 hashes, at = windows(tokens)
                 if sieve is not None:
-                    bit = hashes >> np.uint64(64 - FILTER_BITS)
-                    hit = np.flatnonzero(sieve[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1))
+                    hit = let_through(sieve, hashes)
                     hashes, at = hashes[hit], at[hit]
                 ids += [row] * len(at)
                 found.append(hashes.view(np.int64))
@@ -166,14 +225,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc: str = "doc_id", text:
 
     A document leaks an item if it has at least ``share`` of the item's template windows with
     consistently replaced values; ``verbatim`` tells that no value was replaced.  NULL and empty
-    texts leak nothing.  Items of fewer than five tokens, or mostly placeholders, are no evidence
-    and never match.  Repeated rows of a document or item count once; rows without an id are one.
+    texts leak nothing.  Items of fewer than five tokens, or mostly placeholders, have no template
+    window; they count as one, which a document has if it holds all their words in a row.  Repeated rows of a document or item count once; rows without an id are one.
     """
     checkpoint_root(docs.sparkSession)
-    asked = template_windows(benchmark.select(F.col(f"`{item}`").alias("id"), F.col(f"`{item_text}`").alias("text"))).select(
+    items = benchmark.select(F.col(f"`{item}`").alias("id"), F.col(f"`{item_text}`").alias("text"))
+    texts = docs.select(F.col(f"`{doc}`").alias("id"), F.col(f"`{text}`").alias("text"))
+    asked = template_windows(items).select(
         F.col("id").alias("item_id"), "window", F.col("place").alias("item_place"), F.col("slots").alias("asked")).distinct().checkpoint()
     sizes = asked.groupBy("item_id").agg(F.countDistinct("item_place").alias("item_windows"))
-    found = template_windows(docs.select(F.col(f"`{doc}`").alias("id"), F.col(f"`{text}`").alias("text")), window_filter(asked))
+    found = template_windows(texts, window_filter(asked))
 
     @F.arrow_udf("struct<matched_windows: long, verbatim: boolean>")
     def judged(column):
@@ -185,8 +246,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc: str = "doc_id", text:
              .agg(F.collect_set(F.struct("item_place", "place", "asked", "slots")).alias("matches"))
              .join(sizes, "item_id").filter(F.size("matches") >= share * F.col("item_windows"))
              .withColumn("found", judged("matches")))
-    return (pairs.select("doc_id", "item_id", "found.matched_windows", "item_windows", "found.verbatim")
-            .filter(F.col("matched_windows") >= share * F.col("item_windows")))
+    leaks = (pairs.select("doc_id", "item_id", "found.matched_windows", "item_windows", "found.verbatim")
+             .filter(F.col("matched_windows") >= share * F.col("item_windows")))
+    whole = whole_texts(items).distinct().checkpoint()
+    sizes = [r["size"] for r in whole.select("size").distinct().collect()]
+    if not sizes:
+        return leaks
+    one = F.lit(1).cast("long")
+    return leaks.unionByName(
+        whole_texts(texts, sizes, window_filter(whole)).select(F.col("id").alias("doc_id"), "window")
+        .join(whole.select(F.col("id").alias("item_id"), "window"), "window").select("doc_id", "item_id").distinct()
+        .select("doc_id", "item_id", one.alias("matched_windows"), one.alias("item_windows"), F.lit(True).alias("verbatim")))
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
