@@ -33,6 +33,14 @@ def test_recurring_subtrees_of_a_host_go(spark):
     assert H.extract_main_text(pages.limit(0)).collect() == []
 
 
+def test_a_box_on_few_pages_of_a_large_host_goes(spark):
+    rows = [(i, f"https://a.example/{i}", f"<div>Text number {i}</div>" + "<div>Our offer</div>" * (i < 5)) for i in range(100)]
+    rows += [(i, f"https://a.example/{i}", "<div>One text under many addresses</div>") for i in range(100, 106)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in H.extract_main_text(pages).collect()}
+    assert texts == {i: f"Text number {i}" if i < 100 else "One text under many addresses" for i in range(106)}
+
+
 def test_article_paragraphs_may_recur(spark):
     rows = [(i, f"https://a.example/{i}", "<article><h1>Same</h1><p>Same text</p></article><div>Below</div>") for i in range(9)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")

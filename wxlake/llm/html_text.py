@@ -110,35 +110,36 @@ def page_blocks(html: str) -> list[tuple[str, bool, list[int]]]:
     return blocks
 
 
-def recurring_subtrees(pages: DataFrame, least_pages: int, least_share: float) -> DataFrame:
-    """Per page ``id``, the subtrees that recur on its host, which are to be deleted."""
+def recurring_subtrees(pages: DataFrame, least_pages: int) -> DataFrame:
+    """Per page ``id``, the subtrees on ``least_pages`` different pages of its host, which are to be deleted."""
     kind = pages.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, marks = [], []
+            rows, marks, whole = [], [], []
             for row, html in enumerate(batch.column(2).to_pylist()):
-                own = {0} | {m for _, _, subtrees in page_blocks(html or "") for m in subtrees}  # 0 counts the page
+                blocks = page_blocks(html or "")
+                own = {m for _, _, subtrees in blocks for m in subtrees}
                 rows += [row] * len(own)
                 marks += own
+                whole += [xxhash.xxh3_64_intdigest("\n".join(text for text, _, _ in blocks)) - (1 << 63)] * len(own)
             at = pa.array(rows, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(marks, pa.int64())],
-                                             names=["id", "host", "mark"])
-
-    found = pages.select("id", "host", "html").mapInArrow(run, f"id {kind}, host string, mark long").checkpoint()
-    counts = found.groupBy("host", "mark").agg(F.count("*").alias("n"))
-    sizes = counts.filter("mark = 0").select("host", F.col("n").alias("pages"))
-    often = (counts.filter((F.col("mark") != 0) & (F.col("n") >= least_pages)).join(sizes, "host")
-             .filter(F.col("n") >= least_share * F.col("pages")).select("host", "mark"))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(marks, pa.int64()),
+                                              pa.array(whole, pa.int64())], names=["id", "host", "mark", "whole"])
+
+    found = pages.select("id", "host", "html").mapInArrow(run, f"id {kind}, host string, mark long, whole long").checkpoint()
+    # Copies of one page, under other addresses, are no template.
+    often = (found.select("host", "mark", "whole").distinct().groupBy("host", "mark").agg(F.count("*").alias("n"))
+             .filter(F.col("n") >= least_pages).select("host", "mark"))
     return found.join(often, ["host", "mark"]).groupBy("id").agg(F.collect_set("mark").alias("gone"))
 
 
 def extract_main_text(pages: DataFrame, page: str = "page_id", url: str = "url", html: str = "html",
-                      least_pages: int = 4, least_share: float = 0.1) -> DataFrame:
+                      least_pages: int = 4) -> DataFrame:
     """``page_id, url, text, n_chars`` for each page.
 
     White space inside a block becomes one space, and blocks are joined by line feeds.  A subtree
-    is template if it is on ``least_pages`` pages of the host and on ``least_share`` of them.
+    is template if it is on ``least_pages`` pages of the host with different texts, however large the host.
     NULL and empty pages give an empty text; repeated rows stay repeated; pages without a URL
     have no host, so only markup cleans them.
     """
@@ -146,7 +147,7 @@ def extract_main_text(pages: DataFrame, page: str = "page_id", url: str = "url",
     host = F.lower(F.regexp_extract(F.col(f"`{url}`"), r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     own = pages.select(F.col(f"`{page}`").alias("id"), F.col(f"`{url}`").alias("url"), F.col(f"`{html}`").alias("html"))
     marked = own.withColumn("host", F.when(host != "", host))
-    joined = own.join(recurring_subtrees(marked.filter("host IS NOT NULL"), least_pages, least_share), "id", "left")
+    joined = own.join(recurring_subtrees(marked.filter("host IS NOT NULL"), least_pages), "id", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
