@@ -16,6 +16,7 @@ from wxlake.plans.loading import daily_history_load, hourly_current_batch_load
 from wxlake.schemas import OBSERVATIONS
 from wxlake.sources import fetch as FE
 from wxlake.sources.city_list import parse_city_lines
+from wxlake.streaming.fetching import fetch_all
 
 DAY = dt.datetime(2025, 3, 1)
 
@@ -108,15 +109,15 @@ def test_fetched_responses_load_and_load_once(spark, scratch):
     body = ('{"cod":"200","cnt":1,"list":[{"dt":%d,"main":{"temp":280.5,"feels_like":279.0,"pressure":1000,"humidity":50},'
             '"wind":{"speed":1.5},"clouds":{"all":10},"weather":[{"main":"Clear","description":"clear sky"}]}]}' % start)
     requests = FE.history_requests(plan, cities, "https://weather.invalid/history")
-    landed = FE.land(FE.fetch(requests, Canned(body), ["request_id", "city_id", "start_epoch", "end_epoch"], 1000.0), f"{scratch}/landed")
+    landed = fetch_all(requests, lambda r: FE.fetch(r, Canned(body), ["request_id", "city_id", "start_epoch", "end_epoch"], 1000.0), f"{scratch}/landed")
     old = spark.createDataFrame([observation(7, 270.0)], OBSERVATIONS)
     first = daily_history_load(spark, landed, old, f"{scratch}/facts", f"{scratch}/rejects")
     assert [(r.city_id, r.temp) for r in first.collect()] == [(1, 280.5)]
     assert daily_history_load(spark, landed, first, f"{scratch}/facts", f"{scratch}/rejects").collect() == []
 
     now = '{"dt":%d,"main":{"temp":281.0},"weather":[]}' % (start + 60)
-    polls = FE.land(FE.fetch(FE.current_requests(cities, "https://weather.invalid/now", "2025-03-01 00"), Canned(now), ["poll_id", "city_id"], 1000.0),
-                    f"{scratch}/polls")
+    polls = fetch_all(FE.current_requests(cities, "https://weather.invalid/now", "2025-03-01 00"),
+                      lambda r: FE.fetch(r, Canned(now), ["poll_id", "city_id"], 1000.0), f"{scratch}/polls", "poll_id")
     rows = hourly_current_batch_load(spark, polls, old, f"{scratch}/realtime", f"{scratch}/rejected")
     assert [(r.city_id, r.temp, r.weather_main) for r in rows.collect()] == [(1, 281.0, "")]
     assert hourly_current_batch_load(spark, polls, rows, f"{scratch}/realtime", f"{scratch}/rejected").collect() == []

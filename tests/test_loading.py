@@ -11,12 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql, assert_same_rows, data_root, duck_for, rows_of_spark
+from wxlake.functions.time import from_epoch_seconds, utc_date
 from wxlake.operators import audits
-from wxlake.operators.backfill import history_backfill_plan
+from wxlake.operators.backfill import history_backfill_plan, load_readiness, loaded_city_days
 from wxlake.operators.ingest import split_empty_responses
 from wxlake.plans import loading as L
 from wxlake.schemas import CITY_FILE, HISTORY_PAYLOADS, OBSERVATIONS
+from wxlake.sources.tables import Warehouse
 from wxlake.storage import VersionedTable
+from wxlake.storage.ledger import loaded_in_ledger, read_ledger, update_ledger
 
 SQL_CASES = [
     (L.load_city_dimension_job, L.LOAD_CITY_DIMENSION_SQL),
@@ -198,15 +201,38 @@ def test_split_empty_responses_stop(spark):
 def test_backfill_fills_gaps(spark):
     cities = spark.createDataFrame([(1, "A", 0.0, 0.0), (2, "B", 0.0, 0.0)], "city_id long, name string, latitude double, longitude double")
     facts = spark.createDataFrame([(1, dt.datetime(2024, 9, 2, 5))], "city_id long, date_time timestamp_ntz")
-    plan = history_backfill_plan(cities, facts, dt.date(2024, 9, 1), dt.date(2024, 9, 3)).collect()
+    plan = history_backfill_plan(cities, loaded_city_days(facts), dt.date(2024, 9, 1), dt.date(2024, 9, 3)).collect()
     assert sorted((r.city_id, r.day.day) for r in plan) == [(1, 1), (1, 3), (2, 1), (2, 2), (2, 3)]
     first = [r for r in plan if r.city_id == 1 and r.day.day == 1][0]
     assert (first.start_epoch, first.end_epoch) == (1725148800, 1725235199)
     with pytest.raises(ValueError):
-        history_backfill_plan(cities, facts, dt.date(2024, 9, 3), dt.date(2024, 9, 1))
+        history_backfill_plan(cities, loaded_city_days(facts), dt.date(2024, 9, 3), dt.date(2024, 9, 1))
     filled = facts.unionByName(spark.createDataFrame(
         [(r.city_id, dt.datetime.combine(r.day, dt.time(0))) for r in plan], "city_id long, date_time timestamp_ntz"))
-    assert history_backfill_plan(cities, filled, dt.date(2024, 9, 1), dt.date(2024, 9, 3)).count() == 0
+    assert history_backfill_plan(cities, loaded_city_days(filled), dt.date(2024, 9, 1), dt.date(2024, 9, 3)).count() == 0
+
+
+def test_ledger_equals_a_full_count_after_every_load(spark, scratch):
+    """Several loads, responses that land again and a load that is repeated."""
+    wh = Warehouse(spark, data_root("odd"))
+    ledger, facts, landed = f"{scratch}/ledger", wh.observations.filter("city_id % 2 = 0"), None
+    first, last = dt.date(2024, 9, 1), dt.date(2025, 8, 31)
+    update_ledger(facts, facts, None, ledger)
+    for part in ("request_id % 3 = 0", "request_id % 3 < 2", "request_id % 3 < 2", "true"):
+        payloads = wh.history_payloads.filter(part)
+        added = L.daily_history_load(spark, payloads, facts, f"{scratch}/facts", scratch, ledger=ledger)
+        facts = facts.unionByName(added)
+        landed = payloads if landed is None else landed.unionByName(payloads)
+        readings = facts.groupBy("city_id", utc_date("date_time").alias("day")).agg(F.count("*").alias("readings"))
+        requests = landed.groupBy("city_id", utc_date(from_epoch_seconds("start_epoch")).alias("day")).agg(
+            F.countDistinct("request_id").alias("requests"), F.max_by("status", F.struct("fetched_at", "request_id")).alias("last_status"))
+        full = readings.join(requests, ["city_id", "day"], "full_outer").fillna(0, ["readings", "requests"])
+        assert_same_rows(rows_of_spark(read_ledger(spark, ledger)), rows_of_spark(full))
+        held, scanned = loaded_in_ledger(spark, ledger), loaded_city_days(facts)
+        assert_same_rows(rows_of_spark(history_backfill_plan(wh.cities, held, first, last)),
+                         rows_of_spark(history_backfill_plan(wh.cities, scanned, first, last)))
+        assert_same_rows(rows_of_spark(load_readiness(spark, wh.cities, held, first, last)),
+                         rows_of_spark(load_readiness(spark, wh.cities, scanned, first, last)))
 
 
 def test_history_payload_audit_counts(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tests.conftest import assert_matches_sql, data_root
 from wxlake.operators import marts as M
 from wxlake.plans import analytics, daily_marts
 from wxlake.schemas import CITY_DIM, OBSERVATIONS
+from wxlake.sources.tables import Warehouse
 
 CASES = [
     (daily_marts.enrich_history_job, M.ENRICHED_HISTORY_SQL),
@@ -25,6 +27,7 @@ CASES = [
     (daily_marts.daily_feels_like_gap_job, M.DAILY_FEELS_LIKE_GAP_SQL),
     (daily_marts.realtime_daily_means_job, M.REALTIME_DAILY_MEANS_SQL),
     (daily_marts.weekly_temperature_summary_job, M.WEEKLY_TEMPERATURE_SUMMARY_SQL),
+    (daily_marts.monthly_degree_days_job, M.MONTHLY_DEGREE_DAYS_SQL),
 ]
 
 
@@ -35,6 +38,20 @@ def test_matches_duckdb(spark, sf, job, sql):
     assert_matches_sql(job(spark, root), root, sql)
 
 
+@pytest.mark.parametrize("model", M.MART_NAMES)
+def test_stored_marts_come_back_in_order(spark, scratch, model):
+    """Also when a mart is spread over several files."""
+    wh = Warehouse(spark, data_root("sf0.001"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = daily_marts.rebuild_mart(spark, wh.observations, wh.cities, model, f"{scratch}/mart").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(list(Path(scratch).glob("mart/*/*.parquet"))) == 8
+    keys = [tuple(v.encode() if isinstance(v, str) else v for v in (r[c] for c in M.mart_spec(model)[2])) for r in rows]
+    assert len(keys) > 100 and keys == sorted(keys)
+
+
 def _obs(city_id, ts, temp=None, humidity=None, wind=None, cloud=None, pressure=None):
     return (city_id, ts, temp, temp, pressure, humidity, wind, cloud, "Clear", "clear sky")
 

@@ -14,11 +14,11 @@ from wxlake.operators import marts as M
 from wxlake.operators.gap_fill import spatial_gap_fill
 from wxlake.plans import analytics, geography, history, realtime, rekey
 from wxlake.plans.catch_up import REQUEST_COLUMNS, history_catch_up
-from wxlake.plans.loading import refresh_extreme_mart, store_by_day
+from wxlake.plans.loading import refresh_extreme_mart
 from wxlake.schemas import OBSERVATIONS
 from wxlake.sources import fetch as FE
 from wxlake.sources.tables import Warehouse, table_path
-from wxlake.storage import read_appended
+from wxlake.storage import read_appended, store_by_day
 
 DAY = dt.datetime(2025, 3, 1)
 CITY = "city_id long, name string, latitude double, longitude double"
@@ -92,7 +92,7 @@ def test_refresh_leaves_files_of_untouched_days(spark, scratch):
     def files(day: int) -> list[str]:
         return sorted(str(p) for p in Path(f"{scratch}/mart/obs_date=2025-03-0{day}").glob("*.parquet"))
 
-    store_by_day(mart(facts), f"{scratch}/mart")
+    store_by_day(mart(facts), f"{scratch}/mart", ["city_name"])
     first, second = files(1), files(2)
     refresh_extreme_mart(spark, f"{scratch}/mart", facts, batch, cities)
     assert first and files(1) == first and files(2) != second

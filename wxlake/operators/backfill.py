@@ -1,7 +1,7 @@
 """Catch-up planning and load readiness.
 
-Both work on distinct loaded ``(city_id, day)`` pairs, pre-aggregated from the facts, so the
-hot test site collapses to one row per day before any join.
+Both work on the ``(city_id, day)`` pairs that have readings: from the ledger of city-days
+(:mod:`wxlake.storage.ledger`) where one is kept, else counted from the facts.
 """
 
 from __future__ import annotations
@@ -19,10 +19,9 @@ def _check_range(first: dt.date, last: dt.date) -> None:
         raise ValueError(f"first day {first} is after last day {last}")
 
 
-def loaded_city_days(facts: DataFrame, cities: DataFrame) -> DataFrame:
-    """Distinct ``(city_id, day)`` with at least one fact, for ids in the dimension."""
-    loaded = facts.select("city_id", utc_date("date_time").alias("day")).distinct()
-    return loaded.join(cities.select("city_id"), "city_id", "left_semi")
+def loaded_city_days(facts: DataFrame) -> DataFrame:
+    """Distinct ``(city_id, day)`` with at least one fact."""
+    return facts.select("city_id", utc_date("date_time").alias("day")).distinct()
 
 
 def day_range(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
@@ -30,7 +29,7 @@ def day_range(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
     return spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
 
 
-def history_backfill_plan(cities: DataFrame, facts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+def history_backfill_plan(cities: DataFrame, loaded: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Every city-day of ``[first, last]`` without loaded history, with its request bounds.
 
     Each city row generates its days (a generator, not a join), and loaded pairs are removed
@@ -38,16 +37,16 @@ def history_backfill_plan(cities: DataFrame, facts: DataFrame, first: dt.date, l
     """
     _check_range(first, last)
     wanted = cities.select("city_id", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
-    missing = wanted.join(loaded_city_days(facts, cities), ["city_id", "day"], "left_anti")
+    missing = wanted.join(loaded, ["city_id", "day"], "left_anti")
     start, end = day_epoch_bounds("day")
     return missing.select("city_id", "day", start.alias("start_epoch"), end.alias("end_epoch"))
 
 
-def load_readiness(spark: SparkSession, cities: DataFrame, facts: DataFrame, first: dt.date,
+def load_readiness(spark: SparkSession, cities: DataFrame, loaded: DataFrame, first: dt.date,
                    last: dt.date) -> DataFrame:
     """Per day of the range: distinct expected cities loaded, the expected count, and whether
     the day is complete.  Expected cities are dimension ids with any fact at all."""
-    loaded = loaded_city_days(facts, cities)
+    loaded = loaded.join(cities.select("city_id"), "city_id", "left_semi")
     expected = loaded.select("city_id").distinct().agg(F.count(F.lit(1))).scalar()
     per_day = loaded.groupBy("day").agg(F.count(F.lit(1)).alias("cities_loaded"))
     days = day_range(spark, first, last)

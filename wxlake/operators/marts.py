@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxlake.functions import classify_alert, exact_sum, kelvin_to_fahrenheit, truncate_to_day
+from wxlake.functions.time import month_start
 
 MART_NAMES = (
     "temp_trends_by_city", "humidity_vs_temp", "wind_speed_analysis",
@@ -233,6 +234,15 @@ def weekly_temperature_summary(daily: DataFrame) -> DataFrame:
                     "min_daily_mean_f", "max_daily_mean_f")
 
 
+def monthly_degree_days(daily: DataFrame, base: float = 65.0) -> DataFrame:
+    """Per city name and month, how far daily means (F) lie below ``base`` (heating) and above it (cooling) in sum.
+    Only days with a mean count."""
+    below = F.lit(base) - _mean("sum_temp", "n_temp")
+    return daily.filter(F.col("n_temp") > 0).groupBy("city_name", month_start("day").alias("month")).agg(
+        F.count("*").alias("days"), F.sum(F.greatest(below, F.lit(0.0))).alias("heating_degree_days"),
+        F.sum(F.greatest(-below, F.lit(0.0))).alias("cooling_degree_days"))
+
+
 def build_marts(daily: DataFrame) -> dict[str, DataFrame]:
     """All six marts from one shared daily aggregate, keyed by model name."""
     return {
@@ -425,6 +435,14 @@ FROM d GROUP BY 1, 2
 """
 
 
+MONTHLY_DEGREE_DAYS_SQL = f"""
+SELECT city_name, CAST(date_trunc('month', day) AS DATE) AS month, COUNT(*) AS days,
+       SUM(greatest(65 - avg_temp_fahrenheit, 0)) AS heating_degree_days,
+       SUM(greatest(avg_temp_fahrenheit - 65, 0)) AS cooling_degree_days
+FROM ({TEMP_TRENDS_BY_CITY_SQL}) WHERE avg_temp_fahrenheit IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def daily_pressure_change(correlation: DataFrame) -> DataFrame:
     """Each day's mean pressure and its change from the city's previous day that has one."""
     before = Window.partitionBy("city_name").orderBy("day")

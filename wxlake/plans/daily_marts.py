@@ -42,11 +42,14 @@ def hourly_alert_labels_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rebuild_mart(spark: SparkSession, observations: DataFrame, cities: DataFrame, model: str, target: str) -> DataFrame:
-    """Replace the mart stored under ``target`` in full and return what was stored."""
+    """Replace the mart stored under ``target`` in full and return what was stored, in the mart's order.
+
+    Files are read in any order, so the stored rows are sorted when read.
+    """
     table = VersionedTable(spark, target)
-    table.write(M.mart_from_daily(M.daily_city_stats(observations, cities), model))
-    stored = table.read()
-    return stored.orderBy("day") if model == "cloud_coverage_over_time" else stored
+    table.write(M.mart_from_daily(M.daily_city_stats(observations, cities), model, sort=False))
+    order = M.mart_spec(model)[2]
+    return table.read().orderBy(*order) if order else table.read()
 
 
 def _rebuild(spark: SparkSession, root: str, model: str) -> DataFrame:
@@ -110,3 +113,7 @@ def realtime_daily_means_job(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_temperature_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return M.weekly_temperature_summary(daily_stats_of(spark, root))
+
+
+def monthly_degree_days_job(spark: SparkSession, root: str) -> DataFrame:
+    return M.monthly_degree_days(daily_stats_of(spark, root))

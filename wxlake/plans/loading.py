@@ -18,8 +18,9 @@ from wxlake.session import checkpoint_root, new_run_dir
 from wxlake.sources.city_list import city_dimension_from_lines, parse_city_lines, quarantined_lines
 from wxlake.sources.tables import Warehouse
 from wxlake.storage import (
-    DAY_PARTITION, VersionedTable, append, append_observations, clustered_by_day, read_appended, with_day_partition,
+    DAY_PARTITION, VersionedTable, append, append_observations, read_appended, store_by_day, with_day_partition,
 )
+from wxlake.storage.ledger import read_ledger, update_ledger
 
 #: The catch-up range of the daily history load (inclusive UTC days).
 CATCH_UP_FIRST = dt.date(2024, 9, 1)
@@ -48,15 +49,19 @@ def city_id_repoint_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_history_load(spark: SparkSession, payloads: DataFrame, facts: DataFrame, target: str,
-                       rejects_root: str, keep: tuple[str, ...] = ()) -> DataFrame:
+                       rejects_root: str, keep: tuple[str, ...] = (), ledger: str | None = None) -> DataFrame:
     """Append usable, not-yet-loaded history readings to ``target`` (partitioned by day, one
     job: all or nothing) and write both reject tables.  Returns the appended rows, with the columns
-    of their request named in ``keep``."""
+    of their request named in ``keep``.  The ledger of city-days at ``ledger`` is brought up to date."""
     batch = prepare_history_batch(payloads, facts, keep=keep)
     batch.rejected_responses.write.mode("append").parquet(f"{rejects_root}/rejected_responses")
     batch.rejected_records.write.mode("append").parquet(f"{rejects_root}/rejected_records")
     rows = batch.rows.checkpoint()  # the facts may be the target, which the append changes
     append(with_day_partition(rows.select(*OBSERVATIONS.names)), target, sort_within=["city_id", "date_time"])
+    if ledger:
+        held = facts.select(*(c for c in facts.columns if c in ("city_id", "date_time", DAY_PARTITION)))
+        added = with_day_partition(rows).select(*held.columns)
+        update_ledger(held.unionByName(added), added, payloads, ledger)
     return rows.select(*OBSERVATIONS.names, *keep)
 
 
@@ -87,6 +92,15 @@ def daily_history_load_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_history_load(spark, wh.history_payloads, wh.observations, f"{run}/weather_obs_appended", run)
 
 
+def history_day_ledger_job(spark: SparkSession, root: str) -> DataFrame:
+    """Start a ledger from the stored facts, load the landed responses, and return the ledger after the load."""
+    wh, run = Warehouse(spark, root), new_run_dir(spark, "history_day_ledger")
+    ledger = f"{run}/ledger"
+    update_ledger(wh.observations, wh.observations, None, ledger)
+    daily_history_load(spark, wh.history_payloads, wh.observations, f"{run}/weather_obs_appended", run, ledger=ledger)
+    return read_ledger(spark, ledger)
+
+
 def api_error_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return audits.api_error_summary(Warehouse(spark, root).history_payloads)
 
@@ -106,12 +120,12 @@ def late_landing_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 def history_backfill_plan_job(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
-    return backfill.history_backfill_plan(wh.cities, wh.observations, CATCH_UP_FIRST, CATCH_UP_LAST)
+    return backfill.history_backfill_plan(wh.cities, backfill.loaded_city_days(wh.observations), CATCH_UP_FIRST, CATCH_UP_LAST)
 
 
 def load_readiness_job(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
-    return backfill.load_readiness(spark, wh.cities, wh.observations, CATCH_UP_FIRST, CATCH_UP_LAST)
+    return backfill.load_readiness(spark, wh.cities, backfill.loaded_city_days(wh.observations), CATCH_UP_FIRST, CATCH_UP_LAST)
 
 
 def dedupe_observations(facts: DataFrame) -> DataFrame:
@@ -141,12 +155,6 @@ def dedupe_fact_table_job(spark: SparkSession, root: str) -> DataFrame:
     return dedupe_fact_table(spark, Warehouse(spark, root).observations, f"{run}/weather_obs")
 
 
-def store_by_day(mart: DataFrame, path: str) -> None:
-    """Write mart rows in one folder per day, replacing the days they hold and leaving the others alone."""
-    (clustered_by_day(with_day_partition(mart, "day"), DAY_PARTITION, ["city_name"])
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY_PARTITION).parquet(path))
-
-
 def refresh_extreme_mart(spark: SparkSession, mart_path: str, facts: DataFrame, batch: DataFrame, cities: DataFrame) -> None:
     """Bring the labelled daily mart up to date after ``batch`` joined ``facts``.
 
@@ -162,7 +170,7 @@ def refresh_extreme_mart(spark: SparkSession, mart_path: str, facts: DataFrame,
                   .join(touched, ["city_name", "day"], "left_semi"))
     stored = read_appended(spark, mart_path, recomputed.schema).join(days, "day", "left_semi").select(*recomputed.columns)
     kept = stored.join(touched, ["city_name", "day"], "left_anti").select(*recomputed.columns)
-    store_by_day(kept.unionByName(recomputed).checkpoint(), mart_path)  # the write replaces files that it reads
+    store_by_day(kept.unionByName(recomputed).checkpoint(), mart_path, ["city_name"])  # the write replaces files that it reads
 
 
 def daily_mart_incremental_refresh_job(spark: SparkSession, root: str) -> DataFrame:
@@ -171,7 +179,7 @@ def daily_mart_incremental_refresh_job(spark: SparkSession, root: str) -> DataFr
     run = new_run_dir(spark, "daily_mart_incremental_refresh")
     path = f"{run}/extreme_weather_events"
     mart = M.mart_from_daily(M.daily_city_stats(wh.observations, wh.cities), "extreme_weather_events", sort=False)
-    store_by_day(mart, path)
+    store_by_day(mart, path, ["city_name"])
     appended = daily_history_load(spark, wh.history_payloads, wh.observations, f"{run}/weather_obs_appended", run)
     refresh_extreme_mart(spark, path, wh.observations, appended, wh.cities)
     return read_appended(spark, path, mart.schema)

@@ -43,6 +43,12 @@ def append(df: DataFrame, target: str, partition_by: str | None = DAY_PARTITION,
     writer.parquet(target)
 
 
+def store_by_day(rows: DataFrame, path: str, within: list[str]) -> None:
+    """Write rows in one folder per ``day``, replacing the days they hold and leaving the others alone."""
+    (clustered_by_day(with_day_partition(rows, "day"), DAY_PARTITION, within)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY_PARTITION).parquet(path))
+
+
 def read_appended(spark: SparkSession, target: str, schema=None) -> DataFrame:
     """Read a table written by :func:`append` (the partition column dropped).  With a schema,
     a table whose appends were all empty reads as empty."""
