@@ -4,6 +4,7 @@ replayed latest-conditions history, the integrity check and the gated daily buil
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ SQL_CASES = [
     (H.snapshot_temp_trends_job, H.SNAPSHOT_TEMP_TRENDS_SQL),
     (H.snapshot_latest_conditions_job, H.SNAPSHOT_LATEST_CONDITIONS_SQL),
     (H.snapshot_integrity_check_job, H.SNAPSHOT_INTEGRITY_CHECK_SQL),
+    (H.version_revised_means_job, H.VERSION_REVISED_MEANS_SQL),
 ]
 
 
@@ -71,6 +73,41 @@ def test_scd2_cases_over_runs(spark):
     assert scd2.snapshot_integrity_problems(h5.drop("upd").withColumnRenamed("v", "avg_temp_fahrenheit")).count() == 0
 
 
+def test_runs_leave_files_of_closed_rows_alone(spark, scratch):
+    """Each run equals a merge into the whole history, though it stores only what it changed."""
+    def mart(*rows):
+        return spark.createDataFrame([(n, _t(d), v) for n, d, v in rows], "city_name string, day timestamp_ntz, avg_temp_fahrenheit double")
+
+    def closed_files():
+        return {p: p.stat().st_mtime_ns for p in Path(scratch).glob("*/state=closed/*.parquet")}
+
+    runs = [mart(("a", 1, 1.0), ("b", 1, 2.0)), mart(("b", 1, 2.0), ("c", 1, 3.0)), mart(("a", 1, 5.0), ("c", 1, 3.0)), mart(("a", 1, 5.0)), mart()]
+    whole = scd2.empty_history(spark, runs[0].schema)
+    kept = {}
+    for n, source in enumerate(runs):
+        whole = scd2.scd2_merge(whole, source, scd2.city_day_key, "day", _t(10 + n)).checkpoint()
+        stored = H.snapshot_mart(source, scratch, _t(10 + n))
+        assert sorted(map(repr, stored.collect())) == sorted(map(repr, whole.select(*stored.columns).collect()))
+        assert all(closed_files()[p] == at for p, at in kept.items())
+        kept = closed_files()
+    assert H.history_table(runs[0], scratch).closed_rows().count() == 4
+
+
+def test_revised_means_get_one_new_version(spark):
+    day = _t(1)
+    schema = scd2.history_schema(spark.createDataFrame([], "city_name string, day timestamp_ntz, avg_temp_fahrenheit double").schema)
+    rows = [("a", day, 1.0, "a1", day, day, None), ("a", day, 2.0, "a2", day, day, None), ("b", day, 1.0, "b1", day, day, None),
+            ("b", day, 5.0, "b2", day, day, None), ("c", day, None, "c1", day, day, None), ("gone", day, 1.0, "g1", day, day, None)]
+    mart = spark.createDataFrame([("a", day, 5.0), ("b", day, 5.0), ("c", day, 5.0), ("new", day, 5.0)],
+                                 "city_name string, day timestamp_ntz, avg_temp_fahrenheit double")
+    revised = scd2.revise_open_rows(spark.createDataFrame(rows, schema), mart, _t(9))
+    got = sorted((r.city_name, r.avg_temp_fahrenheit or 0.0, r.valid_from.day, r.valid_to and r.valid_to.day) for r in revised.collect())
+    assert got == sorted([("a", 1.0, 1, 9), ("a", 2.0, 1, 9), ("a", 5.0, 9, None), ("b", 1.0, 1, 9), ("b", 5.0, 1, None),
+                          ("c", 0.0, 1, 9), ("c", 5.0, 9, None), ("gone", 1.0, 1, None)], key=lambda r: r[:3])
+    left = revised.filter("valid_to IS NULL")
+    assert sorted(map(tuple, scd2.revise_open_rows(left, mart, _t(10)).collect())) == sorted(map(tuple, left.collect()))
+
+
 def test_scd2_rejects_repeated_source_keys(spark):
     empty = scd2.empty_history(spark, spark.createDataFrame([], SRC).schema)
     with pytest.raises(Exception):

@@ -45,16 +45,28 @@ def city_id_key() -> Column:
     return F.col("city_id").cast("string")
 
 
-def empty_history(spark, source_schema: T.StructType) -> DataFrame:
-    fields = list(source_schema.fields) + [
+def history_schema(source_schema: T.StructType) -> T.StructType:
+    return T.StructType(list(source_schema.fields) + [
         T.StructField("scd_id", T.StringType()), T.StructField("updated_at", T.TimestampNTZType()),
-        T.StructField("valid_from", T.TimestampNTZType()), T.StructField("valid_to", T.TimestampNTZType())]
-    return spark.createDataFrame([], T.StructType(fields))
+        T.StructField("valid_from", T.TimestampNTZType()), T.StructField("valid_to", T.TimestampNTZType())])
+
+
+def empty_history(spark, source_schema: T.StructType) -> DataFrame:
+    return spark.createDataFrame([], history_schema(source_schema))
 
 
 def scd2_merge(history: DataFrame, source: DataFrame, key: KeyFn, updated_at: str | Column,
                run_ts, invalidate_deletes: bool = True, validate_keys: bool = True) -> DataFrame:
-    """The whole new history after merging ``source`` into ``history`` at ``run_ts``.
+    """The whole new history after merging ``source`` into ``history`` at ``run_ts``: see :func:`merge_open_rows`."""
+    closed, open_ = history.filter("valid_to IS NOT NULL"), history.filter("valid_to IS NULL")
+    merged = merge_open_rows(open_, closed, source, key, updated_at, run_ts, invalidate_deletes, validate_keys)
+    return closed.select(*source.columns, *SCD_COLUMNS).unionByName(merged)
+
+
+def merge_open_rows(open_: DataFrame, closed: DataFrame, source: DataFrame, key: KeyFn, updated_at: str | Column,
+                    run_ts, invalidate_deletes: bool = True, validate_keys: bool = True) -> DataFrame:
+    """The rows open after merging ``source`` into the ``open_`` rows at ``run_ts``, and those that the merge
+    closes.  Of the rows ``closed`` before, only the keys are read.
 
     ``key`` builds the business key from a row's columns (source and history share them);
     ``updated_at`` is the source's version timestamp column or expression.  A NULL or repeated
@@ -68,13 +80,10 @@ def scd2_merge(history: DataFrame, source: DataFrame, key: KeyFn, updated_at: st
         n = F.count(F.lit(1)).over(Window.partitionBy("_key"))
         src = src.withColumn("_check", F.when(F.col("_key").isNull() | (n > 1),
                                               F.raise_error(F.lit("snapshot source key is NULL or repeated"))))
-    hist = history.withColumn("_key", key())
-    closed = hist.filter(F.col("valid_to").isNotNull())
-    open_ = hist.filter(F.col("valid_to").isNull())
-    had_closed = closed.select("_key").distinct().withColumn("_had_closed", F.lit(True))
+    had_closed = closed.select(key().alias("_key")).distinct().withColumn("_had_closed", F.lit(True))
     src = src.join(had_closed, "_key", "left")
 
-    o = open_.select("_key", F.struct(*value_cols, *SCD_COLUMNS).alias("o"))
+    o = open_.select(key().alias("_key"), F.struct(*value_cols, *SCD_COLUMNS).alias("o"))
     s = src.select("_key", "_had_closed", "_upd", F.struct(*value_cols).alias("s"),
                    *(["_check"] if validate_keys else []))
     m = o.join(s, "_key", "full_outer")
@@ -101,9 +110,7 @@ def scd2_merge(history: DataFrame, source: DataFrame, key: KeyFn, updated_at: st
         .otherwise(F.array(inserted))
     if validate_keys:
         rows = F.when(F.col("_check").isNull(), rows)
-    merged = m.select(F.explode(rows).alias("r")).select("r.*")
-    kept_closed = closed.select(*value_cols, *SCD_COLUMNS)
-    return kept_closed.unionByName(merged)
+    return m.select(F.explode(rows).alias("r")).select("r.*")
 
 
 def first_snapshot(source: DataFrame, key: KeyFn, updated_at: str) -> DataFrame:
@@ -191,12 +198,37 @@ def snapshot_integrity_problems(history: DataFrame) -> DataFrame:
     return df.select("scd_id", "city_name", "day", F.explode(problems).alias("problem"))
 
 
+def _with_current_means(history: DataFrame, mart: DataFrame, tolerance: float) -> DataFrame:
+    """Open versions with the mart's mean, and whether they are ``outdated``: their stored mean differs by
+    more than ``tolerance`` degrees, or only one of the two is known."""
+    current = mart.select("city_name", "day", nan_to_null("avg_temp_fahrenheit").alias("current_mean"), F.lit(True).alias("in_mart"))
+    stored = nan_to_null("avg_temp_fahrenheit")
+    differs = (F.abs(F.col("current_mean") - stored) > tolerance) | (stored.isNull() != F.col("current_mean").isNull())
+    return history.filter("valid_to IS NULL").join(current, ["city_name", "day"], "left").withColumn(
+        "outdated", F.coalesce(F.col("in_mart") & differs, F.lit(False)))
+
+
 def snapshot_revisions(history: DataFrame, mart: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """Open versions whose stored mean differs from the mart's by more than ``tolerance`` degrees, or where only
-    one of the two is known.  A merge compares days, not means, so these versions are never replaced."""
-    stored = history.filter("valid_to IS NULL").select("scd_id", "city_name", "day", nan_to_null("avg_temp_fahrenheit").alias("stored_mean"))
-    current = mart.select("city_name", "day", nan_to_null("avg_temp_fahrenheit").alias("current_mean"))
-    both = stored.join(current, ["city_name", "day"]).withColumn("difference", F.col("current_mean") - F.col("stored_mean"))
-    one_sided = F.col("stored_mean").isNull() != F.col("current_mean").isNull()
-    return (both.filter((F.abs("difference") > tolerance) | one_sided)
-            .select("scd_id", "city_name", "day", "stored_mean", "current_mean", "difference"))
+    """Open versions whose stored mean no longer agrees with the mart's.  A merge compares days, not means, so it
+    never replaces these versions; :func:`revise_open_rows` does."""
+    return (_with_current_means(history, mart, tolerance).filter("outdated")
+            .withColumn("stored_mean", nan_to_null("avg_temp_fahrenheit"))
+            .select("scd_id", "city_name", "day", "stored_mean", "current_mean", (F.col("current_mean") - F.col("stored_mean")).alias("difference")))
+
+
+def revise_open_rows(open_: DataFrame, mart: DataFrame, run_ts, tolerance: float = 0.01) -> DataFrame:
+    """The open rows after a revision at ``run_ts``, and the outdated ones that it closes.
+
+    A city-day whose open versions are all outdated gets one new version with the mart's mean.  A second
+    revision with the same mart changes nothing.
+    """
+    run = ntz_literal(run_ts)
+    versions = Window.partitionBy("city_name", "day")
+    rows = _with_current_means(open_, mart, tolerance).withColumns({
+        "replace": F.bool_and("outdated").over(versions) & (F.row_number().over(versions.orderBy("scd_id")) == 1),
+        "valid_to": F.when(F.col("outdated"), run)})
+    new = {"avg_temp_fahrenheit": F.col("current_mean"), "scd_id": scd_hash(city_day_key(), run), "updated_at": run, "valid_from": run,
+           "valid_to": F.lit(None).cast("timestamp_ntz")}
+    kept = F.struct(*open_.columns)
+    fresh = F.struct(*(new.get(c, F.col(c)).alias(c) for c in open_.columns))
+    return rows.select(F.inline(F.when(F.col("replace"), F.array(kept, fresh)).otherwise(F.array(kept))))

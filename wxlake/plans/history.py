@@ -15,6 +15,7 @@ from wxlake.plans.daily_marts import daily_stats_of
 from wxlake.session import checkpoint_root, new_run_dir
 from wxlake.sources.tables import Warehouse
 from wxlake.storage import VersionedTable
+from wxlake.storage.history_table import HistoryTable
 
 #: Run time of the snapshot merged into the stored temperature-trend history.
 TREND_SNAPSHOT_RUN_TS = dt.datetime(2025, 9, 2, 6, 0, 0)
@@ -30,18 +31,24 @@ SNAPSHOT_OF_MART = {
 }
 
 
-def snapshot_mart(mart: DataFrame, table: VersionedTable, run_ts, history: DataFrame | None = None) -> DataFrame:
-    """Merge a daily mart into its type-2 history (key ``city_name-day``, ``updated_at = day``),
-    writing the result as the table's next version and returning it.
+def history_table(mart: DataFrame, path: str) -> HistoryTable:
+    """The type-2 history of a daily mart, stored under ``path``."""
+    return HistoryTable(mart.sparkSession, path, scd2.history_schema(mart.schema))
 
-    ``history`` defaults to the table's current version; with none, this is a first run.
+
+def snapshot_mart(mart: DataFrame, path: str, run_ts, history: DataFrame | None = None) -> DataFrame:
+    """Merge a daily mart into its type-2 history under ``path`` (key ``city_name-day``, ``updated_at = day``)
+    and return the new history.
+
+    A first run takes over ``history``, where given, and merges the mart into it.
     """
-    if history is None and table.exists():
-        history = table.read()
-    if history is None:
-        new = scd2.first_snapshot(mart, scd2.city_day_key, "day")
+    table = history_table(mart, path)
+    if not table.exists() and history is not None:
+        table.write(history)
+    if table.exists():
+        new = scd2.merge_open_rows(table.open_rows(), table.closed_rows(), mart, scd2.city_day_key, "day", run_ts)
     else:
-        new = scd2.scd2_merge(history, mart, scd2.city_day_key, "day", run_ts)
+        new = scd2.first_snapshot(mart, scd2.city_day_key, "day")
     table.write(new)
     return table.read()
 
@@ -50,7 +57,7 @@ def _mart_snapshot_job(model: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
         run = new_run_dir(spark, SNAPSHOT_OF_MART[model])
         mart = M.mart_from_daily(daily_stats_of(spark, root), model, sort=False)
-        return snapshot_mart(mart, VersionedTable(spark, f"{run}/{SNAPSHOT_OF_MART[model]}"), TREND_SNAPSHOT_RUN_TS)
+        return snapshot_mart(mart, f"{run}/{SNAPSHOT_OF_MART[model]}", TREND_SNAPSHOT_RUN_TS)
     job.__name__ = f"{SNAPSHOT_OF_MART[model]}_job"
     job.__doc__ = f"First run of the type-2 history of ``{model}`` into an empty history table."
     return job
@@ -64,13 +71,21 @@ snapshot_extreme_weather_events_job = _mart_snapshot_job("extreme_weather_events
 
 
 def snapshot_temp_trends_job(spark: SparkSession, root: str) -> DataFrame:
-    """Merge today's temperature-trend mart into the stored history; the new history is a new
-    version, the stored one is only read."""
+    """Merge today's temperature-trend mart into a copy of the stored history, which is only read."""
     wh = Warehouse(spark, root)
     run = new_run_dir(spark, "snapshot_temp_trends")
     mart = M.mart_from_daily(daily_stats_of(spark, root), "temp_trends_by_city", sort=False)
-    table = VersionedTable(spark, f"{run}/snapshot_temp_trends")
-    return snapshot_mart(mart, table, TREND_SNAPSHOT_RUN_TS, history=wh.trend_history)
+    return snapshot_mart(mart, f"{run}/snapshot_temp_trends", TREND_SNAPSHOT_RUN_TS, history=wh.trend_history)
+
+
+def version_revised_means_job(spark: SparkSession, root: str) -> DataFrame:
+    """Replace outdated open versions in a copy of the stored history by versions with the current means."""
+    wh = Warehouse(spark, root)
+    mart = M.mart_from_daily(daily_stats_of(spark, root), "temp_trends_by_city", sort=False)
+    table = history_table(mart, f"{new_run_dir(spark, 'version_revised_means')}/snapshot_temp_trends")
+    table.write(wh.trend_history)
+    table.write(scd2.revise_open_rows(table.open_rows(), mart, TREND_SNAPSHOT_RUN_TS))
+    return table.read()
 
 
 def snapshot_latest_conditions_job(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +149,7 @@ def daily_mart_build(spark: SparkSession, observations: DataFrame, cities: DataF
     if all_passed:
         for model, name in SNAPSHOT_OF_MART.items():
             history = trend_history if model == "temp_trends_by_city" else None
-            snapshot_mart(stored[model], VersionedTable(spark, f"{target}/snapshots/{name}"), run_ts, history)
+            snapshot_mart(stored[model], f"{target}/snapshots/{name}", run_ts, history)
     return checks
 
 
@@ -154,6 +169,21 @@ WHERE abs(avg_temp_fahrenheit - stored_mean) > 0.01 OR (stored_mean IS NULL) <>
 """
 
 
+VERSION_REVISED_MEANS_SQL = f"""
+WITH r AS ({SNAPSHOT_REVISION_REPORT_SQL}),
+run AS (SELECT TIMESTAMP '2025-09-02 06:00:00' AS ts),
+h AS (SELECT *, valid_to IS NULL AND scd_id IN (SELECT scd_id FROM r) AS outdated FROM trend_history)
+SELECT city_name, day, avg_temp_fahrenheit, scd_id, updated_at, valid_from,
+       CASE WHEN outdated THEN (SELECT ts FROM run) ELSE valid_to END AS valid_to
+FROM h
+UNION ALL
+SELECT DISTINCT r.city_name, r.day, current_mean,
+       md5(r.city_name || '-' || strftime(r.day, '%Y-%m-%d %H:%M:%S') || '|' || strftime(ts, '%Y-%m-%d %H:%M:%S')), ts, ts, CAST(NULL AS TIMESTAMP)
+FROM r CROSS JOIN run
+WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.city_name = r.city_name AND h.day = r.day AND h.valid_to IS NULL AND NOT h.outdated)
+"""
+
+
 def _snapshot_sql(mart_sql: str) -> str:
     return f"""
 SELECT m.*, md5(m.city_name || '-' || strftime(m.day, '%Y-%m-%d %H:%M:%S') || '|' || strftime(m.day, '%Y-%m-%d %H:%M:%S')) AS scd_id,
