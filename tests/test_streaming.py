@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import time
 
 import pytest
 
@@ -52,8 +54,30 @@ def test_restart_resumes_without_loss_or_duplicates(spark, scratch):
     assert_same_rows(rows_of_spark(final), rows_of_spark(batch))
 
 
+def test_copies_are_found_after_their_ids_expired(spark, scratch):
+    """Made-up polls: late ones still count, and copies that return later are dropped though the state is empty."""
+    body = '{"dt": %d, "main": {"temp": 280.0}}'
+    t = dt.datetime(2025, 7, 1)
+    taken = []
+
+    def land_and_run(part, ids):
+        rows = [(i, i % 5, t + dt.timedelta(hours=i), body % (1751328000 + 3600 * i) if i % 4 else "{}") for i in ids]
+        spark.createDataFrame(rows, CURRENT_PAYLOADS).write.parquet(f"{scratch}/landing/part={part}")
+        handler = R.without_old_copies(lambda batch, _: taken.extend(r.poll_id for r in batch.collect()), f"{scratch}/taken", "1 second")
+        query = R.run_available(R.stream_readings(spark, f"{scratch}/landing", remember="1 second"), handler, f"{scratch}/checkpoint")
+        query.awaitTermination()
+        return query.lastProgress["stateOperators"][0]["numRowsTotal"]
+
+    land_and_run(0, range(100, 200))
+    time.sleep(2.5)
+    land_and_run(1, [150, 150, *range(200, 220)])
+    time.sleep(2.5)
+    held = land_and_run(2, [3, 4, 100, 104, 199, 215, 3])
+    assert sorted(taken) == [3, 4, *range(100, 220)]
+    assert held < 30
+
+
 def test_latest_conditions_ignores_late_older_readings(spark, scratch):
-    import datetime as dt
     t = dt.datetime(2025, 7, 1, 12)
     body = '{{"dt": {dt}, "main": {{"temp": {temp}}}, "weather": [{{"main": "Clear", "description": "x"}}]}}'
     e = int(dt.datetime(2025, 7, 1, 12).replace(tzinfo=dt.timezone.utc).timestamp())

@@ -32,10 +32,14 @@ def _run(stream: DataFrame, handler, work: str) -> None:
     R.run_available(stream, handler, f"{work}/checkpoint").awaitTermination()
 
 
+def _run_once_per_poll(spark: SparkSession, landing_dir: str, file_glob: str | None, handler, work: str) -> None:
+    _run(R.stream_readings(spark, landing_dir, file_glob), R.without_old_copies(handler, f"{work}/polls_taken"), work)
+
+
 def stream_current_load(spark: SparkSession, landing_dir: str, work: str, file_glob: str | None = None) -> DataFrame:
     """Run the realtime load over everything landed; returns the streamed realtime table."""
     target = f"{work}/realtime_stream"
-    _run(R.stream_readings(spark, landing_dir, file_glob), R.realtime_load_handler(target, f"{work}/realtime_rejects"), work)
+    _run_once_per_poll(spark, landing_dir, file_glob, R.realtime_load_handler(target, f"{work}/realtime_rejects"), work)
     return R.read_batches(spark, target, OBSERVATIONS)
 
 
@@ -43,21 +47,21 @@ def stream_enriched(spark: SparkSession, landing_dir: str, cities_path: str, wor
     """Join everything landed to its cities; returns the enriched view, also published in the session."""
     target = f"{work}/realtime_enriched"
     handler = R.enriched_handler(spark, R.dimension_reader(spark, cities_path), target)
-    _run(R.stream_readings(spark, landing_dir, file_glob), handler, work)
+    _run_once_per_poll(spark, landing_dir, file_glob, handler, work)
     return R.publish_realtime_view(spark, target, ENRICHED)
 
 
 def stream_hourly_means(spark: SparkSession, landing_dir: str, work: str, file_glob: str | None = None) -> DataFrame:
     """Add everything landed to the hourly sums; returns the means per city and clock hour."""
     target = f"{work}/hourly_partials"
-    _run(R.stream_readings(spark, landing_dir, file_glob), R.hourly_partials_handler(target), work)
+    _run_once_per_poll(spark, landing_dir, file_glob, R.hourly_partials_handler(target), work)
     return R.combine_hourly_partials(R.read_batches(spark, target, R.HOURLY_PARTIALS))
 
 
 def stream_alerts(spark: SparkSession, landing_dir: str, cities_path: str, work: str, file_glob: str | None = None) -> DataFrame:
     """Label everything landed; returns the alert feed."""
     target = f"{work}/alerts"
-    _run(R.stream_readings(spark, landing_dir, file_glob), R.alert_handler(R.dimension_reader(spark, cities_path), target), work)
+    _run_once_per_poll(spark, landing_dir, file_glob, R.alert_handler(R.dimension_reader(spark, cities_path), target), work)
     return R.read_batches(spark, target, R.ALERT_FEED)
 
 
