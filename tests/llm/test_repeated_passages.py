@@ -40,7 +40,7 @@ def made_up_texts() -> list[str | None]:
     return texts + [texts[30], texts[-2], texts[30]]
 
 
-@pytest.mark.parametrize("together", [1000, 1])
+@pytest.mark.parametrize("together", [1000, 5, 1])
 def test_matches_brute_force(spark, together, monkeypatch):
     texts = made_up_texts()
     monkeypatch.setattr(R.repeated_spans, "__defaults__", (R.SPAN, R.GRAM, together))

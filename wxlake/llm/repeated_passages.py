@@ -6,14 +6,15 @@ windows have equal keys, at the same place inside them.  Neighbouring windows wi
 segment.  Segments that occur twice as a whole are settled by counting.  The others with a common
 key are compared as a suffix array: a mergesort of suffixes, where a binary search over prefix
 polynomial hashes finds how far two suffixes agree, checked on the bytes themselves.  In sorted
-order the longest agreement of a suffix is with a neighbour.
+order the longest agreement of a suffix is with a neighbour.  Where very many segments share a key,
+they are first parted by the bytes beside the common gram.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cmp_to_key, lru_cache
+from functools import cmp_to_key, lru_cache, reduce
 from itertools import accumulate
 
 import numpy as np
@@ -180,46 +181,59 @@ RANGES = "key long, content long, first long, last long"
 
 
 def compared(parts: DataFrame, span: int) -> DataFrame:
-    """Repeated starts of segments, each key's segments sorted together in one task."""
+    """Repeated starts of segments, each group's segments sorted together in one task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def settle() -> pa.RecordBatch:
-            contents = list(group)
-            both = Suffixes([group[c][0] for c in contents], [group[c][1] for c in contents], span)
-            found = {(key, contents[i], first, last) for i, first, last in both.repeated()} if len(group) > 1 else ()
+            names = list(members)
+            both = Suffixes([members[n][0] for n in names], [members[n][1] for n in names], span)
+            found = {(*names[i], first, last) for i, first, last in both.repeated()} if len(members) > 1 else ()
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)] or
                                               [pa.array([], pa.int64())] * 4, names=["key", "content", "first", "last"])
 
-        key, group = None, {}
+        group, members = None, {}
         for batch in batches:
-            for k, content, anchor, data in zip(*(c.to_pylist() for c in batch.columns)):
-                if k != key:
-                    if len(group) > 1:
+            for g, key, content, anchor, data in zip(*(c.to_pylist() for c in batch.columns)):
+                if g != group:
+                    if len(members) > 1:
                         yield settle()
-                    key, group = k, {}
-                group[content] = (data, anchor)
+                    group, members = g, {}
+                members[key, content] = (data, anchor)
         yield settle()
 
-    return (parts.select("key", "content", "anchor", "data").repartition("key").sortWithinPartitions("key")
+    return (parts.select("group", "key", "content", "anchor", "data").repartition("group").sortWithinPartitions("group")
             .mapInArrow(run, RANGES))
 
 
-def counted(parts: DataFrame, span: int) -> DataFrame:
-    """The same for keys with very many segments: their windows are counted by content.
+def parted(parts: DataFrame, span: int, gram: int, together: int) -> tuple[list[DataFrame], DataFrame | None]:
+    """Groups of at most ``together`` segments for those of larger groups, and the ranges found on the way.
 
-    Counting spreads one key's windows over all tasks, which a common sort can't.
+    All segments of a group share some bytes, at first their gram.  A window around these has at
+    least half of its other bytes on one side of them.  Every segment therefore joins the group of
+    those with the same bytes on the left, and that with the same bytes on the right: equal windows meet in
+    one of them.  Groups that are still too large are parted again, until the shared bytes are a whole window.
     """
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, content, n, data in zip(*(c.to_pylist() for c in batch.columns)):
-                digests = [xxhash.xxh3_128_digest(data[i:i + span]) for i in range(n)]
-                yield pa.RecordBatch.from_arrays([pa.array([key] * n), pa.array([content] * n), pa.array(range(n), pa.int64()),
-                                                  pa.array(digests, pa.binary())], names=["key", "content", "first", "window"])
-
-    rows = (parts.select("key", "content", "windows", "data")
-            .mapInArrow(windows, "key long, content long, first long, window binary"))
-    twice = rows.groupBy("window").agg(F.count("*").alias("n")).filter("n > 1").select("window")
-    return rows.join(twice, "window", "left_semi").select("key", "content", "first", F.col("first").alias("last"))
+    small, shared = [], gram
+    large = parts.withColumns({"group": F.col("key"), "lo": F.col("anchor").cast("int")}).drop("classes")
+    while large is not None and shared < span and not large.isEmpty():
+        more = -(-(span - shared) // 2)
+        sides = F.array(
+            F.when(F.col("lo") >= more, F.struct(
+                F.xxhash64("group", F.lit("left"), F.substring("data", F.col("lo") - more + 1, F.lit(more))).alias("group"),
+                (F.col("lo") - more).alias("lo"))),
+            F.when(F.col("lo") + shared + more <= F.octet_length("data"), F.struct(
+                F.xxhash64("group", F.lit("right"), F.substring("data", F.col("lo") + shared + 1, F.lit(more))).alias("group"),
+                F.col("lo"))))
+        shared += more
+        rows = saved(large.withColumn("side", F.explode(F.array_compact(sides))).select(
+            "key", "content", "anchor", "data", "side.*"), "passages")
+        # Few groups are large, so their list is short, and the segments needn't be shuffled to find theirs.
+        sizes = rows.groupBy("group").agg(F.count("*").alias("members"))
+        crowded = sizes.filter(F.col("members") > (together if shared < span else 1)).select("group")
+        large = rows.join(crowded, "group", "left_semi")
+        if shared < span:
+            small.append(rows.join(crowded, "group", "left_anti").drop("lo"))
+    return small, large if shared >= span else None
 
 
 def repeated_spans(texts: DataFrame, span: int = SPAN, gram: int = GRAM, together: int = 1000) -> DataFrame:
@@ -243,6 +257,9 @@ def repeated_spans(texts: DataFrame, span: int = SPAN, gram: int = GRAM, togethe
     names = [*TEXT_ID, "key", "content", "start", "windows", "anchor"]
     runs = saved(texts.filter(F.octet_length("text") >= span).select(*TEXT_ID, "text").mapInArrow(
         cut_up, ", ".join(f"{n} long" for n in names)), "passages")
+    # Most keys occur once.  Counting the keys alone leaves little to carry any further.
+    often = runs.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    runs = saved(runs.join(often, "key", "left_semi"), "passages")
     # All firsts come from one row, and any row with the content will do.
     classes = runs.groupBy("key", "content").agg(
         F.count("*").alias("copies"), *(F.first(c).alias(c) for c in (*TEXT_ID, "start", "windows", "anchor")))
@@ -257,10 +274,14 @@ def repeated_spans(texts: DataFrame, span: int = SPAN, gram: int = GRAM, togethe
                                       (F.col("p.windows") + span - 1).cast("int")).alias("data")))
     parts = saved(cut.groupBy("key", "content").agg(*(F.min(c).alias(c) for c in ("classes", "windows", "anchor", "data"))),
                   "passages")
-    ranges = (compared(parts.filter(F.col("classes") <= together), span)
-              .unionByName(counted(parts.filter(F.col("classes") > together), span))
-              .unionByName(shared.filter("copies > 1").select(
-                  "key", "content", F.lit(0).cast("long").alias("first"), (F.col("windows") - 1).alias("last"))))
+    small, whole = parted(parts.filter(F.col("classes") > together), span, gram, together)
+    groups = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), small,
+                    parts.filter(F.col("classes") <= together).withColumn("group", F.col("key")))
+    ranges = compared(groups, span).unionByName(shared.filter("copies > 1").select(
+        "key", "content", F.lit(0).cast("long").alias("first"), (F.col("windows") - 1).alias("last")))
+    if whole is not None:
+        place = F.col("lo").cast("long")
+        ranges = ranges.unionByName(whole.select("key", "content", place.alias("first"), place.alias("last")))
     start = F.col("start") + F.col("first")
     packed = F.shiftleft(start, 32) + (F.col("last") - F.col("first") + span)
     return (runs.join(ranges, ["key", "content"]).select(*TEXT_ID, packed.alias("span"))
