@@ -18,8 +18,8 @@ def test_predictions(spark):
     model = L.learn(docs.filter("doc_id < 200"))
     found = L.identify(docs, model, ["doc_id", "lang"]).filter("doc_id >= 200").collect()
     assert sum(r.lang == r.lang_pred for r in found) / len(found) > 0.97
-    odd = spark.createDataFrame([(1, None), (2, " 12 !"), (3, "schischiveritunverun"), (3, "日本")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, " 12 !"), (3, "schischiveritunverun"), (3, "日本"), (4, "² ½ 3ⅷ")], "doc_id long, text string")
     got = [(r.doc_id, r.lang_pred) for r in L.identify(odd, model, ["doc_id"]).collect()]
-    assert got[:3] == [(1, "und"), (2, "und"), (3, "bb")] and len(got) == 4
+    assert got[:3] == [(1, "und"), (2, "und"), (3, "bb")] and len(got) == 5 and got[4] == (4, "und")
     none = L.learn(docs.limit(0))
     assert {(r.lang_pred, r.score) for r in L.identify(odd, none, ["doc_id"]).collect()} == {("und", 0.0)}

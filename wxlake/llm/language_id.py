@@ -19,10 +19,18 @@ from wxlake.session import checkpoint_root
 
 #: Runs of letters; very long ones, as in scripts without spaces, are taken in parts.
 WORD = re.compile(r"[^\W\d_]{1,40}")
+#: Occurrences from which a word counts by itself; the spelling of rarer ones says more.
+LEAST = 2
 LONGEST_GRAM = 5
 UNKNOWN = "und"
 
 
+def words_of(text: str) -> list[str]:
+    """The lower-cased words, without signs such as ``²`` or ``½`` that patterns take for letters."""
+    words = WORD.findall(text.lower())
+    return words if all(map(str.isalpha, words)) else [w for word in words if (w := "".join(filter(str.isalpha, word)))]
+
+
 def grams(word: str, size: int) -> list[str]:
     padded = f"_{word}_"
     return [padded[i:i + size] for i in range(len(padded) - size + 1)]
@@ -43,7 +51,7 @@ def word_counts(rows: DataFrame) -> DataFrame:
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                seen.update((lang, w) for w in WORD.findall(text.lower()))
+                seen.update((lang, w) for w in words_of(text))
                 if len(seen) > 500_000:
                     yield flush()
         yield flush()
@@ -64,6 +72,7 @@ class Model:
             for size in range(1, LONGEST_GRAM + 1):
                 for gram in grams(word, size):
                     tables[size][gram][place[lang]] += n
+        tables[0] = {word: n for word, n in tables[0].items() if sum(n) >= LEAST}
         self.tables = [self.logs(t) for t in tables]
 
     @staticmethod
@@ -85,15 +94,15 @@ class Model:
         return np.zeros(len(self.langs), np.float32)
 
 
-def learn(rows: DataFrame, sample: int = 20_000, words: int = 200_000) -> Model:
+def learn(rows: DataFrame, sample: int = 20_000) -> Model:
     """A model of about ``sample`` rows with ``doc_id``, ``text`` and ``lang``, chosen by hash.
 
-    It keeps the ``words`` most frequent words over all languages.
+    The sample bounds its size.
     """
     rows = rows.filter("text IS NOT NULL AND lang IS NOT NULL")
     share = int(min(1.0, sample / max(rows.count(), 1)) * 1_000_000)
     chosen = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
-    kept = word_counts(chosen).orderBy(F.desc("n"), "lang", "word").limit(words).toPandas()
+    kept = word_counts(chosen).toPandas()
     return Model(list(zip(kept["lang"], kept["word"], kept["n"].tolist())))
 
 
@@ -116,7 +125,7 @@ def identify(docs: DataFrame, model: Model, keep: list[str], text: str = "text",
             return places[word]
 
         def predict(raw: bytes) -> tuple[str, float]:
-            words = WORD.findall(raw.decode("utf-8", "replace").lower())
+            words = words_of(raw.decode("utf-8", "replace"))
             if not words or not own.langs:
                 return UNKNOWN, 0.0
             total = np.zeros(len(own.langs))
