@@ -1,5 +1,9 @@
 """Extraction from small made-up pages."""
 
+import time
+
+import pytest
+
 from wxlake.llm import html_text as H
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
@@ -11,10 +15,23 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script
 
 
 def test_markup_rules():
-    text = [t for t, _, _ in H.page_blocks(PAGE.format(own="A > B"))]
+    text = H.main_blocks(PAGE.format(own="A > B"))[0]
     assert text == ["Title & more", "First line goes on", "Second <b>", "A > B"]
-    assert [t for t, _, _ in H.page_blocks("plain <i>text</i> &eacute; <p>and a < b")] == ["plain text é", "and a < b"]
-    assert H.page_blocks("") == [] and H.page_blocks("<script>never closed") == []
+    assert H.main_blocks("plain <i>text</i> &eacute; <p>and a < b")[0] == ["plain text é", "and a < b"]
+    assert H.main_blocks("")[0] == [] and H.main_blocks("<script>never closed")[0] == []
+
+
+def test_an_article_keeps_sections_named_like_boilerplate():
+    html = '<article><section id="social-science">A</section><div class="share-price">B</div><div class="box share">C</div></article>'
+    assert H.main_blocks(html)[0] == ["A", "B"]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", "<div>x", "<!", "<a '", '<a "\'', "<p>x</b>", "<i></p>", "<!--", "<script>", "<div></div>x"])
+def test_long_broken_pages_take_little_time(part):
+    """A megabyte of made-up markup that is never closed."""
+    started = time.process_time()
+    H.main_blocks(part * (1_000_000 // len(part)))
+    assert time.process_time() - started < 5
 
 
 def test_recurring_subtrees_of_a_host_go(spark):
@@ -41,6 +58,13 @@ def test_a_box_on_few_pages_of_a_large_host_goes(spark):
     assert texts == {i: f"Text number {i}" if i < 100 else "One text under many addresses" for i in range(106)}
 
 
+def test_headings_above_own_text_may_recur(spark):
+    page = "<h2>Methods</h2><p>Text {i}</p><h2>Related</h2><div>Our offer</div>"
+    rows = [(i, f"https://a.example/{i}", page.format(i=i)) for i in range(5)]
+    texts = {r.page_id: r.text for r in H.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts == {i: f"Methods\nText {i}" for i in range(5)}
+
+
 def test_article_paragraphs_may_recur(spark):
     rows = [(i, f"https://a.example/{i}", "<article><h1>Same</h1><p>Same text</p></article><div>Below</div>") for i in range(9)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")

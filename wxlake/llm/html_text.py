@@ -3,14 +3,16 @@
 Markup tells most boilerplate: menus, footers, adverts, comments.  What it doesn't tell, a site's
 own repetition does: element subtrees are hashed and counted per host, and those that recur on
 many of the host's pages are deleted.  Paragraphs and headings inside the article are exempt, as
-articles may share them.
+articles may share them, and so are headings above text that stays.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -20,7 +22,8 @@ from pyspark.sql import functions as F
 from wxlake.llm.text import read_table
 from wxlake.session import checkpoint_root
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: A tag ends before the next ``<`` outside quotes, so the search never reads text of unclosed tags twice.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*+>|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Elements whose content is code, not markup.
@@ -37,6 +40,7 @@ MAIN = frozenset(("article", "main"))
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset("""address article blockquote body caption center dd details div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Running text, exempt from template removal inside the article.
 RUNNING = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dd dt b i em strong a span".split())
 
@@ -46,17 +50,22 @@ def is_boilerplate(tag: str, attributes: str, inside_main: bool) -> bool:
         return True
     if tag in ("html", "body") or not attributes:
         return False
-    marks = {w for found in NAMED.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())}
+    # Inside the article only whole names count: "share-price" may be its subject.
+    between = r"\s+" if inside_main else r"[^a-z]+"
+    marks = {w for found in NAMED.findall(attributes) for w in re.split(between, "".join(found).lower())}
     return bool(marks & (MARKS - {"header"} if tag in MAIN or inside_main else MARKS))
 
 
-def page_blocks(html: str) -> list[tuple[str, bool, list[int]]]:
-    """``(text, in_main, subtrees)`` of each block of text that markup doesn't rule out.
+def page_blocks(html: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int, int, bool]]]:
+    """The blocks of text that markup doesn't rule out, and the elements around them that a template may consist of.
 
-    ``subtrees`` are hashes of the elements around the block that a template may consist of.
+    A block is its text and whether it is main text.  An element is the hash of its subtree, its first block and
+    that after its last, and whether it is a heading.  Subtrees are hashed from the hashes of their parts.
     """
-    stack: list[list] = []  # tag, start, removed, in_main, first block
-    blocks: list[tuple[str, bool, list[int]]] = []
+    stack: list[list] = []  # tag, hash, removed, in_main, first block
+    opened: Counter = Counter()
+    blocks: list[tuple[str, bool]] = []
+    elements: list[tuple[int, int, int, bool]] = []
     pieces: list[str] = []
     at = 0
 
@@ -64,19 +73,23 @@ def page_blocks(html: str) -> list[tuple[str, bool, list[int]]]:
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            blocks.append((text, bool(stack and stack[-1][3]), []))
-
-    def close(depth: int, end: int) -> None:
-        while len(stack) > depth:
-            tag, start, removed, in_main, first = stack.pop()
-            if not removed and tag not in MAIN and tag not in ("html", "body") and not (in_main and tag in RUNNING) and first < len(blocks):
-                mark = xxhash.xxh3_64_intdigest(html[start:end]) - (1 << 63)
-                for block in blocks[first:]:
-                    block[2].append(mark)
+            blocks.append((text, bool(stack and stack[-1][3])))
+
+    def close_element() -> None:
+        tag, own, removed, in_main, first = stack.pop()
+        opened[tag] -= 1
+        if removed:
+            return
+        if stack:
+            stack[-1][1].update(own.digest())
+        if first < len(blocks) and tag not in MAIN and tag not in ("html", "body") and not (in_main and tag in RUNNING):
+            elements.append((own.intdigest() - (1 << 63), first, len(blocks), tag in HEADINGS))
 
     def take(end: int) -> None:
         if end > at and not (stack and stack[-1][2]):
             pieces.append(html[at:end])
+            if stack:
+                stack[-1][1].update(html[at:end])
 
     position = 0
     while tag := TAG.search(html, position):
@@ -90,24 +103,51 @@ def page_blocks(html: str) -> list[tuple[str, bool, list[int]]]:
         elif name == "br":
             pieces.append(" ")
         if tag[1]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is not None:
-                close(depth, tag.end())
+            while opened[name]:
+                last = stack[-1][0] == name
+                close_element()
+                if last:
+                    break
         elif name not in VOID and not tag[3].endswith("/"):
             if name in ("p", "li") and stack and stack[-1][0] == name:
-                close(len(stack) - 1, tag.start())
+                close_element()
             removed, in_main = (stack[-1][2], stack[-1][3]) if stack else (False, False)
             removed = removed or is_boilerplate(name, tag[3], in_main)
-            stack.append([name, tag.start(), removed, in_main or name in MAIN, len(blocks)])
+            stack.append([name, None if removed else xxhash.xxh3_64(tag[0]), removed, in_main or name in MAIN, len(blocks)])
+            opened[name] += 1
             if name in RAW:
                 ending = re.compile(f"</{re.escape(name)}", re.I).search(html, position)
                 at = position = ending.start() if ending else len(html)
     take(len(html))
     close_block()
-    close(0, len(html))
-    if any(in_main for _, in_main, _ in blocks):
-        blocks = [b for b in blocks if b[1]]
-    return blocks
+    while stack:
+        close_element()
+    return blocks, elements
+
+
+def main_blocks(html: str, gone: set[int] | frozenset[int] = frozenset()) -> tuple[list[str], set[int]]:
+    """The blocks of main text outside the subtrees ``gone``, and the hashes of all subtrees with main text.
+
+    A heading that recurs stays if the block below it does.
+    """
+    blocks, elements = page_blocks(html)
+    marked = any(in_main for _, in_main in blocks)
+    before = [0, *accumulate(in_main or not marked for _, in_main in blocks)]
+    edges, headings = [0] * (len(blocks) + 1), set()
+    for mark, first, last, heading in elements:
+        if mark in gone:
+            if heading:
+                headings.update(range(first, last))
+            else:
+                edges[first] += 1
+                edges[last] -= 1
+    covered = list(accumulate(edges))
+    texts, below = [], False
+    for i in reversed(range(len(blocks))):
+        below = before[i + 1] > before[i] and not covered[i] and (i not in headings or below)
+        if below:
+            texts.append(blocks[i][0])
+    return texts[::-1], {mark for mark, first, last, _ in elements if before[last] > before[first]}
 
 
 def recurring_subtrees(pages: DataFrame, least_pages: int) -> DataFrame:
@@ -118,11 +158,10 @@ def recurring_subtrees(pages: DataFrame, least_pages: int) -> DataFrame:
         for batch in batches:
             rows, marks, whole = [], [], []
             for row, html in enumerate(batch.column(2).to_pylist()):
-                blocks = page_blocks(html or "")
-                own = {m for _, _, subtrees in blocks for m in subtrees}
+                texts, own = main_blocks(html or "")
                 rows += [row] * len(own)
                 marks += own
-                whole += [xxhash.xxh3_64_intdigest("\n".join(text for text, _, _ in blocks)) - (1 << 63)] * len(own)
+                whole += [xxhash.xxh3_64_intdigest("\n".join(texts)) - (1 << 63)] * len(own)
             at = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(marks, pa.int64()),
                                               pa.array(whole, pa.int64())], names=["id", "host", "mark", "whole"])
@@ -153,8 +192,7 @@ def extract_main_text(pages: DataFrame, page: str = "page_id", url: str = "url",
         for batch in batches:
             texts = []
             for source, gone in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                gone = set(gone or ())
-                texts.append("\n".join(text for text, _, subtrees in page_blocks(source or "") if gone.isdisjoint(subtrees)))
+                texts.append("\n".join(main_blocks(source or "", set(gone or ()))[0]))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                                               pa.array(map(len, texts), pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
