@@ -19,7 +19,7 @@ from wxlake.session import checkpoint_root
 
 #: Runs of letters; very long ones, as in scripts without spaces, are taken in parts.
 WORD = re.compile(r"[^\W\d_]{1,40}")
-#: Occurrences from which a word counts by itself; the spelling of rarer ones says more.
+#: Occurrences from which a word or n-gram counts by itself; parts of rarer ones say more.
 LEAST = 2
 LONGEST_GRAM = 5
 UNKNOWN = "und"
@@ -63,17 +63,17 @@ def word_counts(rows: DataFrame) -> DataFrame:
 class Model:
     """Log frequencies per language of words and of n-grams, by length."""
 
-    def __init__(self, counts: list[tuple[str, str, int]]):
-        self.langs = sorted({lang for lang, _, _ in counts})
+    def __init__(self, langs: list[str], words: list[str], times: list[int]):
+        """From the language, word and occurrences of each entry, given as columns."""
+        self.langs = sorted(set(langs))
         place = {lang: i for i, lang in enumerate(self.langs)}
-        tables = [defaultdict(lambda: [0] * len(self.langs)) for _ in range(LONGEST_GRAM + 1)]
-        for lang, word, n in counts:
-            tables[0][word][place[lang]] += n
-            for size in range(1, LONGEST_GRAM + 1):
-                for gram in grams(word, size):
-                    tables[size][gram][place[lang]] += n
-        tables[0] = {word: n for word, n in tables[0].items() if sum(n) >= LEAST}
-        self.tables = [self.logs(t) for t in tables]
+        self.tables = []
+        for size in range(LONGEST_GRAM + 1):  # one after another, as the counts take far more memory than their logs
+            table: dict[str, list[int]] = defaultdict(lambda: [0] * len(self.langs))
+            for lang, word, n in zip(langs, words, times):
+                for entry in grams(word, size) if size else (word,):
+                    table[entry][place[lang]] += n
+            self.tables.append(self.logs({entry: n for entry, n in table.items() if sum(n) >= LEAST}))
 
     @staticmethod
     def logs(table: dict[str, list[int]]) -> tuple[dict[str, int], np.ndarray]:
@@ -103,7 +103,7 @@ def learn(rows: DataFrame, sample: int = 20_000) -> Model:
     share = int(min(1.0, sample / max(rows.count(), 1)) * 1_000_000)
     chosen = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
     kept = word_counts(chosen).toPandas()
-    return Model(list(zip(kept["lang"], kept["word"], kept["n"].tolist())))
+    return Model(kept["lang"].tolist(), kept["word"].tolist(), kept["n"].tolist())
 
 
 def identify(docs: DataFrame, model: Model, keep: list[str], text: str = "text", remember: int = 200_000) -> DataFrame:
