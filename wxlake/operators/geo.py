@@ -21,6 +21,10 @@ from wxlake.functions.geo import EARTH_RADIUS_KM, haversine_km
 from wxlake.operators.analytics import top_k_with_ties
 
 
+#: Cubes are not made smaller than this: coordinates have no more digits.
+SMALLEST_CUBE_KM = 1e-5
+
+
 def shared_coordinate_cities(cities: DataFrame) -> DataFrame:
     """Coordinate pairs held by two or more cities, ids ascending and names in the same order."""
     groups = cities.groupBy("latitude", "longitude").agg(
@@ -90,14 +94,25 @@ def cubes_around(cube: str) -> Column:
     return F.array(*(F.struct(*((F.col(f"{cube}.{n}") + d).alias(n) for n, d in zip("xyz", step))) for step in steps))
 
 
-def grid_size(site_df: DataFrame, per_cell: float = 8.0) -> float:
-    """Cube size (km) giving about ``per_cell`` sites per occupied cube over the bounding box."""
+def grid_size(site_df: DataFrame, per_cell: float = 8.0, most: int = 64) -> float:
+    """Cube size (km) at which a search should begin: about ``per_cell`` sites per occupied cube over the
+    bounding box, and never more than ``most`` in one cube.
+
+    Searches double the cubes for sites that found too little.  Few such sites lie near each other, so
+    a dense town costs as little as open country, as long as the first cubes are small enough for it.
+    """
     s = site_df.agg(F.count(F.lit(1)).alias("n"), F.min("site_lat").alias("a"), F.max("site_lat").alias("b"),
                     F.min("site_lon").alias("c"), F.max("site_lon").alias("d")).first()
     if not s or not s["n"]:
         return 100.0
     area = max((s["b"] - s["a"]) * (s["d"] - s["c"]), 1e-9)
-    return 111.0 * math.sqrt(area * per_cell / s["n"])
+    size = 111.0 * math.sqrt(area * per_cell / s["n"])
+    while size > SMALLEST_CUBE_KM:
+        fullest = site_df.groupBy(cube_of("site_lat", "site_lon", size)).count().agg(F.max("count")).first()[0]
+        if fullest <= most:
+            break
+        size /= max(2.0, math.sqrt(fullest / most))
+    return size
 
 
 def outside_bound_km(lat: Column, lon: Column, size: float) -> Column:
@@ -211,22 +226,71 @@ def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .select("node", F.coalesce(F.col("label"), F.col("node")).alias("label")))
 
 
+def _boxes(cells: DataFrame) -> DataFrame:
+    """Per cube, the bounds of its members in space."""
+    return cells.groupBy("cube").agg(F.min("node").alias("cell"), *(
+        f(f"p.{n}").alias(f"{side}_{n}") for n in "xyz" for f, side in ((F.min, "low"), (F.max, "high"))))
+
+
+def _apart(low_a: str, high_a: str, low_b: str, high_b: str) -> Column:
+    """The smallest squared distance between points of two boxes, given how their bounds' names begin."""
+    gaps = [F.greatest(F.lit(0.0), F.col(f"{low_a}{n}") - F.col(f"{high_b}{n}"), F.col(f"{low_b}{n}") - F.col(f"{high_a}{n}")) for n in "xyz"]
+    return sum((g * g for g in gaps[1:]), gaps[0] * gaps[0])
+
+
+def proximity_links(points: DataFrame, link_km: float) -> DataFrame:
+    """Links ``(a, b)`` that connect the ``points`` (``node, latitude, longitude``) as all pairs at most ``link_km``
+    apart would (up to 300 km, where the ground's curve begins to matter).
+
+    Members of a cube whose diagonal is shorter than ``link_km`` are connected by definition, so each cube is one
+    node.  Neighbouring cubes are first compared by one member each.  Only cubes still in different
+    components then compare the members that lie near the other cube.
+    """
+    size = link_km / math.sqrt(3) * 0.9999
+    lat, lon = F.col("latitude"), F.col("longitude")
+    cells = points.select("node", "latitude", "longitude", cube_of(lat, lon, size).alias("cube"),
+                          F.struct(*(x.alias(n) for x, n in zip(_place(lat, lon), "xyz"))).alias("p")).checkpoint()
+    boxes = _boxes(cells)
+    first = cells.select(F.col("node").alias("cell"), "latitude", "longitude")
+    boxes = boxes.join(first, "cell").checkpoint()
+    within = cells.join(boxes.select("cube", "cell"), "cube").select("node", "cell", "latitude", "longitude", "p").checkpoint()
+
+    ahead = [(x, y, z) for x in range(-2, 3) for y in range(-2, 3) for z in range(-2, 3) if (x, y, z) > (0, 0, 0)]
+    steps = F.array(*(F.struct(*((F.col("cube")[n] + d).alias(n) for n, d in zip("xyz", step))) for step in ahead))
+    others = boxes.select("cube", *(F.col(c).alias(f"o_{c}") for c in boxes.columns if c != "cube"))
+    reach = (link_km * 1.0001) ** 2
+    near = (boxes.withColumn("cube", F.explode(steps)).join(others, "cube")
+            .filter(_apart("low_", "high_", "o_low_", "o_high_") <= reach)
+            .withColumn("linked", haversine_km(lat, lon, F.col("o_latitude"), F.col("o_longitude")) <= link_km).checkpoint())
+    links = near.filter("linked").select(F.col("cell").alias("a"), F.col("o_cell").alias("b"))
+
+    labels = min_label_components(boxes.select(F.col("cell").alias("node")), links).checkpoint()
+    open_pairs = (near.filter("NOT linked").join(labels.toDF("cell", "label"), "cell").join(labels.toDF("o_cell", "o_label"), "o_cell")
+                  .filter(F.col("label") != F.col("o_label")))
+
+    def facing(own: str, other: str, names: list[str]) -> DataFrame:
+        """Members of one cube of each open pair that are within reach of the other cube's box."""
+        bounds = open_pairs.select("cell", "o_cell", F.col(own).alias("side"), *(F.col(f"{other}{b}_{n}") for b in ("low", "high") for n in "xyz"))
+        members = within.select(F.col("cell").alias("side"), *(F.col(c).alias(n) for c, n in zip(("node", "latitude", "longitude"), names)),
+                                *(F.col(f"p.{n}").alias(f"at_{n}") for n in "xyz"))
+        return (bounds.join(members, "side").filter(_apart("at_", "at_", f"{other}low_", f"{other}high_") <= reach)
+                .select("cell", "o_cell", *names))
+
+    pairs = facing("cell", "o_", ["a", "a_lat", "a_lon"]).join(facing("o_cell", "", ["b", "b_lat", "b_lon"]), ["cell", "o_cell"])
+    close = pairs.filter(haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon")) <= link_km)
+    return (links.unionByName(close.select(F.col("cell").alias("a"), F.col("o_cell").alias("b")).distinct())
+            .unionByName(within.select(F.col("cell").alias("a"), F.col("node").alias("b"))))
+
+
 def proximity_components(cities: DataFrame, link_km: float = 2.0) -> DataFrame:
     """Clusters of cities linked by great-circle distances of at most ``link_km``, transitively:
     ``(city_id, component_id, component_size)`` with the smallest member id as component id.
 
-    Sites (distinct coordinates) at most ``link_km`` apart lie in the same or touching cubes of that
-    size.  Components come from :func:`min_label_components`.
+    Cities at one coordinate are one node of :func:`proximity_links`; components come from
+    :func:`min_label_components`.
     """
-    st = cities.groupBy("latitude", "longitude").agg(F.min("city_id").alias("label0"), F.count(F.lit(1)).alias("n"))
-    st = st.withColumn("node", F.col("label0")).checkpoint()
-    cells = st.select("node", "latitude", "longitude", cube_of("latitude", "longitude", link_km * 1.0001).alias("cube"))
-    probes = cells.select(F.col("node").alias("a"), F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"),
-                          F.explode(cubes_around("cube")).alias("cube"))
-    pairs = probes.join(cells, "cube").filter(F.col("a") < F.col("node"))
-    edges = pairs.filter(haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("latitude"), F.col("longitude")) <= link_km) \
-        .select("a", F.col("node").alias("b"))
-    labels = min_label_components(st.select("node"), edges)
+    st = cities.groupBy("latitude", "longitude").agg(F.min("city_id").alias("node"), F.count(F.lit(1)).alias("n")).checkpoint()
+    labels = min_label_components(st.select("node"), proximity_links(st.select("node", "latitude", "longitude"), link_km))
     sized = st.join(labels, "node").select("latitude", "longitude", "label", "n")
     comp = sized.groupBy("label").agg(F.sum("n").cast("long").alias("component_size"))
     per_site = sized.join(comp, "label").select("latitude", "longitude", F.col("label").alias("component_id"), "component_size")

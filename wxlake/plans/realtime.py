@@ -65,6 +65,18 @@ def stream_alerts(spark: SparkSession, landing_dir: str, cities_path: str, work:
     return R.read_batches(spark, target, R.ALERT_FEED)
 
 
+def stream_departures(spark: SparkSession, landing_dir: str, observations: DataFrame, work: str, file_glob: str | None = None) -> DataFrame:
+    """Compare everything landed with what is normal for its city, month and hour; returns one row per temperature.
+
+    The normals are taken from the history anew when the stream starts, and stored, so that micro-batches only
+    look them up.
+    """
+    normals, target = VersionedTable(spark, f"{work}/normals"), f"{work}/departures"
+    normals.write(R.temperature_normals(observations))
+    _run_once_per_poll(spark, landing_dir, file_glob, R.departure_handler(normals.read(R.NORMALS), target), work)
+    return R.read_batches(spark, target, R.DEPARTURES)
+
+
 def stream_latest_conditions(spark: SparkSession, landing_dir: str, work: str, file_glob: str | None = None) -> DataFrame:
     """Upsert everything landed into the latest-conditions table and return it.  A redelivered poll cannot
     change a latest reading, so this stream remembers no poll ids."""
@@ -94,6 +106,10 @@ def streaming_latest_conditions_job(spark: SparkSession, root: str) -> DataFrame
     return stream_latest_conditions(spark, root, new_run_dir(spark, "streaming_latest_conditions"), CURRENT_FILE_GLOB)
 
 
+def streaming_departure_from_normal_job(spark: SparkSession, root: str) -> DataFrame:
+    return stream_departures(spark, root, Warehouse(spark, root).observations, new_run_dir(spark, "streaming_departure_from_normal"), CURRENT_FILE_GLOB)
+
+
 def adhoc_city_sample(cities: DataFrame, payloads: DataFrame, as_of, n: int = 10) -> DataFrame:
     """Current conditions of the ``n`` cities with the smallest ids, from each one's latest
     landed poll (ties to the larger poll id); a city without polls gives NULL readings."""
@@ -169,6 +185,16 @@ a AS (SELECT *, CASE WHEN temp_fahrenheit > 85 THEN 'Hot Day' WHEN temp_fahrenhe
 SELECT * FROM a WHERE alert <> 'Normal'
 """
 
+STREAMING_DEPARTURE_FROM_NORMAL_SQL = _PARSED_POLLS_SQL + """,
+n AS (SELECT city_id, month(date_time) AS month, hour(date_time) AS hour, COUNT(*) AS normal_readings,
+             CAST(SUM(CAST((temp - 273.15) * 9 / 5 + 32 AS DECIMAL(18,6))) AS DOUBLE) / COUNT(*) AS normal_f
+      FROM weather_obs WHERE NOT isnan(temp) GROUP BY 1, 2, 3)
+SELECT poll_id, r.city_id, date_time, (temp - 273.15) * 9 / 5 + 32 AS temp_fahrenheit, COALESCE(normal_readings, 0) AS normal_readings, normal_f,
+       (temp - 273.15) * 9 / 5 + 32 - normal_f AS departure_f
+FROM r LEFT JOIN n ON r.city_id = n.city_id AND month(date_time) = n.month AND hour(date_time) = n.hour
+WHERE date_time IS NOT NULL AND NOT isnan(temp)
+"""
+
 STREAMING_LATEST_CONDITIONS_SQL = _PARSED_POLLS_SQL + """
 SELECT city_id, poll_id, date_time, temp, humidity, wind_speed, weather_main FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY city_id ORDER BY date_time DESC, poll_id DESC) AS rn
