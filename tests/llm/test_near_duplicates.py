@@ -70,3 +70,12 @@ def test_large_shards_are_divided_without_losing_links(spark):
         if before == near:
             break
     assert near == brute_components({p: p for p in prints}, 3)
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    one, two, three = ("the quick brown fox jumps over the lazy dog", "rain fell on the old harbour all night", "nobody had expected such a harvest")
+    rows = [(1, one, 10), (5, one, 11), (5, two, 12), (5, two, 12), (6, two, 13), (5, three, 14), (None, one, 15), (None, one, 16)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _unnamed_row int")
+    kept = N.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r._unnamed_row for r in kept.collect()) == [10, 12, 14, 15, 16]

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wxlake.llm.text import map_texts, read_table
@@ -142,6 +142,21 @@ def fingerprint_links(prints: DataFrame, radius: int, shard_limit: int) -> DataF
                       .select("fp", F.explode(deeper[F.col("mask")]).alias("mask")))
 
 
+def _grouped(docs: DataFrame, doc: str, text: str, shingle: int, radius: int, shard_limit: int) -> DataFrame:
+    """``doc_id``, a hash of the text ``text_key``, fingerprint ``fp``, its group's ``label``, and ``component_id`` per document."""
+    checkpoint_root(docs.sparkSession)
+    own = docs.select(F.col(f"`{doc}`").alias("doc_id"), F.col(f"`{text}`").alias("text"), F.xxhash64(F.col(f"`{text}`")).alias("text_key"))
+    marked = map_texts(own, "text", ["doc_id", "text_key"], {"fp": "long"}, lambda: lambda t: (simhash(t, shingle),)).checkpoint()
+    prints = marked.groupBy("fp").agg(F.min("doc_id").alias("first"))
+    links = fingerprint_links(prints.select("fp"), radius, shard_limit).distinct().checkpoint()
+    ends = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+    labels = min_label_components(ends, links).withColumnRenamed("node", "fp")
+    groups = (prints.join(labels, "fp", "left")
+              .select("fp", "first", F.coalesce("label", "fp").alias("label")).checkpoint())
+    smallest = groups.groupBy("label").agg(F.min("first").alias("component_id"))
+    return marked.join(groups.join(smallest, "label").select("fp", "label", "component_id"), "fp")
+
+
 def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", shingle: int = 3,
                     radius: int = 3, shard_limit: int = 4096) -> DataFrame:
     """Per document its ``fingerprint`` (16 hex digits) and ``component_id``.
@@ -151,18 +166,7 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", sh
     empty and blank texts have fingerprint zero and are linked like any other.  Repeated rows give
     repeated rows.  A document without an id takes part, but never names a component.
     """
-    checkpoint_root(docs.sparkSession)
-    marked = map_texts(docs.select(F.col(f"`{doc}`").alias("doc_id"), F.col(f"`{text}`").alias("text")), "text",
-                       ["doc_id"], {"fp": "long"}, lambda: lambda t: (simhash(t, shingle),)).checkpoint()
-    prints = marked.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    links = fingerprint_links(prints.select("fp"), radius, shard_limit).distinct().checkpoint()
-    ends = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
-    labels = min_label_components(ends, links).withColumnRenamed("node", "fp")
-    groups = (prints.join(labels, "fp", "left")
-              .select("fp", "first", F.coalesce("label", "fp").alias("label")).checkpoint())
-    smallest = groups.groupBy("label").agg(F.min("first").alias("component_id"))
-    named = groups.join(smallest, "label").select("fp", "component_id")
-    return marked.join(named, "fp").select(
+    return _grouped(docs, doc, text, shingle, radius, shard_limit).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -170,13 +174,18 @@ def drop_near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text
                          radius: int = 3) -> DataFrame:
     """The columns of ``docs`` for one document of each group of near-duplicates: the smallest id.
 
-    Rows that repeat an id are one document.  Rows without an id can't be told apart and stay.
+    Different texts under one id are judged apart: each stays unless its own group has another.  Rows
+    that repeat both id and text are one document.  Rows without an id can't be told apart and stay.
     """
-    others = (near_duplicates(docs, doc, text, shingle, radius)
-              .filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(doc)).distinct())
+    key = max(docs.columns, key=len) + "_key"  # longer than any name in use
+    texts = (_grouped(docs, doc, text, shingle, radius, 4096).filter("doc_id IS NOT NULL")
+             .select("doc_id", "text_key", "label", "component_id").distinct())
+    chosen = F.min("text_key").over(Window.partitionBy("doc_id", "label"))
+    others = (texts.withColumn("chosen", chosen).filter((F.col("doc_id") != F.col("component_id")) | (F.col("text_key") != F.col("chosen")))
+              .select(F.col("doc_id").alias(doc), F.col("text_key").alias(key)))
     without = F.when(F.col(f"`{doc}`").isNull(), F.monotonically_increasing_id())
-    kept = docs.join(others, doc, "left_anti").select(*docs.columns)
-    return kept.withColumn("_unnamed_row", without).dropDuplicates([doc, "_unnamed_row"]).drop("_unnamed_row")
+    kept = docs.withColumn(key, F.xxhash64(F.col(f"`{text}`"))).join(others, [doc, key], "left_anti")
+    return kept.withColumn(f"{key}_row", without).dropDuplicates([doc, key, f"{key}_row"]).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
