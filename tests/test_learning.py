@@ -3,6 +3,7 @@ the previous-day baseline on held-out days."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -51,3 +52,12 @@ def test_forecast_beats_previous_day(spark, sf):
     assert mae[0] <= mae[1]
     days = rows.agg(F.min("day"), F.max("day")).first()
     assert str(days[0]) >= "2025-07-01" and str(days[1]) <= "2025-08-31"
+
+
+def test_forecast_without_days_to_validate_on_is_the_previous_day(spark):
+    """Made-up means of a single city, all within the time kept for validation."""
+    first = dt.date(2025, 3, 1)
+    rows = [(1, first + dt.timedelta(days=i), 60.0 + (i * 7) % 5) for i in range(40)]
+    frame = ML.forecast_frame(spark.createDataFrame(rows, "city_id long, day date, daily_mean_f double"))
+    forecaster = ML.fit_next_day_forecast(frame, first + dt.timedelta(days=39))
+    assert (forecaster.method, forecaster.model) == ("persistence", None)

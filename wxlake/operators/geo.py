@@ -262,10 +262,14 @@ def proximity_links(points: DataFrame, link_km: float) -> DataFrame:
     near = (boxes.withColumn("cube", F.explode(steps)).join(others, "cube")
             .filter(_apart("low_", "high_", "o_low_", "o_high_") <= reach)
             .withColumn("linked", haversine_km(lat, lon, F.col("o_latitude"), F.col("o_longitude")) <= link_km).checkpoint())
-    links = near.filter("linked").select(F.col("cell").alias("a"), F.col("o_cell").alias("b"))
-
-    labels = min_label_components(boxes.select(F.col("cell").alias("node")), links).checkpoint()
-    open_pairs = (near.filter("NOT linked").join(labels.toDF("cell", "label"), "cell").join(labels.toDF("o_cell", "o_label"), "o_cell")
+    between = near.filter("linked").select(F.col("cell").alias("a"), F.col("o_cell").alias("b"))
+    links = between.unionByName(within.select(F.col("cell").alias("a"), F.col("node").alias("b")))
+    undecided = near.filter("NOT linked")
+    if undecided.isEmpty():
+        return links
+
+    labels = min_label_components(boxes.select(F.col("cell").alias("node")), between).checkpoint()
+    open_pairs = (undecided.join(labels.toDF("cell", "label"), "cell").join(labels.toDF("o_cell", "o_label"), "o_cell")
                   .filter(F.col("label") != F.col("o_label")))
 
     def facing(own: str, other: str, names: list[str]) -> DataFrame:
@@ -278,8 +282,7 @@ def proximity_links(points: DataFrame, link_km: float) -> DataFrame:
 
     pairs = facing("cell", "o_", ["a", "a_lat", "a_lon"]).join(facing("o_cell", "", ["b", "b_lat", "b_lon"]), ["cell", "o_cell"])
     close = pairs.filter(haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon")) <= link_km)
-    return (links.unionByName(close.select(F.col("cell").alias("a"), F.col("o_cell").alias("b")).distinct())
-            .unionByName(within.select(F.col("cell").alias("a"), F.col("node").alias("b"))))
+    return links.unionByName(close.select(F.col("cell").alias("a"), F.col("o_cell").alias("b")).distinct())
 
 
 def proximity_components(cities: DataFrame, link_km: float = 2.0) -> DataFrame:

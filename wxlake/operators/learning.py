@@ -65,7 +65,8 @@ def city_climate_clusters(features: DataFrame, k: int = 5, seed: int = 7) -> Dat
     """``(city_id, n_rows, cluster, distance)``: k-means clusters with the Lloyd fixed point
     (assignment to the nearest member-mean centroid) reached exactly.
 
-    After Spark ML's k-means, Lloyd steps run until no city changes cluster.  Every change
+    After Spark ML's k-means, Lloyd steps run until no city changes cluster.  Centroids are averaged as
+    decimals, so they do not depend on the order of rows.  Every change
     lowers the within-cluster sum of squares and ties go to the lower cluster index, so the
     steps cannot cycle and end at a fixed point.
     """
@@ -78,8 +79,8 @@ def city_climate_clusters(features: DataFrame, k: int = 5, seed: int = 7) -> Dat
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = features.withColumn("cluster", _nearest(centers)).checkpoint()
     while True:
-        rows = assigned.groupBy("cluster").agg(*[F.avg(f"z{i}").alias(f"c{i}") for i in range(4)]).collect()
-        by_id = {r["cluster"]: [r[f"c{i}"] for i in range(4)] for r in rows}
+        rows = assigned.groupBy("cluster").agg(*[F.avg(F.col(f"z{i}").cast("decimal(28,14)")).alias(f"c{i}") for i in range(4)]).collect()
+        by_id = {r["cluster"]: [float(r[f"c{i}"]) for i in range(4)] for r in rows}
         missing = [j for j in range(k) if j not in by_id]
         if missing:
             # Emptied clusters restart at the cities farthest from their own centroids.
@@ -112,6 +113,10 @@ def _sq_dist_by(by_id: dict[int, list[float]]) -> Column:
 FORECAST_FEATURES = ["gap3", "gap7"]
 
 
+#: Fewest rows that a regression is fitted to, and the iterations within which it must converge.
+LEAST_ROWS, MOST_ITERATIONS = 20, 200
+
+
 def forecast_frame(daily: DataFrame) -> DataFrame:
     """Daily means with features built only from earlier days: the previous day's mean
     (``lag1``), the means of the previous 3 and 7 calendar days, their gaps to ``lag1``, and
@@ -159,27 +164,27 @@ def _mae(df: DataFrame, pred: str) -> float:
 
 
 def fit_next_day_forecast(frame: DataFrame, cutoff: dt.date, validation_days: int = 61) -> NextDayForecast:
-    """Train on rows up to ``cutoff`` only.  The regression is kept when, fitted on the days
+    """Train on rows up to ``cutoff`` only.  The regression is kept only when, fitted on the days
     before a validation window at the end of the training period, it beats persistence on
-    that window; it is then refitted on all training days."""
+    that window; it is then refitted on all training days.  With too few rows to tell, or a fit that
+    does not converge, the forecast is persistence."""
     train = frame.filter((F.col("day") <= F.lit(cutoff)) & F.col("lag1").isNotNull()).cache()
     split = cutoff - dt.timedelta(days=validation_days)
 
-    def fit(df: DataFrame) -> PipelineModel:
+    def fit(df: DataFrame) -> PipelineModel | None:
         assembler = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features")
-        lr = LinearRegression(featuresCol="features", labelCol="change", loss="huber", maxIter=200, regParam=0.0,
+        lr = LinearRegression(featuresCol="features", labelCol="change", loss="huber", maxIter=MOST_ITERATIONS, regParam=0.0,
                               fitIntercept=False)
-        return Pipeline(stages=[assembler, lr]).fit(df)
+        fitted = Pipeline(stages=[assembler, lr]).fit(df)
+        return fitted if fitted.stages[-1].summary.totalIterations < MOST_ITERATIONS else None
 
     early, late = train.filter(F.col("day") <= F.lit(split)), train.filter(F.col("day") > F.lit(split))
-    method = "regression"
-    if early.limit(20).count() >= 20 and late.limit(1).count() == 1:
-        trial = fit(early).transform(late).withColumn("trial", F.col("lag1") + F.col("prediction"))
-        if _mae(trial, "trial") > _mae(late, "lag1"):
-            method = "persistence"
-    model = fit(train) if method == "regression" and train.limit(len(FORECAST_FEATURES) + 1).count() > len(FORECAST_FEATURES) else None
-    if model is None:
-        method = "persistence"
+    model = None
+    if early.limit(LEAST_ROWS).count() == LEAST_ROWS and not late.isEmpty() and (trial := fit(early)) is not None:
+        tried = trial.transform(late).withColumn("trial", F.col("lag1") + F.col("prediction"))
+        if _mae(tried, "trial") <= _mae(late, "lag1"):
+            model = fit(train)
+    method = "persistence" if model is None else "regression"
     return NextDayForecast(model, cutoff, method)
 
 
