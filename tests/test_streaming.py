@@ -32,6 +32,14 @@ def test_matches_duckdb(spark, sf, job, sql):
     assert_matches_sql(job(spark, root), root, sql)
 
 
+def test_streams_a_table_stored_as_a_folder(spark, scratch):
+    root = data_root("odd")
+    for name in ("current_payloads", "city_dim", "weather_obs"):
+        Warehouse(spark, root).table(name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (RT.hourly_current_stream_load_job,):
+        assert_same_rows(rows_of_spark(job(spark, scratch)), rows_of_spark(job(spark, root)))
+
+
 def _land(spark, payloads, landing, part, predicate):
     payloads.filter(predicate).write.mode("overwrite").parquet(os.path.join(landing, f"part={part}"))
 

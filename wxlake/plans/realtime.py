@@ -86,8 +86,17 @@ def stream_latest_conditions(spark: SparkSession, landing_dir: str, work: str, f
     return table.read()
 
 
+def landed_responses(root: str) -> str:
+    """The warehouse's landed current-conditions responses as a path for a file stream.
+
+    The table may be one file or a folder of files.  A stream takes a single file only through a pattern, so
+    this is one that matches just the table.
+    """
+    return f"{root.rstrip('/')}/{{current_payloads.parquet}}"
+
+
 def hourly_current_stream_load_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_current_load(spark, root, new_run_dir(spark, "hourly_current_stream_load"), CURRENT_FILE_GLOB)
+    return stream_current_load(spark, landed_responses(root), new_run_dir(spark, "hourly_current_stream_load"))
 
 
 def realtime_enriched_stream_job(spark: SparkSession, root: str) -> DataFrame:
