@@ -100,7 +100,7 @@ def hourly_current_stream_load_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def realtime_enriched_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_enriched(spark, root, table_path(root, "city_dim"), new_run_dir(spark, "realtime_enriched_stream"), CURRENT_FILE_GLOB)
+    return stream_enriched(spark, landed_responses(root), table_path(root, "city_dim"), new_run_dir(spark, "realtime_enriched_stream"))
 
 
 def streaming_hourly_city_means_job(spark: SparkSession, root: str) -> DataFrame:
