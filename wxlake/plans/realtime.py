@@ -108,7 +108,7 @@ def streaming_hourly_city_means_job(spark: SparkSession, root: str) -> DataFrame
 
 
 def streaming_alert_feed_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_alerts(spark, root, table_path(root, "city_dim"), new_run_dir(spark, "streaming_alert_feed"), CURRENT_FILE_GLOB)
+    return stream_alerts(spark, landed_responses(root), table_path(root, "city_dim"), new_run_dir(spark, "streaming_alert_feed"))
 
 
 def streaming_latest_conditions_job(spark: SparkSession, root: str) -> DataFrame:
