@@ -104,7 +104,7 @@ def realtime_enriched_stream_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_hourly_city_means_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_hourly_means(spark, root, new_run_dir(spark, "streaming_hourly_city_means"), CURRENT_FILE_GLOB)
+    return stream_hourly_means(spark, landed_responses(root), new_run_dir(spark, "streaming_hourly_city_means"))
 
 
 def streaming_alert_feed_job(spark: SparkSession, root: str) -> DataFrame:
