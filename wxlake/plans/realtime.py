@@ -116,7 +116,7 @@ def streaming_latest_conditions_job(spark: SparkSession, root: str) -> DataFrame
 
 
 def streaming_departure_from_normal_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_departures(spark, root, Warehouse(spark, root).observations, new_run_dir(spark, "streaming_departure_from_normal"), CURRENT_FILE_GLOB)
+    return stream_departures(spark, landed_responses(root), Warehouse(spark, root).observations, new_run_dir(spark, "streaming_departure_from_normal"))
 
 
 def adhoc_city_sample(cities: DataFrame, payloads: DataFrame, as_of, n: int = 10) -> DataFrame:
