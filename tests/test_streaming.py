@@ -37,7 +37,7 @@ def test_streams_a_table_stored_as_a_folder(spark, scratch):
     for name in ("current_payloads", "city_dim", "weather_obs"):
         Warehouse(spark, root).table(name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
     for job in (RT.hourly_current_stream_load_job, RT.realtime_enriched_stream_job,
-                RT.streaming_alert_feed_job, RT.streaming_hourly_city_means_job, RT.streaming_departure_from_normal_job):
+                RT.streaming_alert_feed_job, RT.streaming_hourly_city_means_job, RT.streaming_departure_from_normal_job, RT.streaming_latest_conditions_job):
         assert_same_rows(rows_of_spark(job(spark, scratch)), rows_of_spark(job(spark, root)))
 
 

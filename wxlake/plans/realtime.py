@@ -22,8 +22,6 @@ from wxlake.storage import VersionedTable
 from wxlake.streaming import realtime as R
 from wxlake.functions.time import stamp_ingest_time
 
-CURRENT_FILE_GLOB = "current_payloads.parquet"
-
 #: Load time stamped on the ad hoc sample by its registered job.
 ADHOC_AS_OF = dt.datetime(2025, 9, 2, 6, 0, 0)
 
@@ -112,7 +110,7 @@ def streaming_alert_feed_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_latest_conditions_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_latest_conditions(spark, root, new_run_dir(spark, "streaming_latest_conditions"), CURRENT_FILE_GLOB)
+    return stream_latest_conditions(spark, landed_responses(root), new_run_dir(spark, "streaming_latest_conditions"))
 
 
 def streaming_departure_from_normal_job(spark: SparkSession, root: str) -> DataFrame:
