@@ -119,3 +119,23 @@ def test_audits_shuffle_no_bodies(spark, audit):
     plan = audit(Warehouse(spark, data_root("sf0.001")).history_payloads)._jdf.queryExecution().executedPlan().toString()
     copies_removed = [line for line in plan.splitlines() if "partial_first" in line]
     assert copies_removed and not any("body" in line for line in copies_removed)
+
+
+def _broadcasts_generated_rows(df) -> bool:
+    """Whether the plan broadcasts rows that a generator made, whose number Spark underestimates."""
+    inside = None
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if inside is not None and depth <= inside:
+            inside = None
+        if inside is None and "BroadcastExchange" in line:
+            inside = depth
+        if inside is not None and "Generate explode" in line:
+            return True
+    return False
+
+
+def test_gap_filling_does_not_broadcast_all_city_days(spark):
+    wh = Warehouse(spark, data_root("sf0.001"))
+    filled = spatial_gap_fill(wh.cities, wh.observations, dt.date(2025, 7, 1), dt.date(2025, 7, 3))
+    assert not _broadcasts_generated_rows(filled)
