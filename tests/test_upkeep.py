@@ -12,7 +12,7 @@ from tests.conftest import assert_matches_sql, assert_same_rows, data_root, rows
 from wxlake.operators import audits
 from wxlake.operators import marts as M
 from wxlake.operators.gap_fill import spatial_gap_fill
-from wxlake.plans import analytics, geography, history, realtime, rekey
+from wxlake.plans import analytics, catch_up, geography, history, realtime, rekey
 from wxlake.plans.catch_up import REQUEST_COLUMNS, history_catch_up
 from wxlake.plans.loading import refresh_extreme_mart
 from wxlake.schemas import OBSERVATIONS
@@ -139,3 +139,18 @@ def test_gap_filling_does_not_broadcast_all_city_days(spark):
     wh = Warehouse(spark, data_root("sf0.001"))
     filled = spatial_gap_fill(wh.cities, wh.observations, dt.date(2025, 7, 1), dt.date(2025, 7, 3))
     assert not _broadcasts_generated_rows(filled)
+
+
+def test_catch_up_does_not_broadcast_all_city_days(spark, scratch, monkeypatch):
+    class Planned(Exception):
+        pass
+
+    def stop(requests, *args, **kwargs):
+        assert not _broadcasts_generated_rows(requests)
+        raise Planned
+
+    monkeypatch.setattr(catch_up, "fetch_all", stop)
+    wh = Warehouse(spark, data_root("sf0.001"))
+    with pytest.raises(Planned):
+        catch_up.history_catch_up(spark, wh.cities, wh.observations, None, "https://weather.invalid", scratch,
+                                  dt.date(2025, 7, 1), dt.date(2025, 7, 3))

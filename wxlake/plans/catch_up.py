@@ -35,7 +35,9 @@ def history_catch_up(spark: SparkSession, cities: DataFrame, facts: DataFrame, a
     ledger = f"{work}/ledger"
     if not path_exists(spark, ledger):
         update_ledger(facts, facts, None, ledger)
-    requests = history_requests(history_backfill_plan(cities, loaded_in_ledger(spark, ledger), first, last), cities, base_url)
+    # Spark takes the plan's city-days to be as few as the cities and would broadcast them.
+    plan = history_backfill_plan(cities, loaded_in_ledger(spark, ledger), first, last).hint("merge")
+    requests = history_requests(plan, cities, base_url)
     landed = fetch_all(requests, ask, f"{work}/history_fetch", slice_size=slice_size)
     answers = landed.filter("status IS NOT NULL")
     appended = daily_history_load(spark, answers, facts, f"{work}/weather_obs_appended", work, keep=("start_epoch",), ledger=ledger)
