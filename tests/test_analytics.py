@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,3 +80,24 @@ def test_approx_distinct_cities_within_5_percent(spark):
     for day, n, d in exact:
         assert got[day].readings == n
         assert abs(got[day].cities_approx - d) <= 0.05 * d
+
+
+@pytest.mark.parametrize("job", [J.hourly_coverage_job, J.interpolate_missing_hours_job])
+def test_a_day_of_readings_is_held_as_one_group(spark, capsys, job):
+    """A group for each reading time would let a task's memory grow with the readings."""
+    job(spark, data_root("sf0.001")).explain()
+    keys = re.findall(r"HashAggregate\(keys=\[([^]]*)\]", capsys.readouterr().out)
+    assert keys and not any("date_time" in k for k in keys)
+
+
+def test_drift_collapses_only_hours_that_both_sources_hold(spark, capsys):
+    J.realtime_vs_history_drift_job(spark, data_root("sf0.001")).explain()
+    assert "LeftSemi" in capsys.readouterr().out
+
+
+def test_coverage_counts_reading_times_at_any_second(spark):
+    """Made-up readings: copies, two in one hour, the same minute of other hours, and fractions of a second."""
+    times = ["00:00:00", "00:00:00", "00:30:00", "07:30:00", "07:30:00.000001", "23:59:59.999999"]
+    rows = spark.createDataFrame([(1, f"2025-03-01 {t}") for t in times], "city_id long, at string")
+    found = A.hourly_coverage(rows.select("city_id", F.col("at").cast("timestamp_ntz").alias("date_time"))).collect()
+    assert [tuple(r)[2:] for r in found] == [(6, 3, 21, 1)]
