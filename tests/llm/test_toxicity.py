@@ -1,5 +1,6 @@
 """Restored spelling, and held-out accuracy on made-up documents."""
 
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -61,3 +62,13 @@ def test_without_labels_nothing_is_dropped(spark):
     kept = X.drop_toxic(docs, labels.limit(0))
     assert kept.columns == docs.columns and kept.count() == 12
     assert X.drop_toxic(docs.limit(0), labels).collect() == []
+
+
+def test_every_labelled_document_is_learnt_from(spark):
+    """Made-up texts; the weight of an invented insult tells how many other texts were counted."""
+    X.checkpoint_root(spark)
+    toxic = F.col("id") % 100 == 0
+    rows = spark.range(80_000).select(F.col("id").alias("doc_id"), F.when(toxic, "a grobnikel").otherwise("fine words").alias("text"),
+                                      toxic.cast("int").alias("toxic"))
+    model = X.learn(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"), F.lit(True))
+    assert abs(math.exp(model.lexicon["grobnikel"]) / 2 / (0.8 * 79_200) - 1) < 0.05

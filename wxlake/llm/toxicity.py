@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlake.llm.text import fresh, map_texts, read_table
+from wxlake.llm.text import fresh, map_texts, read_table, saved
 from wxlake.session import checkpoint_root
 
 #: Letters that each look-alike character can stand for.
@@ -157,14 +157,25 @@ def evidence(words: set[str], lexicon: dict[str, float], known: dict[str, float]
     return [1.0, max(hits, default=0.0), math.log1p(sum(hits)), len(hits) / math.sqrt(len(words) or 1)]
 
 
-def fit_logistic(rows: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> list[float]:
-    """Weights of a logistic regression by Newton steps to its optimum."""
-    weights, before = np.zeros(rows.shape[1]), None
+def fit_logistic(rows: DataFrame, size: int, ridge: float = 1.0) -> list[float]:
+    """Weights of a logistic regression of ``toxic`` on the ``size`` numbers in ``hits``, by Newton steps to its optimum.
+
+    Each step adds up the slope and curvature of all rows where they lie.
+    """
+    x = [F.col("hits")[i] for i in range(size)]
+    pairs = [(i, j) for i in range(size) for j in range(i, size)]
+    weights, before = np.zeros(size), None
     while before is None or np.abs(weights - before).max() > 1e-6:
         before = weights
-        share = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        slope = rows.T @ (share - labels) + ridge * weights
-        curve = (rows * (share * (1 - share))[:, None]).T @ rows + ridge * np.eye(len(weights))
+        logit = sum((v * float(w) for v, w in zip(x, weights)), F.lit(0.0))
+        share = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), logit))))
+        sums = rows.withColumn("share", share).agg(
+            *(F.sum((F.col("share") - F.col("toxic")) * v) for v in x),
+            *(F.sum(F.col("share") * (1 - F.col("share")) * x[i] * x[j]) for i, j in pairs)).first()
+        slope, curve = np.array(sums[:size]) + ridge * weights, ridge * np.eye(size)
+        for (i, j), total in zip(pairs, sums[size:]):
+            curve[i, j] += total
+            curve[j, i] = curve[i, j]
         move = np.linalg.solve(curve, slope)
         weights = weights - move / max(1.0, np.abs(move).max())
     return weights.tolist()
@@ -175,6 +186,7 @@ def units_by_label(rows: DataFrame) -> DataFrame:
 
     def count(batches):
         toxic, other, spelling, spelt = Counter(), Counter(), Counter(), set()
+        units_of: dict[str, list[str]] = {}
 
         def flush() -> pa.RecordBatch:
             units = list(toxic.keys() | other.keys())
@@ -184,14 +196,15 @@ def units_by_label(rows: DataFrame) -> DataFrame:
                 pa.array([toxic[u] for u in units] + list(spelling.values()), pa.int64()),
                 pa.array([other[u] for u in units] + [0] * len(spelling), pa.int64())],
                 names=["unit", "spelling", "toxic", "other"])
-            for done in (toxic, other, spelling, spelt):
+            for done in (toxic, other, spelling, spelt, units_of):
                 done.clear()
             return made
 
         for batch in batches:
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words = {w for t in text.lower().split() if (w := t.strip(STRIP)).isalpha() and len(w) <= LONGEST_WORD}
-                (toxic if label else other).update({u for w in words for u in beginnings(w)})
+                units_of.update((w, beginnings(w)) for w in words - units_of.keys())
+                (toxic if label else other).update(set().union(*map(units_of.__getitem__, words)))
                 for w in words - spelt:
                     padded = EDGE * 2 + w + EDGE
                     spelling.update(padded[i:i + 3] for i in range(len(padded) - 2))
@@ -204,23 +217,20 @@ def units_by_label(rows: DataFrame) -> DataFrame:
     return counted.groupBy("unit", "spelling").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
 
 
-def learn(docs: DataFrame, labels: DataFrame, learnable: Column, sample: int = 40_000) -> Model:
-    """Fit a model on about ``sample`` labelled documents for which ``learnable`` holds.
+def learn(docs: DataFrame, labels: DataFrame, learnable: Column) -> Model:
+    """Fit a model on all labelled documents for which ``learnable`` holds.
 
     A fifth of them, by hash of the id, fits the logistic weights; the others give the spelling
     model and the lexicon, which keeps the units that are significantly more frequent in toxic
-    texts.  The sample bounds the size of both.  Without toxic or without other examples every score is near zero
-    or the share of toxic ones.
+    texts.  Texts are counted where they lie, and only the spelling model and the lexicon are
+    gathered.  Without toxic or without other examples every score is near zero or the share of toxic ones.
     """
     known = labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.filter(learnable)
-    share = int(min(1.0, sample / max(known.count(), 1)) * 1_000_000)
-    chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
-    # About ``sample`` ids go to every task, so that no text is shuffled.
-    rows = docs.filter("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = docs.filter("text IS NOT NULL").select("doc_id", "text").join(known, "doc_id")
     fold = F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(5))
     counts = units_by_label(rows.filter(fold > 0)).checkpoint()
-    seen = {bool(r.toxic): r["n"] for r in chosen.filter(fold > 0).groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    seen = {bool(r.toxic): r["n"] for r in known.filter(fold > 0).groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     positive, negative = seen.get(True, 0) or 1, seen.get(False, 0) or 1
     model = Model()
     spelt = counts.filter("spelling").toPandas()
@@ -234,9 +244,9 @@ def learn(docs: DataFrame, labels: DataFrame, learnable: Column, sample: int = 4
              .filter((F.col("toxic") >= 4) & (F.col("toxic") - expected > 4 * F.sqrt(expected)) & (F.col("weight") > 1.5))
              .select("unit", "weight").toPandas())
     model.lexicon = dict(zip(found["unit"], found["weight"]))
-    scored = hits(rows.filter(fold == 0), model, ["toxic"]).toPandas()
-    if scored["toxic"].nunique() == 2:
-        model.weights = fit_logistic(np.array(scored["hits"].tolist()), scored["toxic"].to_numpy(float))
+    scored = saved(hits(rows.filter(fold == 0), model, ["toxic"]), "toxicity")
+    if scored.select("toxic").distinct().count() == 2:
+        model.weights = fit_logistic(scored, len(model.weights))
     return model
 
 
