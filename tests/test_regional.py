@@ -9,7 +9,7 @@ import pytest
 
 from tests.conftest import assert_matches_sql, assert_same_rows, data_root, duck_for, rows_of_spark
 from tests.test_geography import _brute_components
-from wxlake.operators import geo
+from wxlake.operators import gap_fill, geo
 from wxlake.operators.heat_events import regional_heat_events
 from wxlake.plans import geography, realtime, restate
 from wxlake.schemas import OBSERVATIONS
@@ -111,3 +111,21 @@ def test_dense_towns_are_not_paired_throughout(spark):
     assert links.count() < 3 * len(rows)
     fullest = cities.groupBy(geo.cube_of("latitude", "longitude", geo.grid_size(cities.selectExpr("latitude AS site_lat", "longitude AS site_lon")))).count()
     assert fullest.agg({"count": "max"}).first()[0] <= 64
+
+
+def test_days_on_which_neighbours_report_are_not_searched_again(spark, monkeypatch):
+    """Made-up cities that report daily, but for one lonely day on which only the two farthest apart do."""
+    searched, search = [], gap_fill.estimates_from_nearest
+
+    def counted(pending, reports, k):
+        searched.append(pending.count())
+        return search(pending, reports, k)
+
+    monkeypatch.setattr(gap_fill, "estimates_from_nearest", counted)
+    cities = spark.createDataFrame([(i, f"c{i}", i - 15.0, i + 20.0) for i in range(30)], CITY)
+    rows = [(i, dt.datetime(2025, 3, d), 280.0 + i) for i in range(30) for d in range(1, 5) if d < 4 or i in (0, 29)]
+    facts = spark.createDataFrame(rows, "city_id long, date_time timestamp_ntz, temp double")
+    got = {r.city_id: r for r in gap_fill.spatial_estimate_accuracy(cities, facts).collect()}
+    assert searched == [2]
+    assert len(got) == 30 and got[0].days == 4 and got[15].days == 3
+    assert got[0].bias_f == pytest.approx((3 * 1.8 * (1 + 2 / 4 + 3 / 9) / (1 + 1 / 4 + 1 / 9) + 29 * 1.8) / 4, rel=0.01)
