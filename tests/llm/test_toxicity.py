@@ -72,3 +72,28 @@ def test_every_labelled_document_is_learnt_from(spark):
                                       toxic.cast("int").alias("toxic"))
     model = X.learn(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"), F.lit(True))
     assert abs(math.exp(model.lexicon["grobnikel"]) / 2 / (0.8 * 79_200) - 1) < 0.05
+
+
+def test_units_are_counted_once_a_text(spark):
+    """Made-up words, against a plain count."""
+    rng = random.Random(6)
+    texts = [" ".join(rng.choice(["do", "dak", "dako", "dakol", "dakolimor", "Dakolimora,", "dakolimu", "été", "a1", "(x)"])
+                      for _ in range(rng.randrange(8))) for _ in range(80)]
+    rows = spark.createDataFrame([(i, t, i % 3 == 0) for i, t in enumerate(texts)], "doc_id long, text string, toxic boolean")
+    words = X.plain_words(rows).join(rows.select("doc_id", "toxic"), "doc_id")
+    want = {}
+    for i, text in enumerate(texts):
+        plain = {w for t in text.lower().split() if (w := t.strip(X.STRIP)).isalpha()}
+        for unit in {u for w in plain for u in X.beginnings(w)}:
+            want.setdefault(unit, [0, 0])[i % 3 != 0] += 1
+    counts = X.units_by_label(words).collect()
+    assert {r.unit: [r.toxic, r.other] for r in counts if not r.spelling} == want
+    assert {r.unit for r in counts if r.spelling} >= {X.EDGE * 2 + "d", "dak", "mor", "oli", "té" + X.EDGE}
+    assert X.units_by_label(words.limit(0)).collect() == []
+
+
+def test_distinct_words_are_those_of_the_restored_text(spark):
+    """Made-up disguises, marks and tripled letters."""
+    own = X.Restorer(X.Model({}, -9.0, {"stumpf": 2.0}))
+    for text in ["Fine, words (here)! st0mpf $tumpf", "daaake aaa dake. ... 12,5", "s t u m p f o !", ""]:
+        assert own.words(own.joined(text)) - {""} == set(own.text(text).split())

@@ -13,10 +13,13 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +37,7 @@ SWAPPED, LITERAL, DROPPED, MERGED = -1.5, -9.0, -1.0, -0.7
 
 SPACED = re.compile(r"(?<!\S)[^\W_](?:[ ._*-]+(?:[^\W_]|[@$!|+])){2,}(?!\S)")
 DISGUISED = re.compile(r"(?=.*[^\W\d_])(?:.*[0134578@$!|+(€9]|.*[^\W_][._\-*~^]+[^\W_]|.*([^\W\d_])\1\1)", re.S)
+TRIPLED = re.compile(r"(.)\1\1", re.S)
 #: Marks around words, and those of them that can't be a letter.
 STRIP = " \t\n.,;:!?\"'()[]{}<>#*%&$|-_~^+=/\\`…«»¿¡"
 MARKS = "".join(c for c in STRIP if c not in LOOKALIKES)
@@ -91,6 +95,14 @@ class Restorer:
     def __init__(self, model: Model, remember: int = 200_000):
         self.model, self.seen, self.remember = model, {}, remember
 
+    def words(self, text: str) -> set[str]:
+        """The distinct restored words of a text from ``joined``."""
+        found = {w.strip(MARKS) for w in set(text.split())}
+        plain = set(filter(str.isalpha, found))
+        if any(c * 3 in text for c in set(text) if c.isalpha()):
+            plain = {w for w in plain if not TRIPLED.search(w)}
+        return plain | {self.word(w) for w in found - plain}
+
     def word(self, word: str) -> str:
         """A mark at the word's ends is read as a letter only if that gives a word of the lexicon."""
         plain, whole = word.strip(STRIP), word.strip(MARKS)
@@ -104,7 +116,7 @@ class Restorer:
         return any(unit in self.model.lexicon for unit in beginnings(word))
 
     def letters(self, word: str) -> str:
-        if word.isalpha() and not (len(word) > 3 and any(c * 3 in word for c in set(word))):
+        if word.isalpha() and not (len(word) > 3 and TRIPLED.search(word)):
             return word
         if not DISGUISED.match(word):
             return word
@@ -143,18 +155,13 @@ def beginnings(word: str) -> list[str]:
     return [word, *(word[:n] for n in BEGINNINGS if n < len(word))]
 
 
-def evidence(words: set[str], lexicon: dict[str, float], known: dict[str, float]) -> list[float]:
-    """Constant, strongest unit, log of the summed weights, and hits for each root of the words."""
-    hits = []
-    for word in words:
-        weight = known.get(word)
-        if weight is None:
-            if len(known) > 500_000:
-                known.clear()
-            weight = known[word] = max((lexicon.get(u, 0.0) for u in beginnings(word)), default=0.0)
-        if weight:
-            hits.append(weight)
-    return [1.0, max(hits, default=0.0), math.log1p(sum(hits)), len(hits) / math.sqrt(len(words) or 1)]
+def evidence(words: set[str], heads: set[str], weigh: Callable[[str], float]) -> list[float]:
+    """Constant, strongest unit, log of the summed weights, and hits for each root of the words.
+
+    Only words that begin with one of ``heads``, as all units do, are weighed.
+    """
+    hits = [weight for w in words if w[:BEGINNINGS[0]] in heads and (weight := weigh(w))]
+    return [1.0, max(hits, default=0.0), math.log1p(math.fsum(hits)), len(hits) / math.sqrt(len(words) or 1)]
 
 
 def fit_logistic(rows: DataFrame, size: int, ridge: float = 1.0) -> list[float]:
@@ -181,39 +188,54 @@ def fit_logistic(rows: DataFrame, size: int, ridge: float = 1.0) -> list[float]:
     return weights.tolist()
 
 
+def plain_words(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the distinct plain words of each text, sorted and joined by spaces."""
+
+    def words(raw: bytes) -> tuple[str]:
+        found = {t.strip(STRIP) for t in set(raw.decode("utf-8", "replace").lower().split())}
+        return (" ".join(sorted(w for w in found if w.isalpha() and len(w) <= LONGEST_WORD)),)
+
+    return map_texts(docs, "text", ["doc_id"], {"words": "string"}, lambda: words)
+
+
 def units_by_label(rows: DataFrame) -> DataFrame:
-    """How many toxic and other texts of ``rows`` hold each unit, and the trigrams of their words."""
+    """How many toxic and other texts of ``rows`` hold each unit, and the trigrams of their words.
+
+    ``rows`` has the ``words`` of each text, as ``plain_words`` gives them, and whether it is ``toxic``.
+    """
+
+    def tally(units: pa.Array, at: np.ndarray, toxic: np.ndarray) -> pa.RecordBatch:
+        every = np.bincount(at, minlength=len(units))
+        bad = np.bincount(at[toxic], minlength=len(units))
+        used = every > 0
+        return pa.RecordBatch.from_arrays(
+            [units.filter(pa.array(used)), pa.array(np.zeros(used.sum(), bool)), pa.array(bad[used]), pa.array((every - bad)[used])],
+            names=["unit", "spelling", "toxic", "other"])
 
     def count(batches):
-        toxic, other, spelling, spelt = Counter(), Counter(), Counter(), set()
-        units_of: dict[str, list[str]] = {}
-
-        def flush() -> pa.RecordBatch:
-            units = list(toxic.keys() | other.keys())
-            names = [*units, *spelling]
-            made = pa.RecordBatch.from_arrays([
-                pa.array(names, pa.string()), pa.array([False] * len(units) + [True] * len(spelling)),
-                pa.array([toxic[u] for u in units] + list(spelling.values()), pa.int64()),
-                pa.array([other[u] for u in units] + [0] * len(spelling), pa.int64())],
+        for batch in batches:
+            lists = pc.split_pattern(batch.column(0), " ")
+            text, words = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).dictionary_encode()
+            at, names = words.indices.to_numpy(), words.dictionary
+            size, toxic = pc.utf8_length(names).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)[text]
+            whole = (size > 0) & ((size < BEGINNINGS[0]) | (size > BEGINNINGS[-1]))
+            yield tally(names, at[whole[at]], toxic[whole[at]])
+            for n in BEGINNINGS:
+                begun = size[at] >= n
+                starts = pc.utf8_slice_codeunits(names, 0, n).dictionary_encode()
+                unit, own = starts.indices.to_numpy()[at[begun]], text[begun]
+                # A text's words are sorted, so those with the same beginning follow each other.
+                first = np.ones(len(unit), bool)
+                first[1:] = (unit[1:] != unit[:-1]) | (own[1:] != own[:-1])
+                yield tally(starts.dictionary, unit[first], toxic[begun][first])
+            padded = pc.binary_join_element_wise(EDGE * 2, names, EDGE, "")
+            parts = [pc.utf8_slice_codeunits(padded.filter(pa.array((size > 0) & (size >= i))), i, i + 3) for i in range(size.max(initial=0) + 1)]
+            times = pa.chunked_array(parts, pa.string()).value_counts()
+            yield pa.RecordBatch.from_arrays(
+                [times.field(0), pa.array(np.ones(len(times), bool)), times.field(1), pa.array(np.zeros(len(times), np.int64))],
                 names=["unit", "spelling", "toxic", "other"])
-            for done in (toxic, other, spelling, spelt, units_of):
-                done.clear()
-            return made
 
-        for batch in batches:
-            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = {w for t in text.lower().split() if (w := t.strip(STRIP)).isalpha() and len(w) <= LONGEST_WORD}
-                units_of.update((w, beginnings(w)) for w in words - units_of.keys())
-                (toxic if label else other).update(set().union(*map(units_of.__getitem__, words)))
-                for w in words - spelt:
-                    padded = EDGE * 2 + w + EDGE
-                    spelling.update(padded[i:i + 3] for i in range(len(padded) - 2))
-                spelt |= words
-                if len(toxic) + len(other) > 300_000:
-                    yield flush()
-        yield flush()
-
-    counted = rows.select("text", "toxic").mapInArrow(count, "unit string, spelling boolean, toxic long, other long")
+    counted = rows.select("words", "toxic").mapInArrow(count, "unit string, spelling boolean, toxic long, other long")
     return counted.groupBy("unit", "spelling").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
 
 
@@ -222,14 +244,16 @@ def learn(docs: DataFrame, labels: DataFrame, learnable: Column) -> Model:
 
     A fifth of them, by hash of the id, fits the logistic weights; the others give the spelling
     model and the lexicon, which keeps the units that are significantly more frequent in toxic
-    texts.  Texts are counted where they lie, and only the spelling model and the lexicon are
-    gathered.  Without toxic or without other examples every score is near zero or the share of toxic ones.
+    texts.  Labels meet only the plain words of a text or its evidence, never the text, and only the
+    spelling model and the lexicon are gathered.  Without toxic or without other examples every score is near zero or the share of toxic ones.
     """
     known = labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.filter(learnable)
-    rows = docs.filter("text IS NOT NULL").select("doc_id", "text").join(known, "doc_id")
+    rows = docs.filter("text IS NOT NULL").select("doc_id", "text").filter(learnable)
     fold = F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(5))
-    counts = units_by_label(rows.filter(fold > 0)).checkpoint()
+    # The labels grow with the documents, so they are never sent whole to every task.
+    marked = plain_words(rows.filter(fold > 0)).join(known.hint("shuffle_hash"), "doc_id")
+    counts = units_by_label(marked.select("words", (F.col("toxic").cast("int") != 0).alias("toxic"))).checkpoint()
     seen = {bool(r.toxic): r["n"] for r in known.filter(fold > 0).groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     positive, negative = seen.get(True, 0) or 1, seen.get(False, 0) or 1
     model = Model()
@@ -244,7 +268,7 @@ def learn(docs: DataFrame, labels: DataFrame, learnable: Column) -> Model:
              .filter((F.col("toxic") >= 4) & (F.col("toxic") - expected > 4 * F.sqrt(expected)) & (F.col("weight") > 1.5))
              .select("unit", "weight").toPandas())
     model.lexicon = dict(zip(found["unit"], found["weight"]))
-    scored = saved(hits(rows.filter(fold == 0), model, ["toxic"]), "toxicity")
+    scored = saved(hits(rows.filter(fold == 0), model, ["doc_id"]).join(known, "doc_id").select("toxic", "hits"), "toxicity")
     if scored.select("toxic").distinct().count() == 2:
         model.weights = fit_logistic(scored, len(model.weights))
     return model
@@ -255,11 +279,12 @@ def hits(docs: DataFrame, model: Model, keep: list[str], text: str = "text", nam
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
-        own, weights = Restorer(shared.value), {}
+        own, lexicon = Restorer(shared.value), shared.value.lexicon
+        heads = {unit[:BEGINNINGS[0]] for unit in lexicon}
+        weigh = lru_cache(100_000)(lambda word: max(lexicon.get(unit, 0.0) for unit in beginnings(word)))
 
         def score(raw: bytes) -> tuple[list[float]]:
-            words = {own.word(w) for w in set(own.joined(raw.decode("utf-8", "replace")).split())}
-            return (evidence(words - {""}, shared.value.lexicon, weights),)
+            return (evidence(own.words(own.joined(raw.decode("utf-8", "replace"))) - {""}, heads, weigh),)
 
         return score
 
