@@ -7,10 +7,12 @@ longest known character n-grams: five letters, then four, down to single ones.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,33 +63,47 @@ def word_counts(rows: DataFrame) -> DataFrame:
 
 
 class Model:
-    """Log frequencies per language of words and of n-grams, by length."""
-
-    def __init__(self, langs: list[str], words: list[str], times: list[int]):
-        """From the language, word and occurrences of each entry, given as columns."""
-        self.langs = sorted(set(langs))
-        place = {lang: i for i, lang in enumerate(self.langs)}
-        self.tables = []
-        for size in range(LONGEST_GRAM + 1):  # one after another, as the counts take far more memory than their logs
-            table: dict[str, list[int]] = defaultdict(lambda: [0] * len(self.langs))
-            for lang, word, n in zip(langs, words, times):
-                for entry in grams(word, size) if size else (word,):
-                    table[entry][place[lang]] += n
-            self.tables.append(self.logs({entry: n for entry, n in table.items() if sum(n) >= LEAST}))
-
-    @staticmethod
-    def logs(table: dict[str, list[int]]) -> tuple[dict[str, int], np.ndarray]:
-        """Each entry's row in the matrix of log frequencies."""
-        n = np.array(list(table.values()) or [[1]], float) + 0.1
-        return {entry: i for i, entry in enumerate(table)}, np.log(n / n.sum(0)).astype(np.float32)
+    """Log frequencies per language of words and of n-grams, by length.
+
+    Entries are kept as columns, which take little memory; tasks look them up in ``places``.
+    """
+
+    def __init__(self, counts: pa.Table):
+        """From the ``lang``, ``word`` and ``n`` of each word in each language."""
+        langs = counts["lang"].combine_chunks().dictionary_encode()
+        self.langs = sorted(langs.dictionary.to_pylist())
+        lang = np.array([self.langs.index(x) for x in langs.dictionary.to_pylist()], np.int64)[langs.indices.to_numpy()]
+        words, n = counts["word"].combine_chunks(), counts["n"].to_numpy()
+        self.tables = [self.table(words, lang, n)]
+        padded = pc.binary_join_element_wise("_", words, "_", "")
+        length = pc.utf8_length(padded).to_numpy()
+        for size in range(1, LONGEST_GRAM + 1):
+            parts = [np.flatnonzero(length >= end) for end in range(size, length.max(initial=size) + 1)]
+            cut = [pc.utf8_slice_codeunits(padded.take(pa.array(rows)), at, at + size) for at, rows in enumerate(parts)]
+            rows = np.concatenate(parts)
+            self.tables.append(self.table(pa.concat_arrays(cut), lang[rows], n[rows]))
+
+    def table(self, entries: pa.Array, lang: np.ndarray, n: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """The entries that occur often enough, and the matrix of their log frequencies."""
+        coded, width = entries.dictionary_encode(), len(self.langs)
+        size = len(coded.dictionary) * width
+        times = np.bincount(coded.indices.to_numpy() * np.int64(width) + lang, n, size).reshape(-1, max(width, 1))
+        often = times.sum(1) >= LEAST
+        times = times[often] + 0.1
+        return coded.dictionary.filter(pa.array(often)), np.log(times / times.sum(0)).astype(np.float32)
+
+    @cached_property
+    def places(self) -> list[dict[str, int]]:
+        """Each entry's row in its matrix."""
+        return [{entry: i for i, entry in enumerate(entries.to_pylist())} for entries, _ in self.tables]
 
     def word(self, word: str) -> np.ndarray:
         """The word's log frequency in each language, by itself or by its longest known n-grams."""
-        rows, logs = self.tables[0]
+        rows, logs = self.places[0], self.tables[0][1]
         if word in rows:
             return logs[rows[word]]
         for size in range(LONGEST_GRAM, 0, -1):
-            rows, logs = self.tables[size]
+            rows, logs = self.places[size], self.tables[size][1]
             known = [rows[g] for g in grams(word, size) if g in rows]
             if known:
                 return logs[known].mean(0)
@@ -102,8 +118,7 @@ def learn(rows: DataFrame, sample: int = 20_000) -> Model:
     rows = rows.filter("text IS NOT NULL AND lang IS NOT NULL")
     share = int(min(1.0, sample / max(rows.count(), 1)) * 1_000_000)
     chosen = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
-    kept = word_counts(chosen).toPandas()
-    return Model(kept["lang"].tolist(), kept["word"].tolist(), kept["n"].tolist())
+    return Model(word_counts(chosen).toArrow())
 
 
 def identify(docs: DataFrame, model: Model, keep: list[str], text: str = "text", remember: int = 200_000) -> DataFrame:
