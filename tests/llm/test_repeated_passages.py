@@ -49,6 +49,22 @@ def test_matches_brute_force(spark, together, monkeypatch):
     assert got == sorted((i // 2, *row) for i, row in enumerate(brute(texts, R.SPAN)))
 
 
+def test_a_passage_in_many_texts_makes_one_range_for_each(spark):
+    """Made-up letters: 60 texts share 300 bytes, and what stands around these differs."""
+    rng = random.Random(5)
+
+    def noise(n: int) -> bytes:
+        return bytes(rng.choice(b"abcdefgh") for _ in range(n))
+
+    passage = noise(300)
+    rows = [(7, i, 200, noise(100) + passage + noise(100)) for i in range(60)]
+    parts = spark.createDataFrame(rows, "key long, content long, anchor long, data binary")
+    small, found = R.parted(parts, 150, 37, 10)
+    whole = [(r.first, r.last) for df in found for r in df.collect() if r.first <= 100 and r.last >= 250]
+    assert len(whole) >= 60 and sum(df.count() for df in found) <= 60 * 10
+    assert sum(df.count() for df in small) <= 60 * 4
+
+
 def test_cleaned_documents_keep_their_columns(spark):
     docs = spark.createDataFrame([(1, "a b " * 200, "x"), (2, None, "y"), (3, "short", None)], "doc_id long, text string, spans string")
     clean = R.drop_repeats(docs)
